@@ -44,8 +44,8 @@ def is_blank(c) -> Column:
 def parse_date_text(c) -> Column:
     """A date from 'YYYY-MM-DD' or 'M/D/YYYY' text after trimming; impossible dates give NULL."""
     t = trim_space(c)
-    return (F.when(t.rlike(_ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-             .when(t.rlike(_US_DATE), F.try_to_date(t, F.lit("M/d/yyyy"))))
+    return (F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+             .when(t.rlike(_US_DATE), F.try_to_date(t, "M/d/yyyy")))
 
 
 def parse_money(c) -> Column:

@@ -6,11 +6,11 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, StringType, StructField, StructType, _parse_datatype_string
 
 # CSV options that make a write followed by a read with the same schema lossless: nothing
 # trimmed, RFC 4180 quote doubling, embedded line breaks, microsecond timestamps, NULL written
-# as an unquoted empty field and empty text as a quoted empty field.
+# as an unquoted empty field and empty text as a quoted empty field ("").
 CSV_EXACT_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -19,7 +19,6 @@ CSV_EXACT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -66,14 +65,28 @@ def typed_table(spark: SparkSession, rows: Iterable, col_specs) -> DataFrame:
     return spark.createDataFrame(rows, as_schema(col_specs))
 
 
+# A quoted empty field is read as this marker and turned back into empty text, because with
+# an empty ``nullValue`` Spark would otherwise read both "" and an empty field as NULL. Text
+# holding exactly one NUL character is the one value this cannot round-trip.
+_EMPTY_MARKER = "\u0000"
+
+
 def csv_scan(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
-    """Headered CSV. Without a schema every column is text; with one, no inference happens."""
-    reader = spark.read.options(**{**CSV_EXACT_OPTIONS, **options})
+    """Headered CSV. Without a schema every column is text; with one, no inference happens.
+
+    An empty unquoted field is NULL and a quoted empty field ("") is empty text.
+    """
+    reader = spark.read.options(**{**CSV_EXACT_OPTIONS, "emptyValue": _EMPTY_MARKER, **options})
     if schema is not None:
         reader = reader.schema(as_schema(schema))
     else:
         reader = reader.option("inferSchema", "false")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[
+        F.when(F.col(f"`{f.name}`") == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])
 
 
 def csv_export(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> None:
