@@ -68,7 +68,7 @@ def typed_table(spark: SparkSession, rows: Iterable, col_specs) -> DataFrame:
 # A quoted empty field is read as this marker and turned back into empty text, because with
 # an empty ``nullValue`` Spark would otherwise read both "" and an empty field as NULL. Text
 # holding exactly one NUL character is the one value this cannot round-trip.
-_EMPTY_MARKER = "\u0000"
+EMPTY_TEXT_MARKER = "\u0000"
 
 
 def csv_scan(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
@@ -76,14 +76,18 @@ def csv_scan(spark: SparkSession, path: str, schema=None, **options) -> DataFram
 
     An empty unquoted field is NULL and a quoted empty field ("") is empty text.
     """
-    reader = spark.read.options(**{**CSV_EXACT_OPTIONS, "emptyValue": _EMPTY_MARKER, **options})
+    reader = spark.read.options(**{**CSV_EXACT_OPTIONS, "emptyValue": EMPTY_TEXT_MARKER, **options})
     if schema is not None:
         reader = reader.schema(as_schema(schema))
     else:
         reader = reader.option("inferSchema", "false")
-    df = reader.csv(path)
+    return restore_empty_text(reader.csv(path))
+
+
+def restore_empty_text(df: DataFrame) -> DataFrame:
+    """Turn the empty-text marker of a CSV read back into empty text in every text column."""
     return df.select(*[
-        F.when(F.col(f"`{f.name}`") == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        F.when(F.col(f"`{f.name}`") == EMPTY_TEXT_MARKER, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
         if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ])
