@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,14 +41,13 @@ def current_versions(dim: DataFrame, spec: Scd2Spec) -> DataFrame:
     """One current version per key: ``key, tracked..., effective``.
 
     Exact duplicate rows count once. Should a key hold several different open rows, the one
-    with the latest effective date is current.
+    with the latest effective date is current. A key has at most a few open rows, so a
+    ``row_number`` window per key (one shuffle, one sort) picks it.
     """
     open_rows = dim.filter(F.col(spec.expiration).isNull()).select(spec.key, *spec.tracked, spec.effective)
-    payload = F.struct(F.col(spec.effective), *[F.col(c) for c in spec.tracked])
-    return (open_rows.groupBy(spec.key)
-                     .agg(F.max_by(payload, F.struct(F.col(spec.effective), _value_text(spec.tracked))).alias("c"))
-                     .select(spec.key, *[F.col(f"c.{c}").alias(c) for c in spec.tracked],
-                             F.col(f"c.{spec.effective}").alias(spec.effective)))
+    latest = Window.partitionBy(spec.key).orderBy(F.col(spec.effective).desc(), _value_text(spec.tracked).desc())
+    return (open_rows.withColumn("__n", F.row_number().over(latest))
+                     .filter(F.col("__n") == 1).drop("__n"))
 
 
 def scd2_changes(dim: DataFrame, updates: DataFrame, spec: Scd2Spec, current_prefix: str = "current_") -> DataFrame:
@@ -92,16 +91,14 @@ def clean_updates(updates: DataFrame, spec: Scd2Spec) -> tuple[DataFrame, DataFr
 
     Exact repeats within a batch collapse to one; a ``(batch, key, effective)`` group holding
     different tracked values is a conflict and none of its rows applies. Returns
-    ``(applicable, conflict_groups)``; one partially aggregated pass groups the updates.
+    ``(applicable, conflict_groups)``. Both steps are hash aggregations with partial
+    aggregation (a distinct, then a count per group), so repeated rows collapse in each task.
     """
-    v = _value_text(spec.tracked)
-    groups = updates.groupBy(spec.batch, spec.key, spec.effective).agg(
-        F.min(v).alias("__lo"), F.max(v).alias("__hi"),
-        F.first(F.struct(*[F.col(c) for c in spec.tracked])).alias("__vals"))
-    applicable = (groups.filter(F.col("__lo") == F.col("__hi"))
-                        .select(spec.batch, spec.key, spec.effective,
-                                *[F.col(f"__vals.{c}").alias(c) for c in spec.tracked]))
-    conflicts = groups.filter(F.col("__lo") != F.col("__hi")).select(spec.batch, spec.key, spec.effective)
+    group = [spec.batch, spec.key, spec.effective]
+    distinct = updates.select(*group, *spec.tracked).distinct()
+    counts = distinct.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
+    conflicts = counts.filter(F.col("__n") > 1).select(*group)
+    applicable = distinct.join(conflicts, group, "left_anti")
     return applicable, conflicts
 
 
@@ -147,7 +144,7 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
                          F.concat(acc["out"], F.array(F.struct(u["e"].alias("e"), u["v"].alias("v")))).alias("out"))
         return F.when(applies, taken).otherwise(acc)
 
-    folded = keyed.select(spec.key, F.aggregate("ups", init, step)["out"].alias("out")) \
+    folded = keyed.select(spec.key, "__cur_e", F.aggregate("ups", init, step)["out"].alias("out")) \
                   .filter(F.size("out") > 0)
 
     new_versions = (folded
@@ -158,13 +155,13 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
                     .select(spec.key, *[F.col(f"__v.{c}").alias(c) for c in spec.tracked],
                             F.col("__e").alias(spec.effective), F.col("__x").alias(spec.expiration)))
 
-    first_change = folded.select(spec.key, F.get(F.col("out"), 0)["e"].alias("__close_at"))
+    # The current version of an updated key closes at the key's first applied change; other
+    # open rows and all closed history pass through unchanged.
+    closing = folded.filter(F.col("__cur_e").isNotNull()).select(
+        F.col(spec.key).alias("__k"), "__cur_e", F.get(F.col("out"), 0)["e"].alias("__close_at"))
     closed_history = dim.filter(F.col(spec.expiration).isNotNull())
     open_rows = dim.filter(F.col(spec.expiration).isNull())
-    # Only the current version (latest open row) of an updated key is closed.
-    chosen = current_versions(dim, spec).select(spec.key, F.col(spec.effective).alias("__cur_e"))
-    closing = first_change.join(chosen, spec.key, "inner")
-    open_after = (open_rows.join(closing, (open_rows[spec.key] == closing[spec.key])
+    open_after = (open_rows.join(closing, (open_rows[spec.key] == closing["__k"])
                                  & (open_rows[spec.effective] == closing["__cur_e"]), "left")
                   .select(*[open_rows[c] for c in spec.dim_columns if c != spec.expiration],
                           F.coalesce(open_rows[spec.expiration], F.col("__close_at").cast(

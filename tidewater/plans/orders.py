@@ -7,7 +7,7 @@ quantities parsed, unparseable values NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import capitalize_first, clean_text, is_blank, parse_date_text, parse_int, parse_money
@@ -39,15 +39,14 @@ def order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_order_lines(feed: DataFrame) -> DataFrame:
     """One typed row per distinct ``row_id`` among lines with a non-blank order id.
 
-    The row comes from the line with the earliest ``landed_at`` (repeats and re-sent files carry
-    equal values). The choice is a partially aggregated ``min_by`` per ``row_id``, so repeated
-    lines collapse inside each task before the shuffle and no sort is needed.
+    The row comes from the line with the earliest ``landed_at``. Copies of a line are few (repeats
+    inside a file, re-sent files), so a ``row_number`` window per ``row_id`` after one shuffle
+    is cheaper than an aggregate over a struct of text, which Spark can only run sort-based
+    with an extra sort before the shuffle.
     """
     kept = feed.filter(~is_blank("order_id"))
-    payload = [c for c in ORDER_TEXT_COLUMNS if c != "row_id"] + ["landed_at"]
-    first = (kept.groupBy("row_id")
-                 .agg(F.min_by(F.struct(*payload), F.col("landed_at")).alias("l"))
-                 .select("row_id", "l.*"))
+    earliest = Window.partitionBy("row_id").orderBy(F.col("landed_at").asc(), F.col("source_file").asc())
+    first = kept.withColumn("__n", F.row_number().over(earliest)).filter(F.col("__n") == 1)
     typed = {
         "row_id": parse_int("row_id", "bigint"),
         "order_date": parse_date_text("order_date"),
