@@ -83,6 +83,12 @@ def filter_and_drop(df: DataFrame, *predicates: Column, drop: Iterable[str] = ()
     return df.drop(*drop) if drop else df
 
 
+def normalize_case(df: DataFrame, lower: Iterable[str] = (), upper: Iterable[str] = ()) -> DataFrame:
+    """Lower-case some text columns and upper-case others (Unicode rules; white space and NULL
+    unchanged). Applying it twice changes nothing."""
+    return df.withColumns({**{c: F.lower(F.col(c)) for c in lower}, **{c: F.upper(F.col(c)) for c in upper}})
+
+
 def case_labels(cases: Sequence[tuple[Column, object]], default=None) -> Column:
     """A label from the first TRUE condition; rows matching none get ``default`` (NULL if unset)."""
     if not cases:
@@ -159,9 +165,8 @@ def check_schema(df: DataFrame, declared, strict: bool = True) -> DataFrame:
 
 
 def validate_schema(declared, strict: bool = True) -> Callable:
-    """Decorator: the wrapped transform must return a DataFrame of exactly ``declared``."""
-    declared = as_schema(declared)
-
+    """Decorator: the wrapped transform must return a DataFrame of exactly ``declared`` (a DDL
+    string, a ``StructType`` or field tuples); a mismatch raises ``ValueError``."""
     def wrap(fn):
         @functools.wraps(fn)
         def inner(*args, **kwargs):

@@ -14,6 +14,7 @@ from tidewater.functions.text import capitalize_first, clean_text, is_blank, par
 from tidewater.functions.time import utc_date
 from tidewater.operators.aggregates import count_by_key, describe_columns, global_aggregate
 from tidewater.operators.audits import data_dictionary, partition_profile
+from tidewater.operators.projection import normalize_case
 from tidewater.operators.quality import quarantine
 from tidewater.sources.files import csv_roundtrip, external_table, overwrite_table, read_table
 from tidewater.sources.storage import run_folder
@@ -98,9 +99,8 @@ def order_daily_market_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_text_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer names lower-cased and order priorities upper-cased, white space untouched."""
-    feed = order_feed(spark, tables_dir)
-    return feed.select("row_id", "source_file", F.lower("customer_name").alias("customer_name"),
-                       F.upper("order_priority").alias("order_priority"))
+    feed = order_feed(spark, tables_dir).select("row_id", "source_file", "customer_name", "order_priority")
+    return normalize_case(feed, lower=["customer_name"], upper=["order_priority"])
 
 
 def order_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import group_total
-from tidewater.operators.projection import check_schema, load_rules, rule_filter, schema_report
+from tidewater.operators.projection import load_rules, rule_filter, schema_report, validate_schema
 from tidewater.operators.windows import attach_global_total, first_last, next_value, partition_total, running_total
 from tidewater.sources.files import as_schema, read_table
 
@@ -30,6 +30,7 @@ def store_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "store_counts")
 
 
+@validate_schema(LOCATION_TOTALS_SCHEMA, strict=True)
 def location_totals(df: DataFrame, rules=DEFAULT_TOTAL_RULES) -> DataFrame:
     """Total item count per location over the rows passing every rule, schema-checked.
 
@@ -38,7 +39,7 @@ def location_totals(df: DataFrame, rules=DEFAULT_TOTAL_RULES) -> DataFrame:
     """
     kept = rule_filter(df, load_rules(rules))
     totals = group_total(kept, "location", "item_count", out="TotalItemCount")
-    return check_schema(totals.withColumnRenamed("location", "Location"), LOCATION_TOTALS_SCHEMA, strict=True)
+    return totals.withColumnRenamed("location", "Location")
 
 
 def store_totals_by_location(spark: SparkSession, tables_dir: str, rules: str = DEFAULT_TOTAL_RULES) -> DataFrame:
