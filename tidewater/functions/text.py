@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode white space (the ``(?U)`` flag widens ``\s``).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every Unicode white-space character (the characters ``str.isspace`` accepts), built by rule.
+WHITE_SPACE = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
 
 # Plain decimal numbers with an optional sign, fraction and exponent; anything else
 # (such as 'N/A', '12d' or 'Infinity') is not a number here.
@@ -26,8 +26,11 @@ def _col(c) -> Column:
 
 
 def trim_space(c) -> Column:
-    """Strip Unicode white space from both ends; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Strip Unicode white space from both ends; NULL stays NULL.
+
+    ``btrim`` with an explicit character set does this without a regular expression.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c) -> Column:
@@ -50,7 +53,7 @@ def parse_date_text(c) -> Column:
 
 def parse_money(c) -> Column:
     """A double from money text: '$' and ',' are dropped; unparseable text gives NULL."""
-    t = F.regexp_replace(trim_space(c), r"[$,]", "")
+    t = F.translate(trim_space(c), "$,", "")
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
