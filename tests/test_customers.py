@@ -28,11 +28,15 @@ def brute_force_apply(dim_rows, update_rows):
     """Sequential reading of the type 2 rules, one update at a time."""
     versions = [list(r) for r in sorted(set(dim_rows), key=repr)]
     current = {}
+    open_by_key = defaultdict(list)
     for v in versions:
         if v[3] is None:
-            k = v[0]
-            if k not in current or (v[2], repr(v[1])) > (current[k][2], repr(current[k][1])):
-                current[k] = v
+            open_by_key[v[0]].append(v)
+    for k, rows in open_by_key.items():
+        rows.sort(key=lambda v: (v[2], "{}" if v[1] is None else '{"customer_loc":' + repr(v[1])))
+        for older, newer in zip(rows, rows[1:]):
+            older[3] = newer[2]
+        current[k] = rows[-1]
     batches = defaultdict(lambda: defaultdict(set))
     for k, loc, eff, _exp, b in update_rows:
         batches[b][(k, eff)].add(loc)
@@ -65,7 +69,9 @@ def test_apply_matches_sequential_rules(spark, request, which):
     assert bag(got) == bag(brute_force_apply(dim, ups))
 
 
-def test_apply_laws(spark, mid_dir):
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_apply_laws(spark, request, which):
+    mid_dir = request.getfixturevalue(which)
     out = customers.customer_scd2_apply(spark, mid_dir)
     rows = out.collect()
     per_key = defaultdict(list)
@@ -106,8 +112,9 @@ def test_reference_fixture(spark):
 
 
 @pytest.mark.parametrize("job", [customers.customer_current_locations, customers.customer_location_as_of])
-def test_lookups_give_one_row_per_key(spark, mid_dir, job):
-    out = job(spark, mid_dir)
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_lookups_give_one_row_per_key(spark, request, which, job):
+    out = job(spark, request.getfixturevalue(which))
     assert out.count() == out.select("customer_id").distinct().count()
 
 

@@ -111,7 +111,8 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
     NULL); otherwise the current version is closed at the update's date and a new open version
     starts. A key without a current version gets its first version. Closed versions are passed
     through untouched; exact duplicate dimension rows count once; conflicting updates (see
-    :func:`clean_updates`) are not applied.
+    :func:`clean_updates`) are not applied. Should a key hold several open rows, the latest is
+    current and each older one is closed at the next one's effective date.
 
     The per-key sequence is a fold, run inside Spark with ``aggregate`` over the key's sorted
     updates. After :func:`clean_updates` a key holds at most one update per batch and date, so
@@ -129,9 +130,13 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
                                       F.struct(*[F.col(c) for c in spec.tracked]).alias("v")).alias("u"))
            .groupBy(spec.key).agg(F.array_sort(F.collect_list("u")).alias("ups")))
 
-    cur = current_versions(dim, spec)
-    cur = cur.select(spec.key, F.col(spec.effective).alias("__cur_e"),
-                     _value_text(spec.tracked).alias("__cur_t"))
+    # Open rows per key, oldest first. The last one is the current version; an older open row
+    # (a load error) is closed at the next open row's effective date, so intervals never overlap.
+    open_rows = dim.filter(F.col(spec.expiration).isNull())
+    by_age = Window.partitionBy(spec.key).orderBy(F.col(spec.effective).asc(), _value_text(spec.tracked).asc())
+    open_rows = open_rows.withColumn("__next", F.lead(spec.effective).over(by_age))
+    cur = open_rows.filter(F.col("__next").isNull()).select(
+        spec.key, F.col(spec.effective).alias("__cur_e"), _value_text(spec.tracked).alias("__cur_t"))
     keyed = seq.join(cur, spec.key, "left")
 
     out_type = f"array<struct<e: {eff_type}, v: struct<{vals_type}>>>"
@@ -155,17 +160,18 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
                     .select(spec.key, *[F.col(f"__v.{c}").alias(c) for c in spec.tracked],
                             F.col("__e").alias(spec.effective), F.col("__x").alias(spec.expiration)))
 
-    # The current version of an updated key closes at the key's first applied change; other
-    # open rows and all closed history pass through unchanged.
+    # The current version of an updated key closes at the key's first applied change; closed
+    # history passes through unchanged.
     closing = folded.filter(F.col("__cur_e").isNotNull()).select(
         F.col(spec.key).alias("__k"), "__cur_e", F.get(F.col("out"), 0)["e"].alias("__close_at"))
     closed_history = dim.filter(F.col(spec.expiration).isNotNull())
-    open_rows = dim.filter(F.col(spec.expiration).isNull())
+    exp_type = dim.schema[spec.expiration].dataType
     open_after = (open_rows.join(closing, (open_rows[spec.key] == closing["__k"])
-                                 & (open_rows[spec.effective] == closing["__cur_e"]), "left")
+                                 & (open_rows[spec.effective] == closing["__cur_e"])
+                                 & open_rows["__next"].isNull(), "left")
                   .select(*[open_rows[c] for c in spec.dim_columns if c != spec.expiration],
-                          F.coalesce(open_rows[spec.expiration], F.col("__close_at").cast(
-                              dim.schema[spec.expiration].dataType)).alias(spec.expiration))
+                          F.coalesce(open_rows["__next"].cast(exp_type), F.col("__close_at").cast(exp_type))
+                          .alias(spec.expiration))
                   .select(*spec.dim_columns))
     return closed_history.unionByName(open_after).unionByName(new_versions.select(*spec.dim_columns))
 
