@@ -32,10 +32,13 @@ def brute_force_apply(dim_rows, update_rows):
     for v in versions:
         if v[3] is None:
             open_by_key[v[0]].append(v)
+    starts = defaultdict(list)
+    for v in versions:
+        starts[v[0]].append(v[2])
     for k, rows in open_by_key.items():
         rows.sort(key=lambda v: (v[2], "{}" if v[1] is None else '{"customer_loc":' + repr(v[1])))
-        for older, newer in zip(rows, rows[1:]):
-            older[3] = newer[2]
+        for older in rows[:-1]:
+            older[3] = min(s for s in starts[k] if s > older[2])
         current[k] = rows[-1]
     batches = defaultdict(lambda: defaultdict(set))
     for k, loc, eff, _exp, b in update_rows:

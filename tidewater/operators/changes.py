@@ -112,7 +112,7 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
     starts. A key without a current version gets its first version. Closed versions are passed
     through untouched; exact duplicate dimension rows count once; conflicting updates (see
     :func:`clean_updates`) are not applied. Should a key hold several open rows, the latest is
-    current and each older one is closed at the next one's effective date.
+    current and each older one is closed where the key's next version starts.
 
     The per-key sequence is a fold, run inside Spark with ``aggregate`` over the key's sorted
     updates. After :func:`clean_updates` a key holds at most one update per batch and date, so
@@ -131,7 +131,7 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
            .groupBy(spec.key).agg(F.array_sort(F.collect_list("u")).alias("ups")))
 
     # Open rows per key, oldest first. The last one is the current version; an older open row
-    # (a load error) is closed at the next open row's effective date, so intervals never overlap.
+    # (a load error) is closed where the key's next version starts, so intervals never overlap.
     open_rows = dim.filter(F.col(spec.expiration).isNull())
     by_age = Window.partitionBy(spec.key).orderBy(F.col(spec.effective).asc(), _value_text(spec.tracked).asc())
     open_rows = open_rows.withColumn("__next", F.lead(spec.effective).over(by_age))
@@ -166,11 +166,20 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
         F.col(spec.key).alias("__k"), "__cur_e", F.get(F.col("out"), 0)["e"].alias("__close_at"))
     closed_history = dim.filter(F.col(spec.expiration).isNotNull())
     exp_type = dim.schema[spec.expiration].dataType
-    open_after = (open_rows.join(closing, (open_rows[spec.key] == closing["__k"])
-                                 & (open_rows[spec.effective] == closing["__cur_e"])
-                                 & open_rows["__next"].isNull(), "left")
+    # An older open row closes where the key's next version of any kind starts. Such rows are
+    # rare, so only they are joined against the dimension's effective dates.
+    older = open_rows.filter(F.col("__next").isNotNull()).select(
+        F.col(spec.key).alias("__ok"), F.col(spec.effective).alias("__oe"))
+    starts = dim.select(F.col(spec.key).alias("__sk"), F.col(spec.effective).alias("__se"))
+    repair = (older.join(starts, (older["__ok"] == starts["__sk"]) & (starts["__se"] > older["__oe"]), "inner")
+                   .groupBy("__ok", "__oe").agg(F.min("__se").alias("__repair_at")))
+    open_after = (open_rows
+                  .join(closing, (open_rows[spec.key] == closing["__k"])
+                        & (open_rows[spec.effective] == closing["__cur_e"]) & open_rows["__next"].isNull(), "left")
+                  .join(repair, (open_rows[spec.key] == repair["__ok"])
+                        & (open_rows[spec.effective] == repair["__oe"]), "left")
                   .select(*[open_rows[c] for c in spec.dim_columns if c != spec.expiration],
-                          F.coalesce(open_rows["__next"].cast(exp_type), F.col("__close_at").cast(exp_type))
+                          F.coalesce(F.col("__repair_at").cast(exp_type), F.col("__close_at").cast(exp_type))
                           .alias(spec.expiration))
                   .select(*spec.dim_columns))
     return closed_history.unionByName(open_after).unionByName(new_versions.select(*spec.dim_columns))
