@@ -2,7 +2,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.functions.compass import compass_abbr, compass_degrees, compass_point, compass_rows, compass_sector
 from tidewater.functions.numeric import ratio

@@ -7,7 +7,6 @@ indices of the non-zero values of a vector of width ``num_features``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import count_by_key
 from tidewater.operators.vectors import correlation_matrix, label_summary, to_vector, vector_nonzeros, vector_stats

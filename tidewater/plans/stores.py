@@ -6,7 +6,6 @@ Schema: ``store_id int, location string, count_date string (ISO text), item_coun
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import group_total
 from tidewater.operators.projection import load_rules, rule_filter, schema_report, validate_schema
