@@ -128,3 +128,22 @@ def test_change_diff_balances(spark, mid_dir):
     n_before = diff.filter("side = 'before'").count()
     n_after = diff.filter("side = 'after'").count()
     assert before.count() - n_before == after.count() - n_after
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_integrity_matches_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_matches_sql(customers.customer_dim_integrity(spark, tables), tables, customers.CUSTOMER_DIM_INTEGRITY_SQL)
+
+
+def test_integrity_flags_made_up_problems(spark):
+    from tidewater.operators.changes import history_integrity
+    # made-up history: key 1 healthy, key 2 copied row, key 3 overlap and two open rows, key 4 inverted
+    rows = [(1, "a", dt.date(2020, 1, 1), dt.date(2021, 1, 1)), (1, "b", dt.date(2021, 1, 1), None),
+            (2, "a", dt.date(2020, 1, 1), None), (2, "a", dt.date(2020, 1, 1), None),
+            (3, "a", dt.date(2020, 1, 1), None), (3, "b", dt.date(2020, 6, 1), None),
+            (4, "a", dt.date(2020, 1, 1), dt.date(2019, 1, 1)), (4, "b", dt.date(2021, 1, 1), None)]
+    dim = spark.createDataFrame(rows, "customer_id bigint, customer_loc string, customer_effective_date date, "
+                                      "customer_expiration_date date")
+    got = {r.customer_id: tuple(r)[1:] for r in history_integrity(dim, customers.SPEC).collect()}
+    assert got == {2: (1, 1, 0, 0), 3: (0, 2, 1, 0), 4: (0, 1, 0, 1)}

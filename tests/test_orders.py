@@ -15,6 +15,7 @@ CASES = [
     (orders.order_feed_csv_roundtrip, orders.ORDER_FEED_CSV_ROUNDTRIP_SQL),
     (orders.order_table_publish, orders.ORDER_TABLE_PUBLISH_SQL),
     (layout.file_layout_audit, layout.FILE_LAYOUT_AUDIT_SQL),
+    (orders.order_resend_check, orders.ORDER_RESEND_CHECK_SQL),
 ]
 
 

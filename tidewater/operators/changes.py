@@ -185,6 +185,36 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
     return closed_history.unionByName(open_after).unionByName(new_versions.select(*spec.dim_columns))
 
 
+def history_integrity(dim: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Per key, the ways a stored history breaks the type 2 rules; keys without a problem are
+    left out.
+
+    ``duplicate_rows``: exact copies beyond the first; ``open_versions``: distinct open rows
+    (a healthy key has one); ``overlaps``: consecutive distinct versions (by effective date)
+    whose earlier one is open or ends after the next one starts; ``inverted``: versions whose
+    expiration is not after their effective date. Copies are counted with a partially aggregated
+    group-by; the overlap check is a ``lead`` window over each key's distinct versions.
+    """
+    cols = spec.dim_columns
+    copies = dim.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    order = Window.partitionBy(spec.key).orderBy(F.col(spec.effective).asc(),
+                                                  F.col(spec.expiration).asc_nulls_last(),
+                                                  _value_text(spec.tracked).asc())
+    nxt = F.lead(spec.effective).over(order)
+    flagged = copies.select(
+        spec.key, "__copies",
+        F.col(spec.expiration).isNull().alias("__open"),
+        (nxt.isNotNull() & (F.col(spec.expiration).isNull() | (F.col(spec.expiration) > nxt))).alias("__overlap"),
+        (F.col(spec.expiration) <= F.col(spec.effective)).alias("__inverted"))
+    per_key = flagged.groupBy(spec.key).agg(
+        F.sum(F.col("__copies") - 1).cast("bigint").alias("duplicate_rows"),
+        F.count(F.when(F.col("__open"), 1)).alias("open_versions"),
+        F.count(F.when(F.col("__overlap"), 1)).alias("overlaps"),
+        F.count(F.when(F.col("__inverted"), 1)).alias("inverted"))
+    return per_key.filter((F.col("duplicate_rows") > 0) | (F.col("open_versions") != 1)
+                          | (F.col("overlaps") > 0) | (F.col("inverted") > 0))
+
+
 def versions_as_of(dim: DataFrame, spec: Scd2Spec, as_of: Column) -> DataFrame:
     """The version of each key valid on ``as_of``: ``effective <= as_of < expiration`` (an open
     version has no end). Keys without such a version are left out."""

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import as_date_literal
 from tidewater.operators.changes import (
-    Scd2Spec, clean_updates, current_versions, merge_rows, scd2_apply, scd2_changes, scd2_stage, update_conflicts,
-    versions_as_of,
+    Scd2Spec, clean_updates, current_versions, history_integrity, merge_rows, scd2_apply, scd2_changes, scd2_stage,
+    update_conflicts, versions_as_of,
 )
 from tidewater.operators.sets import table_diff, union_all
 from tidewater.sources.files import external_table, read_table
@@ -105,6 +105,11 @@ def customer_versions_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(_dim(spark, tables_dir), ups.select(*ups.columns[:4]))
 
 
+def customer_dim_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose stored history breaks the type 2 rules, with what is wrong."""
+    return history_integrity(_dim(spark, tables_dir), SPEC)
+
+
 def latest_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per key, the update with the latest effective date, and the keys whose latest date
     carries two or more distinct locations (NULL counting as a value), which are not merged.
@@ -199,3 +204,21 @@ SELECT COALESCE(c.customer_id, s.customer_id) AS customer_id,
             ELSE 'kept' END AS action
 FROM cur c FULL OUTER JOIN src s ON c.customer_id = s.customer_id
 """
+
+CUSTOMER_DIM_INTEGRITY_SQL = """
+WITH c AS (
+  SELECT customer_id, customer_loc, customer_effective_date, customer_expiration_date, COUNT(*) AS copies
+  FROM customer_dim GROUP BY ALL),
+f AS (
+  SELECT *, LEAD(customer_effective_date) OVER (PARTITION BY customer_id ORDER BY customer_effective_date,
+            customer_expiration_date NULLS LAST, customer_loc NULLS FIRST) AS nxt
+  FROM c),
+k AS (
+  SELECT customer_id, CAST(SUM(copies - 1) AS BIGINT) AS duplicate_rows,
+         COUNT(*) FILTER (WHERE customer_expiration_date IS NULL) AS open_versions,
+         COUNT(*) FILTER (WHERE nxt IS NOT NULL AND (customer_expiration_date IS NULL
+                                                     OR customer_expiration_date > nxt)) AS "overlaps",
+         COUNT(*) FILTER (WHERE customer_expiration_date <= customer_effective_date) AS inverted
+  FROM f GROUP BY customer_id)
+SELECT * FROM k WHERE duplicate_rows > 0 OR open_versions <> 1 OR "overlaps" > 0 OR inverted > 0
+"""

@@ -121,6 +121,45 @@ def order_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.withColumn("max_lag_days", F.datediff(utc_date("landed_at"), F.col("min_order_date")))
 
 
+RESEND_SUFFIX = "_resend.csv"
+
+
+def resend_check(feed: DataFrame) -> DataFrame:
+    """Each re-sent file (named ``<original>_resend.csv``) against its original, as bags of
+    lines over the 24 business columns.
+
+    One row per re-sent file: arrival of both files, their line counts, and the lines held only
+    by the original or only by the re-send (repeats counted). The comparison is one partially
+    aggregated group-by over (file pair, line); files other than re-sends and their originals
+    are dropped first through a semi-join with the (small) list of re-sent names.
+    """
+    resent = F.col("source_file").endswith(RESEND_SUFFIX)
+    pair = F.when(resent, F.concat(F.expr(f"left(source_file, length(source_file) - {len(RESEND_SUFFIX)})"),
+                                   F.lit(".csv"))).otherwise(F.col("source_file"))
+    tagged = feed.select(*ORDER_TEXT_COLUMNS, "landed_at", "source_file", pair.alias("original_file"),
+                         resent.alias("__resent"))
+    pairs = tagged.filter("__resent").select("original_file").distinct()
+    both = tagged.join(pairs, "original_file", "left_semi")
+    lines = both.groupBy("original_file", *ORDER_TEXT_COLUMNS).agg(
+        F.count(F.when(~F.col("__resent"), 1)).alias("__o"), F.count(F.when(F.col("__resent"), 1)).alias("__r"))
+    diff = lines.groupBy("original_file").agg(
+        F.sum("__o").cast("bigint").alias("original_lines"), F.sum("__r").cast("bigint").alias("resend_lines"),
+        F.sum(F.greatest(F.col("__o") - F.col("__r"), F.lit(0))).cast("bigint").alias("only_in_original"),
+        F.sum(F.greatest(F.col("__r") - F.col("__o"), F.lit(0))).cast("bigint").alias("only_in_resend"))
+    arrivals = both.groupBy("original_file").agg(
+        F.min(F.when(F.col("__resent"), F.col("source_file"))).alias("resend_file"),
+        F.min(F.when(~F.col("__resent"), F.col("landed_at"))).alias("original_landed_at"),
+        F.min(F.when(F.col("__resent"), F.col("landed_at"))).alias("resend_landed_at"))
+    return arrivals.join(diff, "original_file").select(
+        "resend_file", "original_file", "original_landed_at", "resend_landed_at", "original_lines",
+        "resend_lines", "only_in_original", "only_in_resend")
+
+
+def order_resend_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-sent order files compared with their originals."""
+    return resend_check(order_feed(spark, tables_dir))
+
+
 def order_feed_data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position, name, type, NULL count and exact distinct count of every landed column."""
     return data_dictionary(order_feed(spark, tables_dir))
@@ -252,3 +291,30 @@ WHERE order_id IS NULL OR trim(order_id) = ''
 ORDER_FEED_CSV_ROUNDTRIP_SQL = "SELECT * FROM order_feed"
 
 ORDER_TABLE_PUBLISH_SQL = ORDER_LINES_TYPED_SQL
+
+ORDER_RESEND_CHECK_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN source_file LIKE '%\\_resend.csv' ESCAPE '\\'
+                 THEN left(source_file, length(source_file) - 11) || '.csv' ELSE source_file END AS original_file,
+         source_file LIKE '%\\_resend.csv' ESCAPE '\\' AS resent
+  FROM order_feed),
+b AS (SELECT * FROM t WHERE original_file IN (SELECT original_file FROM t WHERE resent)),
+l AS (
+  SELECT original_file, COUNT(*) FILTER (WHERE NOT resent) AS o, COUNT(*) FILTER (WHERE resent) AS r
+  FROM b GROUP BY original_file, row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name,
+       segment, city, state, country, postal_code, market, region, product_id, category, sub_category,
+       product_name, sales, quantity, discount, profit, shipping_cost, order_priority),
+d AS (
+  SELECT original_file, CAST(SUM(o) AS BIGINT) AS original_lines, CAST(SUM(r) AS BIGINT) AS resend_lines,
+         CAST(SUM(greatest(o - r, 0)) AS BIGINT) AS only_in_original,
+         CAST(SUM(greatest(r - o, 0)) AS BIGINT) AS only_in_resend
+  FROM l GROUP BY original_file),
+a AS (
+  SELECT original_file, MIN(source_file) FILTER (WHERE resent) AS resend_file,
+         MIN(landed_at) FILTER (WHERE NOT resent) AS original_landed_at,
+         MIN(landed_at) FILTER (WHERE resent) AS resend_landed_at
+  FROM b GROUP BY original_file)
+SELECT a.resend_file, a.original_file, a.original_landed_at, a.resend_landed_at, d.original_lines,
+       d.resend_lines, d.only_in_original, d.only_in_resend
+FROM a JOIN d USING (original_file)
+"""
