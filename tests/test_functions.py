@@ -148,3 +148,17 @@ def test_csv_roundtrip_is_exact(spark, tmp_path):
                                      "h string, t timestamp")
     back = csv_roundtrip(df, str(tmp_path / "csv"))
     assert back.collect() == df.collect()
+
+
+def test_external_table_replaces_only_external(spark, tmp_path):
+    from tidewater.sources.files import external_table, overwrite_table
+    df = spark.createDataFrame([(1, "a")], "id int, v string")
+    overwrite_table(df, str(tmp_path / "t1"))
+    assert external_table(spark, "tw_probe_ext", str(tmp_path / "t1")).count() == 1
+    overwrite_table(df.union(df), str(tmp_path / "t1"))
+    assert external_table(spark, "tw_probe_ext", str(tmp_path / "t1")).count() == 2
+    df.write.saveAsTable("tw_probe_managed")
+    with pytest.raises(ValueError):
+        external_table(spark, "tw_probe_managed", str(tmp_path / "t1"))
+    assert spark.table("tw_probe_managed").count() == 1
+    spark.sql("DROP TABLE tw_probe_managed")

@@ -150,8 +150,17 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Drop any table called ``name`` and register a new one over the files at ``path``."""
+    """Drop any external table called ``name`` and register a new one over the files at
+    ``path``; returns the table read through SQL.
+
+    Dropping an external table leaves its files alone. A managed table of that name is not
+    dropped (that would delete its data); a ``ValueError`` is raised instead.
+    """
     quoted = ".".join(f"`{part}`" for part in name.split("."))
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "TEMPORARY", "VIEW"):
+            raise ValueError(f"{name} is a {kind.lower()} table; not dropping it")
     spark.sql(f"DROP TABLE IF EXISTS {quoted}")
     location = path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE {quoted} USING {fmt} LOCATION '{location}'")
