@@ -87,13 +87,21 @@ def order_sales_global_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_daily_market_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily sales per market over typed order lines with an order date."""
+    """Daily sales per market over typed order lines with an order date.
+
+    Two aggregation levels instead of a distinct count beside other aggregates (which Spark
+    plans by copying every row once per aggregate group): first per (market, date, order),
+    then per (market, date), where counting orders is a plain count. Both levels aggregate
+    partially before their shuffle.
+    """
     lines = order_lines_typed(spark, tables_dir).filter(F.col("order_date").isNotNull())
-    return lines.groupBy("market", "order_date").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("sales").alias("sales_total"),
-        F.sum("quantity").cast("bigint").alias("quantity_total"),
+    per_order = lines.groupBy("market", "order_date", "order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sales").alias("s"), F.sum("quantity").alias("q"))
+    return per_order.groupBy("market", "order_date").agg(
+        F.sum("n").cast("bigint").alias("line_count"),
+        F.count("order_id").alias("order_count"),
+        F.sum("s").alias("sales_total"),
+        F.sum("q").cast("bigint").alias("quantity_total"),
     )
 
 
@@ -108,15 +116,18 @@ def order_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``max_lag_days`` is the whole days from the file's earliest order date to the UTC date of its
     arrival, exposing late files; re-sent files show up as extra names with the same lines.
+    Distinct lines are counted in two aggregation levels (per file and row, then per file).
     """
     feed = order_feed(spark, tables_dir).select(
         "source_file", "landed_at", "row_id", parse_date_text("order_date").alias("d"))
-    files = feed.groupBy("source_file").agg(
-        F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("row_id").alias("distinct_rows"),
-        F.min("d").alias("min_order_date"),
-        F.max("d").alias("max_order_date"),
+    per_row = feed.groupBy("source_file", "row_id").agg(
+        F.min("landed_at").alias("t"), F.count(F.lit(1)).alias("n"), F.min("d").alias("lo"), F.max("d").alias("hi"))
+    files = per_row.groupBy("source_file").agg(
+        F.min("t").alias("landed_at"),
+        F.sum("n").cast("bigint").alias("line_count"),
+        F.count("row_id").alias("distinct_rows"),
+        F.min("lo").alias("min_order_date"),
+        F.max("hi").alias("max_order_date"),
     )
     return files.withColumn("max_lag_days", F.datediff(utc_date("landed_at"), F.col("min_order_date")))
 
