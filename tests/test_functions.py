@@ -162,3 +162,12 @@ def test_external_table_replaces_only_external(spark, tmp_path):
         external_table(spark, "tw_probe_managed", str(tmp_path / "t1"))
     assert spark.table("tw_probe_managed").count() == 1
     spark.sql("DROP TABLE tw_probe_managed")
+
+
+def test_scale_conf_bounds():
+    from tidewater.session import scale_conf
+    small = scale_conf(50 << 20, 8)
+    big = scale_conf(100 << 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert int(scale_conf(1 << 40, 64)["spark.sql.shuffle.partitions"]) == 4096
