@@ -1,9 +1,9 @@
 """Window calculations: group totals on every row, running totals, first/last and lead.
 
-Ordered windows partition by their keys, so each key's rows are sorted in one task; callers
-partition by keys whose groups stay bounded (a store's daily rows). Unordered group totals are
-computed as an aggregate joined back, which spreads hot groups over many tasks instead of
-sorting a whole group in one.
+No operator here sorts a whole key group in one task: group totals and first/last values are
+aggregates joined back on the key, and running totals and next values work in two levels, a
+small per-key table of bucket totals or distinct values plus windows partitioned by
+(key, bucket). A key holding a large share of the rows is therefore spread over many tasks.
 """
 
 from __future__ import annotations
@@ -38,47 +38,102 @@ def partition_total(df: DataFrame, keys, value: str, out: str = "partition_total
     return null_safe_join(df, totals, keys, "left")
 
 
-def running_total(df: DataFrame, keys, order: Sequence, value: str, frame: str = "rows",
+def _join_back(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Left join on ``cols`` compared NULL-safely; ``right`` may derive from ``left``, so its
+    join columns are renamed first and dropped afterwards."""
+    renamed = right.select(*[F.col(c).alias(f"__j{i}") for i, c in enumerate(cols)],
+                           *[c for c in right.columns if c not in cols])
+    cond = None
+    for i, c in enumerate(cols):
+        e = left[c].eqNullSafe(renamed[f"__j{i}"])
+        cond = e if cond is None else cond & e
+    return left.join(renamed, cond, "left").drop(*[f"__j{i}" for i in range(len(cols))])
+
+
+def running_total(df: DataFrame, keys, order: Sequence[str], value: str, frame: str = "rows",
                   out: str = "running_total", result_type: str = "bigint") -> DataFrame:
-    """Cumulative sum of ``value`` per key in ``order``.
+    """Cumulative sum of ``value`` per key in ``order`` (column names, ascending, NULLs first);
+    NULL values add nothing and the result is NULL until a value has been seen.
+
+    ``frame='range'`` sums every row whose first order column is not after the current row's
+    (rows sharing it share one value); ``frame='rows'`` counts rows up to the current one.
 
-    ``frame='rows'`` counts rows up to the current one; ``frame='range'`` includes every peer
-    of the current row in the ordering, so rows tied in ``order`` share one value.
+    Computed in two levels so that a key holding a large share of rows is never sorted in one
+    task: rows are bucketed by the first order column, bucket totals are partially aggregated
+    and prefix-summed per key over the (few) buckets, and only the rows-frame part is a window,
+    partitioned by (key, bucket).
     """
-    w = Window.partitionBy(*_keys(keys)).orderBy(*_order(order))
-    if frame == "rows":
-        w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    elif frame == "range":
-        w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    else:
+    keys = _keys(keys)
+    bucket, rest = order[0], list(order[1:])
+    v = F.col(value)
+    per_bucket = df.groupBy(*keys, bucket).agg(F.sum(v).alias("__bsum"), F.count(v).alias("__bcnt"))
+    upto = Window.partitionBy(*keys).orderBy(F.col(bucket).asc_nulls_first()) \
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prefix = per_bucket.select(
+        *keys, bucket,
+        F.sum(F.coalesce("__bsum", F.lit(0))).over(upto).alias("__psum"),
+        F.sum("__bcnt").over(upto).alias("__pcnt"),
+        F.coalesce("__bsum", F.lit(0)).alias("__own_sum"), F.col("__bcnt").alias("__own_cnt"))
+    if frame == "range":
+        total = F.when(F.col("__pcnt") > 0, F.col("__psum"))
+        joined = _join_back(df, prefix, [*keys, bucket])
+        return joined.select(*df.columns, total.cast(result_type).alias(out))
+    if frame != "rows":
         raise ValueError("frame must be 'rows' or 'range'")
-    return df.withColumn(out, F.sum(value).over(w).cast(result_type))
+    inner = Window.partitionBy(*keys, bucket).orderBy(*_order(rest)) \
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.withColumns({"__isum": F.sum(v).over(inner), "__icnt": F.count(v).over(inner)})
+    joined = _join_back(rows, prefix, [*keys, bucket])
+    before_sum = F.col("__psum") - F.col("__own_sum")
+    before_cnt = F.col("__pcnt") - F.col("__own_cnt")
+    total = F.when(before_cnt + F.col("__icnt") > 0, before_sum + F.coalesce("__isum", F.lit(0)))
+    return joined.select(*df.columns, total.cast(result_type).alias(out))
 
 
 def first_last(df: DataFrame, keys, order: Sequence, value: str, ignore_nulls: bool = False,
                whole: bool = True, first_as: str = "first_value", last_as: str = "last_value") -> DataFrame:
-    """First and last ``value`` per key in ``order``.
+    """First and last ``value`` per key in ``order`` (ascending, NULLs first).
 
-    With ``whole`` the frame is the entire partition; otherwise it is the running frame, where
-    ``last`` is the current row or its last peer. ``ignore_nulls`` skips NULL values.
+    With ``whole`` the frame is the entire key group: the first and last rows are the minimum
+    and maximum of the ordering struct, a decomposable aggregate joined back on the key, so a
+    hot key is reduced in every task instead of sorted in one. Without ``whole`` the frame is
+    the running frame (a window), where ``last`` is the current row or its last peer.
+    ``ignore_nulls`` skips NULL values.
     """
-    w = Window.partitionBy(*_keys(keys)).orderBy(*_order(order))
-    w = (w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing) if whole
-         else w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumns({
-        first_as: F.first(value, ignorenulls=ignore_nulls).over(w),
-        last_as: F.last(value, ignorenulls=ignore_nulls).over(w),
-    })
+    keys = _keys(keys)
+    if not whole:
+        w = Window.partitionBy(*keys).orderBy(*_order(order)).rangeBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)
+        return df.withColumns({first_as: F.first(value, ignorenulls=ignore_nulls).over(w),
+                               last_as: F.last(value, ignorenulls=ignore_nulls).over(w)})
+    ordering = F.struct(*[F.col(o) for o in order], F.col(value).alias("__v"))
+    if ignore_nulls:
+        ordering = F.when(F.col(value).isNotNull(), ordering)
+    ends = df.groupBy(*keys).agg(F.min(ordering)["__v"].alias(first_as), F.max(ordering)["__v"].alias(last_as))
+    return null_safe_join(df, ends, keys, "left")
 
 
 def next_value(df: DataFrame, keys, order: Sequence, value: str, nulls: str = "first",
                out: str = "next_value", tiebreak: Sequence = ()) -> DataFrame:
     """The next row's ``value`` per key, ordering ``value`` ascending with NULLs ``'first'`` or
-    ``'last'``, then by ``order`` and ``tiebreak``; the last row gets NULL."""
+    ``'last'``, then by ``order`` and ``tiebreak``; the last row gets NULL.
+
+    Rows sharing a value form a bucket. Inside a bucket the next row holds the same value, so
+    only the last row of each bucket needs the next distinct value, taken with ``lead`` over the
+    key's distinct values (a small table). The only row-level window is partitioned by
+    (key, value), so a hot key is spread over its values.
+    """
+    keys = _keys(keys)
     v = F.col(value)
-    lead_order = [v.asc_nulls_first() if nulls == "first" else v.asc_nulls_last()]
-    w = Window.partitionBy(*_keys(keys)).orderBy(*lead_order, *_order(order), *_order(tiebreak))
-    return df.withColumn(out, F.lead(value).over(w))
+    value_order = v.asc_nulls_first() if nulls == "first" else v.asc_nulls_last()
+    within = Window.partitionBy(*keys, value).orderBy(*[F.col(c).desc_nulls_last() if isinstance(c, str) else c
+                                                        for c in [*order, *tiebreak]])
+    ranked = df.withColumn("__from_end", F.row_number().over(within))
+    buckets = df.select(*keys, value).distinct()
+    following = buckets.withColumn("__next", F.lead(value).over(Window.partitionBy(*keys).orderBy(value_order)))
+    joined = _join_back(ranked, following, [*keys, value])
+    result = F.when(F.col("__from_end") == 1, F.col("__next")).otherwise(F.col(value))
+    return joined.select(*df.columns, result.alias(out))
 
 
 def attach_global_total(df: DataFrame, value: str, out: str = "grand_total", result_type: str = "bigint") -> DataFrame:
