@@ -147,3 +147,20 @@ def test_integrity_flags_made_up_problems(spark):
                                       "customer_expiration_date date")
     got = {r.customer_id: tuple(r)[1:] for r in history_integrity(dim, customers.SPEC).collect()}
     assert got == {2: (1, 1, 0, 0), 3: (0, 2, 1, 0), 4: (0, 1, 0, 1)}
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_lookups_and_diff_match_sequential_rules(spark, request, which):
+    from collections import Counter
+    tables = request.getfixturevalue(which)
+    dim, ups = _load(tables)
+    after = brute_force_apply(dim, ups)
+    current = [(k, loc, eff) for k, loc, eff, exp in after if exp is None]
+    assert bag(customers.customer_current_locations(spark, tables).collect()) == bag(current)
+    day = customers.DEFAULT_AS_OF
+    as_of = [(k, loc, eff) for k, loc, eff, exp in after if eff <= day and (exp is None or day < exp)]
+    assert bag(customers.customer_location_as_of(spark, tables).collect()) == bag(as_of)
+    before_bag, after_bag = Counter(dim), Counter(after)
+    diff = [("before", *r) for r, n in (before_bag - after_bag).items() for _ in range(n)]
+    diff += [("after", *r) for r, n in (after_bag - before_bag).items() for _ in range(n)]
+    assert bag(customers.customer_dim_change_diff(spark, tables).collect()) == bag(diff)
