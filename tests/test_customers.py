@@ -92,7 +92,7 @@ def test_apply_laws(spark, request, which):
         assert again.exceptAll(out).count() == 0 and out.exceptAll(again).count() == 0
 
 
-def test_reference_fixture(spark):
+def test_history_of_two_customers(spark):
     dim = spark.createDataFrame([(123, "UK,LA", dt.date(2019, 9, 9), None)],
                                 "customer_id bigint, customer_loc string, customer_effective_date date, "
                                 "customer_expiration_date date")

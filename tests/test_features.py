@@ -27,7 +27,7 @@ def _fixture(spark):
     return spark.createDataFrame(rows, ["features"])
 
 
-def test_reference_correlations(spark):
+def test_correlations_of_four_vectors(spark):
     df = _fixture(spark)
     p = {(r.i, r.j): r.corr for r in correlation_matrix(df, "features", "pearson").collect()}
     s = {(r.i, r.j): r.corr for r in correlation_matrix(df, "features", "spearman").collect()}
@@ -36,7 +36,7 @@ def test_reference_correlations(spark):
     assert p[(2, 0)] is None and s[(2, 3)] is None and p[(2, 2)] == 1.0
 
 
-def test_reference_means(spark):
+def test_means_of_four_vectors(spark):
     stats = {r.dim: r for r in vector_stats(_fixture(spark)).collect()}
     assert [stats[d].mean for d in range(4)] == [5.0, 3.0, 0.0, 2.5]
     assert stats[2].num_nonzeros == 0 and stats[2].norm_l2 == 0.0
