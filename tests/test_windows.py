@@ -57,3 +57,19 @@ def test_next_value(spark, counts, nulls):
                   count_date NULLS FIRST, location NULLS FIRST) n
         FROM made_up_counts""")
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_combined_variants_equal_separate_calls(spark, counts):
+    order = ["count_date", "item_count", "location"]
+    both = running_total(counts, "store_id", order, "item_count", "rows", "r", range_out="g")
+    apart = running_total(running_total(counts, "store_id", order, "item_count", "rows", "r"),
+                          "store_id", ["count_date"], "item_count", "range", "g")
+    assert bag(both.collect()) == bag(apart.collect())
+    both = first_last(counts, "store_id", order, "item_count", first_as="f", last_as="l", non_null_as=("a", "b"))
+    apart = first_last(first_last(counts, "store_id", order, "item_count", first_as="f", last_as="l"),
+                       "store_id", order, "item_count", ignore_nulls=True, first_as="a", last_as="b")
+    assert bag(both.collect()) == bag(apart.collect())
+    both = next_value(counts, "store_id", ["count_date"], "item_count", "first", "x", ["location"], {"y": "last"})
+    apart = next_value(next_value(counts, "store_id", ["count_date"], "item_count", "first", "x", ["location"]),
+                       "store_id", ["count_date"], "item_count", "last", "y", ["location"])
+    assert bag(both.collect()) == bag(apart.collect())

@@ -51,12 +51,14 @@ def _join_back(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFr
 
 
 def running_total(df: DataFrame, keys, order: Sequence[str], value: str, frame: str = "rows",
-                  out: str = "running_total", result_type: str = "bigint") -> DataFrame:
+                  out: str = "running_total", result_type: str = "bigint", range_out: str | None = None) -> DataFrame:
     """Cumulative sum of ``value`` per key in ``order`` (column names, ascending, NULLs first);
     NULL values add nothing and the result is NULL until a value has been seen.
 
     ``frame='range'`` sums every row whose first order column is not after the current row's
     (rows sharing it share one value); ``frame='rows'`` counts rows up to the current one.
+    With ``frame='rows'`` and ``range_out``, the range total is added too, from the same
+    bucket totals.
 
     Computed in two levels so that a key holding a large share of rows is never sorted in one
     task: rows are bucketed by the first order column, bucket totals are partially aggregated
@@ -87,18 +89,21 @@ def running_total(df: DataFrame, keys, order: Sequence[str], value: str, frame:
     before_sum = F.col("__psum") - F.col("__own_sum")
     before_cnt = F.col("__pcnt") - F.col("__own_cnt")
     total = F.when(before_cnt + F.col("__icnt") > 0, before_sum + F.coalesce("__isum", F.lit(0)))
-    return joined.select(*df.columns, total.cast(result_type).alias(out))
+    extra = [F.when(F.col("__pcnt") > 0, F.col("__psum")).cast(result_type).alias(range_out)] if range_out else []
+    return joined.select(*df.columns, total.cast(result_type).alias(out), *extra)
 
 
 def first_last(df: DataFrame, keys, order: Sequence, value: str, ignore_nulls: bool = False,
-               whole: bool = True, first_as: str = "first_value", last_as: str = "last_value") -> DataFrame:
+               whole: bool = True, first_as: str = "first_value", last_as: str = "last_value",
+               non_null_as: tuple[str, str] | None = None) -> DataFrame:
     """First and last ``value`` per key in ``order`` (ascending, NULLs first).
 
     With ``whole`` the frame is the entire key group: the first and last rows are the minimum
     and maximum of the ordering struct, a decomposable aggregate joined back on the key, so a
-    hot key is reduced in every task instead of sorted in one. Without ``whole`` the frame is
-    the running frame (a window), where ``last`` is the current row or its last peer.
-    ``ignore_nulls`` skips NULL values.
+    hot key is reduced in every task instead of sorted in one. ``non_null_as`` names two more
+    outputs, the first and last non-NULL values, taken in the same aggregate. Without ``whole``
+    the frame is the running frame (a window), where ``last`` is the current row or its last
+    peer. ``ignore_nulls`` skips NULL values.
     """
     keys = _keys(keys)
     if not whole:
@@ -107,16 +112,20 @@ def first_last(df: DataFrame, keys, order: Sequence, value: str, ignore_nulls: b
         return df.withColumns({first_as: F.first(value, ignorenulls=ignore_nulls).over(w),
                                last_as: F.last(value, ignorenulls=ignore_nulls).over(w)})
     ordering = F.struct(*[F.col(o) for o in order], F.col(value).alias("__v"))
-    if ignore_nulls:
-        ordering = F.when(F.col(value).isNotNull(), ordering)
-    ends = df.groupBy(*keys).agg(F.min(ordering)["__v"].alias(first_as), F.max(ordering)["__v"].alias(last_as))
+    non_null = F.when(F.col(value).isNotNull(), ordering)
+    main = non_null if ignore_nulls else ordering
+    aggs = [F.min(main)["__v"].alias(first_as), F.max(main)["__v"].alias(last_as)]
+    if non_null_as:
+        aggs += [F.min(non_null)["__v"].alias(non_null_as[0]), F.max(non_null)["__v"].alias(non_null_as[1])]
+    ends = df.groupBy(*keys).agg(*aggs)
     return null_safe_join(df, ends, keys, "left")
 
 
 def next_value(df: DataFrame, keys, order: Sequence, value: str, nulls: str = "first",
-               out: str = "next_value", tiebreak: Sequence = ()) -> DataFrame:
+               out: str = "next_value", tiebreak: Sequence = (), also: dict[str, str] | None = None) -> DataFrame:
     """The next row's ``value`` per key, ordering ``value`` ascending with NULLs ``'first'`` or
-    ``'last'``, then by ``order`` and ``tiebreak``; the last row gets NULL.
+    ``'last'``, then by ``order`` and ``tiebreak``; the last row gets NULL. ``also`` maps more
+    output names to NULL placements, computed in the same pass.
 
     Rows sharing a value form a bucket. Inside a bucket the next row holds the same value, so
     only the last row of each bucket needs the next distinct value, taken with ``lead`` over the
@@ -124,16 +133,21 @@ def next_value(df: DataFrame, keys, order: Sequence, value: str, nulls: str = "f
     (key, value), so a hot key is spread over its values.
     """
     keys = _keys(keys)
+    outs = {out: nulls, **(also or {})}
     v = F.col(value)
-    value_order = v.asc_nulls_first() if nulls == "first" else v.asc_nulls_last()
     within = Window.partitionBy(*keys, value).orderBy(*[F.col(c).desc_nulls_last() if isinstance(c, str) else c
                                                         for c in [*order, *tiebreak]])
     ranked = df.withColumn("__from_end", F.row_number().over(within))
     buckets = df.select(*keys, value).distinct()
-    following = buckets.withColumn("__next", F.lead(value).over(Window.partitionBy(*keys).orderBy(value_order)))
+    following = buckets.select(*keys, value, *[
+        F.lead(value).over(Window.partitionBy(*keys).orderBy(v.asc_nulls_first() if placement == "first"
+                                                             else v.asc_nulls_last())).alias(f"__next_{i}")
+        for i, placement in enumerate(outs.values())])
     joined = _join_back(ranked, following, [*keys, value])
-    result = F.when(F.col("__from_end") == 1, F.col("__next")).otherwise(F.col(value))
-    return joined.select(*df.columns, result.alias(out))
+    last_in_bucket = F.col("__from_end") == 1
+    return joined.select(*df.columns, *[
+        F.when(last_in_bucket, F.col(f"__next_{i}")).otherwise(F.col(value)).alias(name)
+        for i, name in enumerate(outs)])
 
 
 def attach_global_total(df: DataFrame, value: str, out: str = "grand_total", result_type: str = "bigint") -> DataFrame:

@@ -76,17 +76,16 @@ def store_location_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running item totals per store over time: row by row, and with date peers sharing one."""
     df = store_counts(spark, tables_dir)
-    df = running_total(df, "store_id", _TIME_ORDER, "item_count", frame="rows", out="running_rows")
-    df = running_total(df, "store_id", ["count_date"], "item_count", frame="range", out="running_range")
+    df = running_total(df, "store_id", _TIME_ORDER, "item_count", frame="rows", out="running_rows",
+                       range_out="running_range")
     return df.select("store_id", "location", "count_date", "item_count", "running_rows", "running_range")
 
 
 def store_first_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last item count per store over time, with and without skipping NULLs."""
     df = store_counts(spark, tables_dir)
-    df = first_last(df, "store_id", _TIME_ORDER, "item_count", first_as="first_count", last_as="last_count")
-    df = first_last(df, "store_id", _TIME_ORDER, "item_count", ignore_nulls=True,
-                    first_as="first_non_null", last_as="last_non_null")
+    df = first_last(df, "store_id", _TIME_ORDER, "item_count", first_as="first_count", last_as="last_count",
+                    non_null_as=("first_non_null", "last_non_null"))
     return df.select("store_id", "location", "count_date", "item_count",
                      "first_count", "last_count", "first_non_null", "last_non_null")
 
@@ -97,10 +96,8 @@ def store_next_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows tied in count and date are ordered by location so the result is repeatable.
     """
     df = store_counts(spark, tables_dir)
-    df = next_value(df, "store_id", ["count_date"], "item_count", nulls="first",
-                    out="next_nulls_first", tiebreak=["location"])
-    df = next_value(df, "store_id", ["count_date"], "item_count", nulls="last",
-                    out="next_nulls_last", tiebreak=["location"])
+    df = next_value(df, "store_id", ["count_date"], "item_count", nulls="first", out="next_nulls_first",
+                    tiebreak=["location"], also={"next_nulls_last": "last"})
     return df.select("store_id", "location", "count_date", "item_count", "next_nulls_first", "next_nulls_last")
 
 
