@@ -50,6 +50,17 @@ def _join_back(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFr
     return left.join(renamed, cond, "left").drop(*[f"__j{i}" for i in range(len(cols))])
 
 
+def _slots(cols: Sequence[str]) -> dict[str, Column]:
+    """Non-NULL stand-ins for possibly NULL columns: the value as text (empty for NULL) and a NULL
+    flag. Partitioning a window and a join on the same plain columns lets the join reuse the
+    window's partitioning instead of shuffling the rows again."""
+    out = {}
+    for i, c in enumerate(cols):
+        out[f"__s{i}"] = F.coalesce(F.col(c).cast("string"), F.lit(""))
+        out[f"__n{i}"] = F.col(c).isNull()
+    return out
+
+
 def running_total(df: DataFrame, keys, order: Sequence[str], value: str, frame: str = "rows",
                   out: str = "running_total", result_type: str = "bigint", range_out: str | None = None) -> DataFrame:
     """Cumulative sum of ``value`` per key in ``order`` (column names, ascending, NULLs first);
@@ -68,28 +79,30 @@ def running_total(df: DataFrame, keys, order: Sequence[str], value: str, frame:
     keys = _keys(keys)
     bucket, rest = order[0], list(order[1:])
     v = F.col(value)
-    per_bucket = df.groupBy(*keys, bucket).agg(F.sum(v).alias("__bsum"), F.count(v).alias("__bcnt"))
+    slots = _slots([*keys, bucket])
+    tagged = df.withColumns(slots)
+    per_bucket = tagged.groupBy(*keys, bucket, *slots).agg(F.sum(v).alias("__bsum"), F.count(v).alias("__bcnt"))
     upto = Window.partitionBy(*keys).orderBy(F.col(bucket).asc_nulls_first()) \
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prefix = per_bucket.select(
-        *keys, bucket,
+        *slots,
         F.sum(F.coalesce("__bsum", F.lit(0))).over(upto).alias("__psum"),
         F.sum("__bcnt").over(upto).alias("__pcnt"),
         F.coalesce("__bsum", F.lit(0)).alias("__own_sum"), F.col("__bcnt").alias("__own_cnt"))
+    range_total = F.when(F.col("__pcnt") > 0, F.col("__psum")).cast(result_type)
     if frame == "range":
-        total = F.when(F.col("__pcnt") > 0, F.col("__psum"))
-        joined = _join_back(df, prefix, [*keys, bucket])
-        return joined.select(*df.columns, total.cast(result_type).alias(out))
+        joined = tagged.join(prefix, list(slots), "left")
+        return joined.select(*df.columns, range_total.alias(out))
     if frame != "rows":
         raise ValueError("frame must be 'rows' or 'range'")
-    inner = Window.partitionBy(*keys, bucket).orderBy(*_order(rest)) \
+    inner = Window.partitionBy(*slots).orderBy(*_order(rest)) \
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = df.withColumns({"__isum": F.sum(v).over(inner), "__icnt": F.count(v).over(inner)})
-    joined = _join_back(rows, prefix, [*keys, bucket])
+    rows = tagged.withColumns({"__isum": F.sum(v).over(inner), "__icnt": F.count(v).over(inner)})
+    joined = rows.join(prefix, list(slots), "left")
     before_sum = F.col("__psum") - F.col("__own_sum")
     before_cnt = F.col("__pcnt") - F.col("__own_cnt")
     total = F.when(before_cnt + F.col("__icnt") > 0, before_sum + F.coalesce("__isum", F.lit(0)))
-    extra = [F.when(F.col("__pcnt") > 0, F.col("__psum")).cast(result_type).alias(range_out)] if range_out else []
+    extra = [range_total.alias(range_out)] if range_out else []
     return joined.select(*df.columns, total.cast(result_type).alias(out), *extra)
 
 
@@ -135,15 +148,16 @@ def next_value(df: DataFrame, keys, order: Sequence, value: str, nulls: str = "f
     keys = _keys(keys)
     outs = {out: nulls, **(also or {})}
     v = F.col(value)
-    within = Window.partitionBy(*keys, value).orderBy(*[F.col(c).desc_nulls_last() if isinstance(c, str) else c
-                                                        for c in [*order, *tiebreak]])
-    ranked = df.withColumn("__from_end", F.row_number().over(within))
-    buckets = df.select(*keys, value).distinct()
-    following = buckets.select(*keys, value, *[
+    slots = _slots([*keys, value])
+    within = Window.partitionBy(*slots).orderBy(*[F.col(c).desc_nulls_last() if isinstance(c, str) else c
+                                                  for c in [*order, *tiebreak]])
+    ranked = df.withColumns(slots).withColumn("__from_end", F.row_number().over(within))
+    buckets = df.select(*keys, value).distinct().withColumns(slots)
+    following = buckets.select(*slots, *[
         F.lead(value).over(Window.partitionBy(*keys).orderBy(v.asc_nulls_first() if placement == "first"
                                                              else v.asc_nulls_last())).alias(f"__next_{i}")
         for i, placement in enumerate(outs.values())])
-    joined = _join_back(ranked, following, [*keys, value])
+    joined = ranked.join(following, list(slots), "left")
     last_in_bucket = F.col("__from_end") == 1
     return joined.select(*df.columns, *[
         F.when(last_in_bucket, F.col(f"__next_{i}")).otherwise(F.col(value)).alias(name)
