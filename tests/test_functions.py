@@ -2,6 +2,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.functions.compass import compass_abbr, compass_degrees, compass_point, compass_rows, compass_sector
 from tidewater.functions.numeric import ratio
@@ -171,3 +172,13 @@ def test_scale_conf_bounds():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert big["spark.sql.shuffle.partitions"] == "50000"
     assert int(scale_conf(1 << 40, 64)["spark.sql.shuffle.partitions"]) == 4096
+
+
+def test_quarantine_reports_this_run(spark, tmp_path):
+    from tidewater.operators.quality import quarantine
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id int, v string")
+    out = str(tmp_path)
+    first = quarantine(df, F.col("v").isNull(), "missing v", f"{out}/ok", f"{out}/bad1", f"{out}/r1")
+    again = quarantine(df, F.col("v").isNull(), "missing v", f"{out}/ok", f"{out}/bad2", f"{out}/r2")
+    assert tuple(first.report.first()) == (2, 1) and tuple(again.report.first()) == (2, 1)
+    assert again.accepted.count() == 4 and again.rejected.first().reason == "missing v"

@@ -21,8 +21,9 @@ def quarantine(df: DataFrame, rejected_when: Column, reason: str | Column, accep
 
     Accepted rows are appended (by default) to ``accepted_path`` unchanged; rejected rows are
     written to ``rejected_path`` with a ``reason`` column. A NULL condition counts as accepted.
-    The optional report holds ``accepted_rows, rejected_rows``, counted from the written
-    folders. Returned frames read the written folders, not the input.
+    The optional report holds this run's ``accepted_rows, rejected_rows``: the rejected rows as
+    written, and the input's row count minus those (for a plain scan Spark takes the count from
+    file metadata). Returned frames read the written folders, not the input.
     """
     flag = F.coalesce(rejected_when, F.lit(False))
     reason_col = reason if isinstance(reason, Column) else F.lit(reason)
@@ -31,8 +32,9 @@ def quarantine(df: DataFrame, rejected_when: Column, reason: str | Column, accep
     spark = df.sparkSession
     accepted = spark.read.parquet(accepted_path)
     rejected = spark.read.parquet(rejected_path)
-    report = (accepted.agg(F.count(F.lit(1)).alias("accepted_rows"))
-                      .crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected_rows"))))
+    report = (df.agg(F.count(F.lit(1)).alias("__input_rows"))
+                .crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected_rows")))
+                .select((F.col("__input_rows") - F.col("rejected_rows")).alias("accepted_rows"), "rejected_rows"))
     if report_path:
         report.write.mode("errorifexists").json(report_path)
         report = spark.read.schema("accepted_rows bigint, rejected_rows bigint").json(report_path)
