@@ -182,3 +182,32 @@ def test_quarantine_reports_this_run(spark, tmp_path):
     again = quarantine(df, F.col("v").isNull(), "missing v", f"{out}/ok", f"{out}/bad2", f"{out}/r2")
     assert tuple(first.report.first()) == (2, 1) and tuple(again.report.first()) == (2, 1)
     assert again.accepted.count() == 4 and again.rejected.first().reason == "missing v"
+
+
+def test_small_operators(spark):
+    from tidewater.operators.joins import left_join
+    from tidewater.operators.projection import add_context, add_null_columns, service_status
+    from tidewater.operators.sets import union_all
+    from tidewater.sources.files import typed_table
+    lookup = typed_table(spark, [("N", 0.0), ("E", 90.0)], [("abbr", "string", False), ("deg", "double")])
+    assert lookup.schema.simpleString() == "struct<abbr:string,deg:double>" and not lookup.schema["abbr"].nullable
+    inferred = typed_table(spark, [("Mary", 15)], ["name", "age"])
+    assert inferred.schema.simpleString() == "struct<name:string,age:bigint>"
+    widened = add_null_columns(lookup, {"retired": "date", "deg": "double"})
+    assert widened.schema["retired"].dataType.simpleString() == "date" and widened.columns == ["abbr", "deg", "retired"]
+    stamped = add_context(lookup, "site-a", dt.datetime(2025, 1, 1)).first()
+    assert stamped.summary_date == dt.datetime(2025, 1, 1) and stamped.site_name == "site-a"
+    other = spark.createDataFrame([("N", "north")], "code string, name string")
+    joined = left_join(lookup, other, "abbr", right_on="code").collect()
+    assert sorted((r.abbr, r.name) for r in joined) == [("E", None), ("N", "north")]
+    assert union_all(lookup, lookup).count() == 4
+    with pytest.raises(ValueError):
+        union_all(lookup, other.select("code"))
+    # made-up fleet rows: delivered, past due with a registration, past due with only a line break
+    fleet = spark.createDataFrame(
+        [("Delivered", None, None, None, None), ("Ordered", dt.date(2024, 1, 1), "REG1", None, None),
+         ("Ordered", dt.date(2024, 1, 1), "\n", None, ""), ("Ordered", dt.date(2024, 1, 1), "\n", "", "OP")],
+        "prod_status string, deliveryDate_actual date, currentRegistration string, originalOperator string, "
+        "currentOperator string")
+    got = [r.service_status for r in service_status(fleet, dt.date(2025, 1, 1)).collect()]
+    assert got == ["In Service", "In Service", None, "In Service"]
