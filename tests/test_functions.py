@@ -211,3 +211,16 @@ def test_small_operators(spark):
         "currentOperator string")
     got = [r.service_status for r in service_status(fleet, dt.date(2025, 1, 1)).collect()]
     assert got == ["In Service", "In Service", None, "In Service"]
+
+
+def test_layout_audit_of_a_written_folder(spark, tmp_path):
+    from tidewater.sources.files import list_files
+    folder = tmp_path / "ds"
+    spark.range(1000).repartition(4).write.parquet(str(folder))
+    files = list_files(spark, str(folder)).withColumn("dataset", F.lit("ds"))
+    listed = files.collect()
+    assert all(r.size >= 0 and r.modified_at is not None for r in listed)
+    audit = file_layout_audit(files.select("dataset", "path", "size")).first()
+    data_files = [r for r in listed if not r.path.rsplit("/", 1)[-1].startswith(("_", "."))]
+    assert audit.file_count == len(data_files) == 4
+    assert audit.total_bytes == sum(r.size for r in data_files)
