@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tidewater.llm.bpe import round_trips
 from tidewater.llm.exact_duplicates import find_exact_duplicates
 from tidewater.llm.host_rules import judge_documents
+from tidewater.llm.language_model import score_by_own_model
 from tidewater.llm.mixture import mixing_plan
 from tidewater.llm.near_duplicates import near_duplicates
+from tidewater.llm.page_text import extract_pages
 from tidewater.llm.token_files import documents_through_files
+from tidewater.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +49,18 @@ def documents_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, its group of near duplicates and whether it is the one that stays."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def documents_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from the folder's labels."""
+    return score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def documents_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document under a model of the corpus, beside an add-one baseline."""
+    return score_by_own_model(_table(spark, tables_dir, "documents"))
+
+
+def pages_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_pages(_table(spark, tables_dir, "pages"))

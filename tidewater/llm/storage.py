@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from contextlib import contextmanager
 
 import numpy as np
 from pyarrow import fs
@@ -45,6 +47,14 @@ def open_for_writing(path: str):
     return store.open_output_stream(name)
 
 
+@contextmanager
+def new_file(folder: str):
+    """A new file below ``folder``: its path and a stream to write to."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    with open_for_writing(path) as out:
+        yield path, out
+
+
 def map_file(path: str) -> np.memmap | np.ndarray:
     """The bytes of a file, memory-mapped. A file in a remote store is copied to a local temporary
     file first, which the system frees as soon as the process ends."""
