@@ -12,6 +12,7 @@ from tidewater.llm.language_model import score_by_own_model
 from tidewater.llm.mixture import mixing_plan
 from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.page_text import extract_pages
+from tidewater.llm.repeated_passages import remove_repeats
 from tidewater.llm.token_files import documents_through_files
 from tidewater.llm.toxicity import score_toxicity
 
@@ -64,3 +65,8 @@ def documents_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pages_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier passages, and a digest of what is left."""
+    return remove_repeats(_table(spark, tables_dir, "documents"))
