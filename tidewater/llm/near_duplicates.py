@@ -30,12 +30,13 @@ from tidewater.llm.words import Texts, mix, slices, windows
 WIDTH = 5
 # 25 bands of 5 samples: of two sets with similarity 0.85, 1 in 2 million pairs shares no band.
 BANDS, ROWS = 25, 5
-SKETCH_WORDS = 8
+# Odd sketches fold more samples than the bands use, so that they estimate within 0.016.
+SAMPLES, SKETCH_WORDS = 512, 16
 GROUP = 256
 
 _draw = np.random.Generator(np.random.PCG64(11))
-_FACTORS = _draw.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _draw.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
+_FACTORS = _draw.integers(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _draw.integers(0, 2**32, SAMPLES, dtype=np.uint32)
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -80,13 +81,13 @@ def _signatures(texts: Texts) -> list[np.ndarray]:
         keys[full, 0] = np.add.reduceat(mix(sets), at)
         keys[full, 1] = np.add.reduceat(mix(sets ^ np.uint64(0x5851F42D4C957F2D)), at)
         small = (sets >> np.uint64(32)).astype(np.uint32)
-        rows = np.arange(len(full))
-        for k in range(BANDS * ROWS):
+        for k in range(SAMPLES):
             lowest = np.minimum.reduceat(small * _FACTORS[k] + _SHIFTS[k], at).astype(np.uint64)
             sample = mix(lowest + np.uint64(k << 32))
-            bands[full, k // ROWS] = bands[full, k // ROWS] * np.uint64(0xD6E8FEB86659FD93) + sample
+            if k < BANDS * ROWS:
+                bands[full, k // ROWS] = bands[full, k // ROWS] * np.uint64(0xD6E8FEB86659FD93) + sample
             bit = sample % np.uint64(64 * SKETCH_WORDS)
-            sketch[full[rows], (bit >> np.uint64(6)).astype(np.int64)] ^= np.uint64(1) << (bit & np.uint64(63))
+            sketch[full, (bit >> np.uint64(6)).astype(np.int64)] ^= np.uint64(1) << (bit & np.uint64(63))
         bands[full] = mix(bands[full] + np.arange(BANDS, dtype=np.uint64))
     return [sizes, keys[:, 0], keys[:, 1], bands, sketch]
 
@@ -108,9 +109,9 @@ def signatures(documents: DataFrame) -> DataFrame:
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and odd sketches allow the similarity, with six standard deviations to spare."""
-    samples, bits, similarity = BANDS * ROWS, 64 * SKETCH_WORDS, percent / 100
-    lowest = similarity - 6 * math.sqrt(similarity * (1 - similarity) / samples)
+    """Whether sizes and odd sketches allow the similarity, with five standard deviations to spare."""
+    samples, bits, similarity = SAMPLES, 64 * SKETCH_WORDS, percent / 100
+    lowest = similarity - 5 * math.sqrt(similarity * (1 - similarity) / samples)
     most = bits / 2 * (1 - math.exp(-4 * samples * (1 - lowest) / bits))
     differing = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
     fits = 100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")
@@ -169,11 +170,16 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     sketches = nodes.select("node", "n", "sketch")
     bands = nodes.select("node", F.explode("bands").alias("band"))
 
-    groups = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    shared = stored(bands.join(groups.select("band", "first"), "band"), "bands")
-    votes = shared.filter("node > first").groupBy("node", "first").agg(F.count(F.lit(1)).alias("votes"))
-    nearest = votes.groupBy("node").agg(F.max(F.struct("votes", (-F.col("first")).alias("first"))).alias("best")).select(
-        (-F.col("best.first")).alias("a"), F.col("node").alias("b"))
+    # In each band's group, the member whose groups are largest overall stands in the middle: most
+    # copies are closer to what they were made from than to each other.
+    groups = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    shared = stored(bands.join(groups, "band"), "bands")
+    weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
+    centres = (shared.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", (-F.col("node")).alias("minus"))).alias("top"))
+               .select("band", F.col("top.weight").alias("weight"), (-F.col("top.minus")).alias("first")))
+    votes = shared.select("band", "node").join(centres, "band").filter("node <> first").groupBy("node", "first").agg(F.count(F.lit(1)).alias("votes"), F.max("weight").alias("weight"))
+    nearest = votes.groupBy("node").agg(F.max(F.struct("weight", "votes", (-F.col("first")).alias("minus"))).alias("best")).select(
+        (-F.col("best.minus")).alias("a"), F.col("node").alias("b"))
     texts = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                    .join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
 
@@ -191,7 +197,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     others = rest.withColumnRenamed("x", "y")
     pairs = (rest.join(others, "band").filter((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _alike("x", "y", percent))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    tested = nearest.select("a", "b")
+    tested = nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = checkpoint(_confirmed(checkpoint(pairs.join(tested, ["a", "b"], "left_anti")), texts, percent))
     components = connected_components(stars.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)) if more.head(1) else stars
 
