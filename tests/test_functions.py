@@ -170,7 +170,7 @@ def test_scale_conf_bounds():
     small = scale_conf(50 << 20, 8)
     big = scale_conf(100 << 40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
-    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert int(scale_conf(1 << 40, 64)["spark.sql.shuffle.partitions"]) == 4096
 
 

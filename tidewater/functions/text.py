@@ -72,7 +72,7 @@ def parse_int(c, dtype: str = "int") -> Column:
 def capitalize_first(c) -> Column:
     """Trimmed text with its first letter upper case and the rest lower case; '' gives NULL."""
     t = clean_text(c)
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
+    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substr(t, F.lit(2))))
 
 
 def normalize_name(c) -> Column:

@@ -41,7 +41,7 @@ def data_dictionary(df: DataFrame) -> DataFrame:
     names = df.sparkSession.createDataFrame(
         [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
         "position int, column_name string, data_type string")
-    return F.broadcast(names).join(per_column, "position", "left").select(
+    return names.join(per_column, "position", "left").select(
         "position", "column_name", "data_type",
         F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
         F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))

@@ -109,7 +109,8 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
     version current at that moment: an update is skipped when its date is not later than the
     current version's effective date or its tracked values equal the current ones (NULL equals
     NULL); otherwise the current version is closed at the update's date and a new open version
-    starts. A key without a current version gets its first version. Closed versions are passed
+    starts. A key without a current version gets a new one
+    unless the update is dated before the end of its last closed version. Closed versions are passed
     through untouched; exact duplicate dimension rows count once; conflicting updates (see
     :func:`clean_updates`) are not applied. Should a key hold several open rows, the latest is
     current and each older one is closed where the key's next version starts.
@@ -137,14 +138,17 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
     open_rows = open_rows.withColumn("__next", F.lead(spec.effective).over(by_age))
     cur = open_rows.filter(F.col("__next").isNull()).select(
         spec.key, F.col(spec.effective).alias("__cur_e"), _value_text(spec.tracked).alias("__cur_t"))
-    keyed = seq.join(cur, spec.key, "left")
+    # Without a current version, history goes on where the last closed version ended.
+    closed = dim.groupBy(spec.key).agg(F.max(spec.expiration).alias("__closed"))
+    keyed = seq.join(cur, spec.key, "left").join(closed, spec.key, "left")
 
     out_type = f"array<struct<e: {eff_type}, v: struct<{vals_type}>>>"
     init = F.struct(F.col("__cur_e").alias("e"), F.col("__cur_t").alias("t"),
                     F.col("__cur_e").isNotNull().alias("has"), F.array().cast(out_type).alias("out"))
 
     def step(acc, u):
-        applies = (~acc["has"]) | ((u["e"] > acc["e"]) & (u["t"] != acc["t"]))
+        free = F.col("__closed").isNull() | (u["e"] >= F.col("__closed"))
+        applies = (~acc["has"] & free) | (acc["has"] & (u["e"] > acc["e"]) & (u["t"] != acc["t"]))
         taken = F.struct(u["e"].alias("e"), u["t"].alias("t"), F.lit(True).alias("has"),
                          F.concat(acc["out"], F.array(F.struct(u["e"].alias("e"), u["v"].alias("v")))).alias("out"))
         return F.when(applies, taken).otherwise(acc)

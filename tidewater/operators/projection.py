@@ -7,6 +7,7 @@ plain columns reach the Parquet scan as pushed filters.
 from __future__ import annotations
 
 import functools
+from pathlib import Path
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import yaml
@@ -19,9 +20,14 @@ from tidewater.sources.files import as_schema
 
 
 def load_rules(rules) -> list[str]:
-    """SQL predicates from a YAML list (text), a list of strings, or ``None`` (no rules)."""
+    """SQL predicates from a YAML list, a list of strings, or ``None`` (no rules).
+
+    The YAML is given as text, or as a ``pathlib.Path`` or a ``.yaml``/``.yml`` name of a file.
+    """
     if rules is None:
         return []
+    if isinstance(rules, Path) or (isinstance(rules, str) and "\n" not in rules and rules.endswith((".yaml", ".yml"))):
+        rules = Path(rules).read_text(encoding="utf-8")
     if isinstance(rules, str):
         rules = yaml.safe_load(rules)
         if rules is None:

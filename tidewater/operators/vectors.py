@@ -16,20 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Up to this width the dense array is built from one generated expression per position; wider
-# vectors use a lambda over the positions, which Spark evaluates without code generation.
-UNROLL_WIDTH = 256
-
-
 def sparse_to_dense_array(indices, values, size: int) -> Column:
     """A dense ``array<double>`` of width ``size`` from zero-based ``indices`` and their
-    ``values``; absent positions are 0."""
-    m = F.map_from_arrays(F.col(indices) if isinstance(indices, str) else indices,
-                          (F.col(values) if isinstance(values, str) else values).cast("array<double>"))
-    if size <= UNROLL_WIDTH:
-        return F.array(*[F.coalesce(F.try_element_at(m, F.lit(i)), F.lit(0.0)) for i in range(size)])
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                       lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0)))
+    ``values``; absent positions are 0. An index outside the width raises an error."""
+    at = F.col(indices) if isinstance(indices, str) else indices
+    m = F.map_from_arrays(at, (F.col(values) if isinstance(values, str) else values).cast("array<double>"))
+    dense = F.array(*[F.coalesce(F.try_element_at(m, F.lit(i)), F.lit(0.0)) for i in range(size)])
+    outside = (F.array_max(at) >= size) | (F.array_min(at) < 0)
+    return F.when(outside, F.raise_error(F.concat(F.lit(f"index outside a vector of width {size}: "), at.cast("string")))).otherwise(dense)
 
 
 def to_vector(indices, values, size: int) -> Column:

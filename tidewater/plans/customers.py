@@ -53,22 +53,27 @@ def customer_scd2_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_customer_updates(spark, tables_dir)
 
 
+def updated_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension after all batches, computed where it is needed; nothing is written."""
+    return scd2_apply(_dim(spark, tables_dir), _updates(spark, tables_dir), SPEC).select(*DIM_COLUMNS)
+
+
 def customer_current_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's current location after all batches are applied."""
-    dim = apply_customer_updates(spark, tables_dir)
+    dim = updated_dimension(spark, tables_dir)
     return dim.filter(F.col(SPEC.expiration).isNull()).select(SPEC.key, "customer_loc", SPEC.effective)
 
 
 def customer_location_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each customer's location on a given date according to the updated dimension."""
-    dim = apply_customer_updates(spark, tables_dir)
+    dim = updated_dimension(spark, tables_dir)
     return versions_as_of(dim, SPEC, as_date_literal(as_of)).select(SPEC.key, "customer_loc", SPEC.effective)
 
 
 def customer_dim_change_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows held by only one side of the dimension before and after applying the updates."""
     before = _dim(spark, tables_dir)
-    after = apply_customer_updates(spark, tables_dir)
+    after = updated_dimension(spark, tables_dir)
     return table_diff(before, after, side_col="side")
 
 

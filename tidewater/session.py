@@ -31,18 +31,17 @@ def build_session(master: str | None = None, app_name: str = "tidewater", conf:
 
 
 def scale_conf(input_bytes: int, total_cores: int, split_bytes: int = 128 * MIB,
-               shuffle_partition_bytes: int = 256 * MIB, max_shuffle_partitions: int = 50_000) -> dict:
+               shuffle_partition_bytes: int = 256 * MIB) -> dict:
     """Settings sized for a job reading ``input_bytes`` on ``total_cores`` executor cores.
 
     * Scan splits of ``split_bytes`` so each read task holds a bounded slice of a file.
     * A shuffle width that keeps a partition near ``shuffle_partition_bytes`` if the whole input
       were shuffled (an upper bound: pruning and partial aggregation shrink it, and adaptive
-      execution coalesces small partitions at run time), at least two waves of tasks, and capped
-      so the map-output block count stays manageable.
+      execution coalesces small partitions at run time) and at least two waves of tasks.
     * Skewed join partitions (several times the advisory size) are split at run time.
     """
     wanted = math.ceil(input_bytes / shuffle_partition_bytes)
-    partitions = max(2 * total_cores, min(max_shuffle_partitions, wanted))
+    partitions = max(2 * total_cores, wanted)
     return {
         "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -71,12 +71,14 @@ def typed_table(spark: SparkSession, rows: Iterable, col_specs) -> DataFrame:
 EMPTY_TEXT_MARKER = "\u0000"
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema=None, line_breaks: bool = True, **options) -> DataFrame:
     """Headered CSV. Without a schema every column is text; with one, no inference happens.
 
-    An empty unquoted field is NULL and a quoted empty field ("") is empty text.
+    An empty unquoted field is NULL and a quoted empty field ("") is empty text. Where no field
+    holds a line break, pass ``line_breaks=False``: only then can a large file be read in parts.
     """
-    reader = spark.read.options(**{**CSV_EXACT_OPTIONS, "emptyValue": EMPTY_TEXT_MARKER, **options})
+    exact = {**CSV_EXACT_OPTIONS, "multiLine": str(line_breaks).lower(), "emptyValue": EMPTY_TEXT_MARKER}
+    reader = spark.read.options(**{**exact, **options})
     if schema is not None:
         reader = reader.schema(as_schema(schema))
     else:
@@ -100,8 +102,11 @@ def csv_export(df: DataFrame, path: str, mode: str = "errorifexists", **options)
 
 
 def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
-    """Export ``df`` as CSV to a new folder and read it back with ``df``'s own schema."""
-    csv_export(df, path)
+    """Export ``df`` as CSV to a new folder and read it back with ``df``'s own schema.
+
+    Files are kept moderate in size, since each is read as a whole.
+    """
+    csv_export(df, path, maxRecordsPerFile="1000000")
     return csv_scan(df.sparkSession, path, df.schema)
 
 
