@@ -118,6 +118,23 @@ def _alike(a: str, b: str, percent: int) -> Column:
     return fits & (differing <= math.ceil(most))
 
 
+def _own_shingles(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, own``: how many shingles of each node ``node, n`` no other of the nodes has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            for start, stop, some in slices(batch.column(2), lower=True):
+                sets, bounds = shingle_sets(some)
+                counts = np.diff(bounds)
+                fits = np.repeat(counts == sizes[start:stop], counts)  # of rows that share an id, the one that was compared
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[start:stop], counts)[fits]), pa.array(sets[fits].view(np.int64))], ["node", "shingle"])
+
+    rows = nodes.join(texts, F.col("node") == F.col("doc_id")).select("node", "n", "text")
+    alone = map_batches(rows, run, "node long, shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("node").alias("node")).filter("times = 1")
+    return alone.groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose full sets are similar enough.
 
@@ -193,9 +210,15 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     # What is left: pairs that share a band but not yet a component.
     placed = shared.select("band", "node").join(stars, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
-    rest = checkpoint(placed.join(open_bands, "band").join(sketches, "node").select("band", F.struct("node", "component", "n", "sketch").alias("x")))
+    details = nodes.join(_own_shingles(placed.join(open_bands, "band").select("node").distinct().join(sketches.select("node", "n"), "node"), texts), "node", "left")
+    rest = checkpoint(placed.join(open_bands, "band").join(details, "node").select(
+        "band", F.struct("node", "component", "n", "sketch", "bands", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")).alias("x")))
     others = rest.withColumnRenamed("x", "y")
-    pairs = (rest.join(others, "band").filter((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _alike("x", "y", percent))
+    # Two sets cannot share what one of them has alone.
+    possible = (100 + percent) * F.least("x.common", "y.common") >= percent * (F.col("x.n") + F.col("y.n"))
+    first_shared = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("band")  # forms each pair once
+    pairs = (rest.join(others, "band")
+             .filter((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & possible & _alike("x", "y", percent) & first_shared)
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     tested = nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = checkpoint(_confirmed(checkpoint(pairs.join(tested, ["a", "b"], "left_anti")), texts, percent))
