@@ -186,7 +186,9 @@ def find_repeats(documents: DataFrame) -> tuple[tuple, int]:
 
     # Ids must tell documents apart.
     repeated = documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id")
-    texts = documents.filter("doc_id is not null").join(repeated, "doc_id", "left_anti").select("doc_id", "text")
+    texts = documents.filter("doc_id is not null").select("doc_id", "text")
+    if repeated.head(1):  # otherwise the texts need not be shuffled
+        texts = texts.join(repeated, "doc_id", "left_anti").select("doc_id", "text")
     runs = checkpoint(_by_part(map_batches(texts, sample, BLOBS), compare_runs, BLOBS + ", kind int"))
     unsettled = _filed(runs.filter("kind = 1").drop("kind"), folder)
 
