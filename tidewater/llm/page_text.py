@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import checkpoint
+from tidewater.llm.storage import stored
 from tidewater.llm.tasks import map_batches
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -241,10 +241,11 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             found = [(host, page_id, _skeleton(parse(page or "")[0])) for page_id, page, host in zip(*(batch.column(k).to_pylist() for k in (0, 2, 3)))]
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.string()))], ["host", "page_id", "skeleton"])
 
-    # One page stands for its host: the one with the smallest id.
-    first = rows.groupBy("host").agg(F.min("page_id").alias("page_id"))
+    # The tables of hosts are written so that their sizes are known: while they are small, Spark sends
+    # them to the pages instead of shuffling the pages. One page stands for its host: the one with the smallest id.
+    first = stored(rows.groupBy("host").agg(F.min("page_id").alias("page_id")), "hosts")
     chosen = map_batches(rows.join(first, ["host", "page_id"]).select("page_id", "url", "html", "host"), skeletons, "host string, page_id long, skeleton string")
-    references = checkpoint(chosen.groupBy("host").agg(F.min("skeleton").alias("skeleton")))
+    references = stored(chosen.groupBy("host").agg(F.min("skeleton").alias("skeleton")), "references")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees, counts = _References(), Counter()
@@ -265,7 +266,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     slots = map_batches(with_tree, texts, "host string, slot long, n long")
     template = (slots.groupBy("host", "slot").agg(F.sum("n").alias("n")).join(sizes, "host").filter(F.col("n") > CONSTANT_SHARE * F.col("pages"))
                 .groupBy("host").agg(F.collect_set("slot").alias("template")))
-    wrappers = checkpoint(references.join(template, "host", "left"))
+    wrappers = stored(references.join(template, "host", "left"), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = _References()
