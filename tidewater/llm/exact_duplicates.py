@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import checkpoint
+from tidewater.llm.storage import checkpoint, stored
 
 PREFIX_CHARS = 256
 
@@ -27,8 +27,10 @@ def _hashed(documents: DataFrame, hash_all: bool, columns: list[str]) -> DataFra
     keyed = text.withColumns({"_length": F.length("_text"), "_prefix": F.xxhash64(F.substring("_text", 1, PREFIX_CHARS))})
     keys = keyed.groupBy("_length", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
     lengths = keys.groupBy("_length").agg(F.sum("_n").alias("_same_length")).filter("_same_length > 1")
-    shared = (keys.filter("_n > 1").join(lengths, "_length", "left_semi")
-              .select(F.col("_length").alias("_l"), F.col("_prefix").alias("_p"), F.lit(True).alias("_shared")))
+    # Written so that its size is known: while it is small, Spark sends it to the texts instead of
+    # shuffling them.
+    shared = stored(keys.filter("_n > 1").join(lengths, "_length", "left_semi")
+                    .select(F.col("_length").alias("_l"), F.col("_prefix").alias("_p"), F.lit(True).alias("_shared")), "shared-beginnings")
     met = keyed.join(shared, (F.col("_length") == F.col("_l")) & (F.col("_prefix") == F.col("_p")), "left")
     full = F.sha2("_text", 256)
     return met.select(*columns, F.coalesce("_shared", F.lit(False)).alias("_shared"),
