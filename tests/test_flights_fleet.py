@@ -12,6 +12,7 @@ CASES = [
     (flights.flights_idle_ratio, flights.FLIGHTS_IDLE_RATIO_SQL),
     (flights.flights_with_aircraft, flights.FLIGHTS_WITH_AIRCRAFT_SQL),
     (flights.flights_left_aircraft, flights.FLIGHTS_LEFT_AIRCRAFT_SQL),
+    (flights.flights_snapshot_as_of, flights.FLIGHTS_SNAPSHOT_AS_OF_SQL),
     (flights.flights_parking_aliased, flights.FLIGHTS_PARKING_ALIASED_SQL),
     (flights.flights_enrich_chain, flights.FLIGHTS_ENRICH_CHAIN_SQL),
     (flights.flights_aircraft_fanout, flights.FLIGHTS_AIRCRAFT_FANOUT_SQL),

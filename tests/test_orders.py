@@ -1,7 +1,12 @@
+import re
+from collections import defaultdict
+
 import pytest
 
-from tests.oracle import assert_matches_sql
-from tidewater.plans import layout, orders
+from tests.oracle import assert_matches_sql, bag
+from tidewater.operators.quality import check_rules
+from tidewater.plans import customers, layout, orders
+from tidewater.sources.files import csv_lines_export, csv_lines_scan
 
 CASES = [
     (orders.order_lines_typed, orders.ORDER_LINES_TYPED_SQL),
@@ -16,6 +21,8 @@ CASES = [
     (orders.order_table_publish, orders.ORDER_TABLE_PUBLISH_SQL),
     (layout.file_layout_audit, layout.FILE_LAYOUT_AUDIT_SQL),
     (orders.order_resend_check, orders.ORDER_RESEND_CHECK_SQL),
+    (orders.order_ingest_reconcile, orders.ORDER_INGEST_RECONCILE_SQL),
+    (orders.order_quality_checks, orders.ORDER_QUALITY_CHECKS_SQL),
 ]
 
 
@@ -24,3 +31,52 @@ CASES = [
 def test_order_jobs_match_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_matches_sql(job(spark, tables), tables, sql)
+
+
+def test_failing_lines_are_set_aside_with_their_rules(spark, tmp_path):
+    df = spark.createDataFrame([(1, 5), (2, -1), (3, None), (-4, -4)], "a int, b int")
+    report = check_rules(df, ["a > 0", "b > 0"], f"{tmp_path}/lines").collect()
+    assert [tuple(r) for r in report] == [(1, "a > 0", 3, 1, 0, 0), (2, "b > 0", 1, 2, 1, 2)]
+    aside = spark.read.parquet(f"{tmp_path}/lines/outcome=failed").collect()
+    assert {r.a: r.failed_rules for r in aside} == {2: ["b > 0"], 3: ["b > 0"], -4: ["a > 0", "b > 0"]}
+    assert spark.read.parquet(f"{tmp_path}/lines/outcome=passed").count() == 1
+    assert check_rules(df, [], f"{tmp_path}/unchecked").count() == 0
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_sales_by_location_match_a_search_per_line(spark, request, which):
+    tables = request.getfixturevalue(which)
+    versions = defaultdict(list)
+    for r in customers.customer_scd2_apply(spark, tables).collect():
+        versions[r.customer_id].append(r)
+    want = defaultdict(lambda: [0, set(), None])
+    for line in orders.order_lines_typed(spark, tables).select("customer_id", "order_date", "sales").collect():
+        number = re.fullmatch("CU-([0-9]+)", line.customer_id or "")
+        held = [v for v in versions[int(number[1])] if line.order_date and v.customer_effective_date <= line.order_date
+                and (v.customer_expiration_date is None or line.order_date < v.customer_expiration_date)] if number else []
+        place = ",".join(p.strip() for p in held[0].customer_loc.split(",")) if held and held[0].customer_loc is not None else None
+        group = want[bool(held), place]
+        group[0] += 1
+        group[1] |= {line.customer_id} - {None}
+        group[2] = group[2] if line.sales is None else (group[2] or 0.0) + line.sales
+    got = customers.order_sales_by_location(spark, tables).collect()
+    assert bag(got) == bag([(*key, n, len(ids), total) for key, (n, ids, total) in want.items()])
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_every_layout_holds_all_lines(spark, request, which):
+    tables = request.getfixturevalue(which)
+    rows = spark.read.parquet(f"{tables}/order_feed.parquet").count()
+    out = {r.layout: r for r in layout.read_partition_check(spark, tables).collect()}
+    assert set(out) == {"large_csv", "tiny_parquet", "medium_parquet"}
+    for r in out.values():
+        assert r.row_count == rows and r.read_partitions >= r.total_bytes / r.split_bytes
+    assert out["tiny_parquet"].file_count > out["medium_parquet"].file_count >= out["large_csv"].file_count
+
+
+def test_csv_lines_restore_line_breaks(spark, tmp_path):
+    texts = ["two\nlines", "back\\slash", "\\n", "\r\n", "", None, 'quo"te, comma', "\\"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").coalesce(1)
+    csv_lines_export(df, f"{tmp_path}/csv")
+    assert len(spark.read.text(f"{tmp_path}/csv").collect()) == len(texts) + 1
+    assert [r.text for r in csv_lines_scan(spark, f"{tmp_path}/csv", df.schema).sort("id").collect()] == texts

@@ -10,6 +10,7 @@ CASES = [
     (payloads.bi_workbook_flows, payloads.BI_WORKBOOK_FLOWS_SQL),
     (payloads.bi_workbook_tables, payloads.BI_WORKBOOK_TABLES_SQL),
     (payloads.bi_datasource_pairs, payloads.BI_DATASOURCE_PAIRS_SQL),
+    (payloads.bi_server_impact, payloads.BI_SERVER_IMPACT_SQL),
     (payloads.bi_lineage_all_sites, payloads.BI_LINEAGE_ALL_SITES_SQL),
     (payloads.bi_lineage_csv_export, payloads.BI_LINEAGE_CSV_EXPORT_SQL),
     (payloads.api_payload_quarantine, payloads.API_PAYLOAD_QUARANTINE_SQL),

@@ -39,3 +39,29 @@ def quarantine(df: DataFrame, rejected_when: Column, reason: str | Column, accep
         report.write.mode("errorifexists").json(report_path)
         report = spark.read.schema("accepted_rows bigint, rejected_rows bigint").json(report_path)
     return QuarantineResult(accepted, rejected, report)
+
+
+def check_rules(df: DataFrame, rules: list[str], path: str) -> DataFrame:
+    """Each rule's outcome over ``df``: ``rule_no, rule, true_lines, false_lines, null_lines, sole_failures``.
+
+    Rules are SQL predicates. A row fails if any rule is not TRUE for it; ``sole_failures`` counts
+    the rows that fail by this rule alone. Rows are written once, to a new folder ``path`` with
+    sub-folders ``outcome=passed`` and ``outcome=failed`` and a column ``failed_rules``; the
+    outcomes are counted from what was written.
+    """
+    failed = F.array_compact(F.array(*[F.when(~F.coalesce(F.expr(r), F.lit(False)), F.lit(r)) for r in rules]).cast("array<string>"))
+    outcome = F.when(F.size("failed_rules") > 0, "failed").otherwise("passed")
+    df.withColumn("failed_rules", failed).withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    schema = "rule_no int, rule string, true_lines bigint, false_lines bigint, null_lines bigint, sole_failures bigint"
+    if not rules:
+        return df.sparkSession.createDataFrame([], schema)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    holds = [F.expr(r) for r in rules]
+    failures = sum((F.when(h, 0).otherwise(1) for h in holds), F.lit(0))
+    checked = written.select(failures.alias("failures"), *[h.alias(f"r{i}") for i, h in enumerate(holds)])
+    counts = checked.agg(*[
+        F.struct(F.lit(i + 1).alias("rule_no"), F.lit(rule).alias("rule"), F.count_if(F.col(f"r{i}")).alias("true_lines"),
+                 F.count_if(~F.col(f"r{i}")).alias("false_lines"), F.count_if(F.col(f"r{i}").isNull()).alias("null_lines"),
+                 F.count_if((F.col("failures") == 1) & ~F.coalesce(f"r{i}", F.lit(False))).alias("sole_failures")).alias(f"c{i}")
+        for i, rule in enumerate(rules)])
+    return counts.select(F.inline(F.array(*counts.columns)))

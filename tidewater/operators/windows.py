@@ -134,6 +134,30 @@ def first_last(df: DataFrame, keys, order: Sequence, value: str, ignore_nulls: b
     return null_safe_join(df, ends, keys, "left")
 
 
+def carry_forward(df: DataFrame, keys, period: str, value: str, lowest, highest, first_as: str = "first_good",
+                  last_as: str = "last_good", period_as: str = "period_last_good") -> DataFrame:
+    """First and last usable ``value`` of each key up to every row, in order of ``period`` and then
+    ``value`` (both ascending, NULLs first); usable values lie between ``lowest`` and ``highest``.
+
+    ``period_as`` also looks at the rest of the row's own period. Within a period the values
+    ascend, so its smallest and largest usable value tell all that its rows can see of it. Rows
+    are therefore reduced to one per key and period before anything is sorted.
+    """
+    keys = _keys(keys)
+    v = F.col(value)
+    usable = F.when(v.between(F.lit(lowest), F.lit(highest)), v)
+    periods = df.groupBy(*keys, period).agg(F.min(usable).alias("__low"), F.max(usable).alias("__high"))
+    before = Window.partitionBy(*keys).orderBy(F.col(period).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    periods = periods.withColumns({"__first": F.first("__low", ignorenulls=True).over(before),
+                                   "__last": F.last("__high", ignorenulls=True).over(before)})
+    reached = v >= F.lit(lowest)  # the row stands at or after the period's smallest usable value
+    return null_safe_join(df, periods, [*keys, period], "left").withColumns({
+        first_as: F.coalesce("__first", F.when(reached, F.col("__low"))),
+        last_as: F.coalesce(F.when(reached & F.col("__high").isNotNull(), F.least(v, F.col("__high"))), F.col("__last")),
+        period_as: F.coalesce("__high", "__last"),
+    }).drop("__low", "__high", "__first", "__last")
+
+
 def next_value(df: DataFrame, keys, order: Sequence, value: str, nulls: str = "first",
                out: str = "next_value", tiebreak: Sequence = (), also: dict[str, str] | None = None) -> DataFrame:
     """The next row's ``value`` per key, ordering ``value`` ascending with NULLs ``'first'`` or

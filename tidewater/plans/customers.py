@@ -8,12 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import WHITE_SPACE, trim_space
 from tidewater.functions.time import as_date_literal
 from tidewater.operators.changes import (
     Scd2Spec, clean_updates, current_versions, history_integrity, merge_rows, scd2_apply, scd2_changes, scd2_stage,
     update_conflicts, versions_as_of,
 )
 from tidewater.operators.sets import table_diff, union_all
+from tidewater.plans.orders import order_lines_typed
 from tidewater.sources.files import external_table, read_table
 from tidewater.sources.storage import run_folder
 
@@ -77,6 +79,27 @@ def customer_dim_change_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_diff(before, after, side_col="side")
 
 
+def order_sales_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order sales by the location that each customer had on the order date.
+
+    Lines are summed per customer and day before they meet the history, so that a busy customer,
+    or the lines without a known one, are a few rows in the join.
+    """
+    number = F.when(F.col("customer_id").rlike(r"^CU-\d+$"), F.substr("customer_id", F.lit(4)).try_cast("bigint"))
+    sales = (order_lines_typed(spark, tables_dir).groupBy("customer_id", "order_date")
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales")).withColumn("number", number))
+    dim = updated_dimension(spark, tables_dir).withColumn("found", F.lit(True))
+    held = (F.col("number") == F.col(SPEC.key).cast("bigint")) & (F.col("order_date") >= F.col(SPEC.effective)) & (
+        F.col(SPEC.expiration).isNull() | (F.col("order_date") < F.col(SPEC.expiration)))
+    placed = sales.withColumnRenamed("customer_id", "customer").join(dim, held, "left").select(
+        F.coalesce("found", F.lit(False)).alias("version_found"),
+        F.regexp_replace(trim_space("customer_loc"), f"[{WHITE_SPACE}]*,[{WHITE_SPACE}]*", ",").alias("location"),
+        "customer", "lines", "sales")
+    per_customer = placed.groupBy("version_found", "location", "customer").agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
+    return per_customer.groupBy("version_found", "location").agg(
+        F.sum("lines").cast("bigint").alias("line_count"), F.count("customer").alias("customer_count"), F.sum("sales").alias("sales_total"))
+
+
 def customer_scd2_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Updates whose location differs from their key's current stored version."""
     changes = scd2_changes(_dim(spark, tables_dir), _updates(spark, tables_dir), SPEC)

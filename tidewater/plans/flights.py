@@ -7,12 +7,12 @@ joins against it are planned as broadcast joins by Spark's size estimate; ``flig
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.compass import COMPASS_POINTS, compass_abbr, compass_degrees, compass_point, compass_sector
 from tidewater.functions.numeric import ratio
-from tidewater.functions.time import millis_to_timestamp
+from tidewater.functions.time import millis_to_timestamp, utc_date
 from tidewater.operators.aggregates import count_by_key
 from tidewater.operators.joins import aliased_join, enrich_chain, inner_join, join_fanout, left_join
 from tidewater.sources.files import read_table
@@ -82,6 +82,26 @@ def flights_with_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
         "flight_code", "aircraft_id", "start_time", "aircraft_type", "operator_code", "snapshot_date")
 
 
+def flights_snapshot_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flight with the fleet snapshot in force on its UTC departure date.
+
+    Of several snapshots on one date, the one with the most flight hours counts. Each snapshot
+    holds until the aircraft's next one, so a flight meets at most one of them.
+    """
+    best = Window.partitionBy("aircraft_id", "snapshot_date").orderBy(
+        F.desc_nulls_last("flight_hours"), F.asc_nulls_last("operator_code"), F.asc_nulls_last("prod_status"))
+    snapshots = (_aircraft(spark, tables_dir).filter("snapshot_date IS NOT NULL")
+                 .select("aircraft_id", "snapshot_date", "operator_code", "prod_status", "flight_hours", F.row_number().over(best).alias("n"))
+                 .filter("n = 1")
+                 .withColumn("next_date", F.lead("snapshot_date").over(Window.partitionBy("aircraft_id").orderBy("snapshot_date"))))
+    f = _flights(spark, tables_dir).select("flight_code", "aircraft_id", "start_time")
+    day = utc_date(f.start_time)
+    in_force = (f.aircraft_id == snapshots.aircraft_id) & (day >= snapshots.snapshot_date) & (
+        snapshots.next_date.isNull() | (day < snapshots.next_date))
+    return f.join(snapshots, in_force, "left").select(
+        "flight_code", f.aircraft_id, "start_time", "snapshot_date", "operator_code", "prod_status", "flight_hours")
+
+
 def flights_left_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`flights_with_aircraft`, keeping flights of unknown aircraft with NULL snapshot."""
     f = _flights(spark, tables_dir).select("flight_code", "aircraft_id", "start_time")
@@ -190,6 +210,17 @@ SELECT f.flight_code, f.aircraft_id, f.start_time, a.aircraft_type, a.operator_c
 FROM flights f JOIN aircraft a ON f.aircraft_id = a.aircraft_id
 """
 
+FLIGHTS_SNAPSHOT_AS_OF_SQL = """
+SELECT f.flight_code, f.aircraft_id, f.start_time, a.snapshot_date, a.operator_code, a.prod_status, a.flight_hours
+FROM flights f LEFT JOIN (
+  SELECT *, LEAD(snapshot_date) OVER (PARTITION BY aircraft_id ORDER BY snapshot_date) AS next_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY aircraft_id, snapshot_date ORDER BY flight_hours DESC NULLS LAST,
+                  operator_code NULLS LAST, prod_status NULLS LAST) AS n FROM aircraft WHERE snapshot_date IS NOT NULL)
+  WHERE n = 1) a
+ON f.aircraft_id = a.aircraft_id AND CAST(f.start_time AT TIME ZONE 'UTC' AS DATE) >= a.snapshot_date
+   AND (a.next_date IS NULL OR CAST(f.start_time AT TIME ZONE 'UTC' AS DATE) < a.next_date)
+"""
+
 FLIGHTS_LEFT_AIRCRAFT_SQL = """
 SELECT f.flight_code, f.aircraft_id, f.start_time, a.aircraft_type, a.operator_code, a.snapshot_date
 FROM flights f LEFT JOIN aircraft a ON f.aircraft_id = a.aircraft_id

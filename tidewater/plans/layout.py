@@ -6,10 +6,14 @@ The same audit runs on a live folder by building the inventory with
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators.audits import DEFAULT_MAX_PARTITION_BYTES, DEFAULT_OPEN_COST, file_layout_audit as audit
-from tidewater.sources.files import read_table
+from tidewater.sources.files import csv_lines_export, csv_lines_scan, list_files, parquet_scan, read_table
+from tidewater.sources.storage import run_folder
 
 
 def file_layout_audit(spark: SparkSession, tables_dir: str, max_bytes: int = DEFAULT_MAX_PARTITION_BYTES,
@@ -19,6 +23,42 @@ def file_layout_audit(spark: SparkSession, tables_dir: str, max_bytes: int = DEF
     return audit(files, max_bytes, open_cost, cores)
 
 
+def _setting(spark: SparkSession, name: str) -> int:
+    """A size setting in bytes; Spark accepts '128m', '128MB' and plain numbers."""
+    number, unit = re.fullmatch(r"(\d+)\s*([kmgtp]?)i?b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) << (10 * " kmgtp".index(unit or " "))
+
+
+def read_partition_check(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated and actual read partitions of the order lines in three file layouts.
+
+    The lines are stored as a few large CSV files, as one small Parquet file per landed file, and
+    as Parquet files of about 1 MB; each layout is then read back and counted.
+    """
+    out_dir = out_dir or run_folder(spark, "read-partitions")
+    feed = read_table(spark, tables_dir, "order_feed")
+    stored_bytes, rows = list_files(spark, f"{tables_dir.rstrip('/')}/order_feed.parquet").agg(F.sum("size")).first()[0], feed.count()
+    parts = -(-stored_bytes // (256 << 20))  # as CSV, lines take several times their size in Parquet
+    csv_lines_export(feed.coalesce(parts), f"{out_dir}/large_csv", compression="none")
+    (feed.withColumn("landed_file", F.col("source_file")).repartition("landed_file")
+         .write.partitionBy("landed_file").parquet(f"{out_dir}/tiny_parquet"))
+    feed.write.option("maxRecordsPerFile", max(1, rows * (1 << 20) // stored_bytes)).parquet(f"{out_dir}/medium_parquet")
+
+    layouts = {"large_csv": csv_lines_scan(spark, f"{out_dir}/large_csv", feed.schema),
+               "tiny_parquet": parquet_scan(spark, f"{out_dir}/tiny_parquet", feed.schema, recursive=True),
+               "medium_parquet": parquet_scan(spark, f"{out_dir}/medium_parquet", feed.schema)}
+    cores = int(spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+                or spark.sparkContext.defaultParallelism)
+    checks = []
+    for name, lines in layouts.items():
+        files = list_files(spark, f"{out_dir}/{name}").withColumn("dataset", F.lit(name))
+        estimate = audit(files, _setting(spark, "spark.sql.files.maxPartitionBytes"), _setting(spark, "spark.sql.files.openCostInBytes"), cores)
+        checks.append(estimate.crossJoin(lines.agg(F.count(F.lit(1)).alias("row_count"))).select(
+            F.col("dataset").alias("layout"), "file_count", "total_bytes", "row_count", "split_bytes", "est_partitions",
+            F.lit(lines.rdd.getNumPartitions()).alias("read_partitions")))
+    return checks[0].union(checks[1]).union(checks[2])
+
+
 # Reference SQL (DuckDB).
 FILE_LAYOUT_AUDIT_SQL = """
 WITH f AS (

@@ -7,6 +7,8 @@ quantities parsed, unparseable values NULL.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tidewater.functions.time import utc_date
 from tidewater.operators.aggregates import count_by_key, describe_columns, global_aggregate
 from tidewater.operators.audits import data_dictionary, partition_profile
 from tidewater.operators.projection import normalize_case
-from tidewater.operators.quality import quarantine
+from tidewater.operators.projection import load_rules
+from tidewater.operators.quality import check_rules, quarantine
 from tidewater.sources.files import csv_roundtrip, external_table, overwrite_table, read_table
 from tidewater.sources.storage import run_folder
 
@@ -29,6 +32,9 @@ ORDER_TEXT_COLUMNS = [
 # The landed table: the business columns plus the file each line came in and its arrival.
 ORDER_FEED_SCHEMA = ", ".join(f"{c} string" for c in ORDER_TEXT_COLUMNS) + ", source_file string, landed_at timestamp"
 
+# Rules that a sound order line meets, as a YAML list of SQL predicates.
+QUALITY_RULES = Path(__file__).with_name("order_rules.yaml")
+
 MONEY_COLUMNS = ["sales", "discount", "profit", "shipping_cost"]
 MEASURE_COLUMNS = ["sales", "quantity", "discount", "profit", "shipping_cost"]
 
@@ -195,6 +201,41 @@ def order_feed_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | N
     return result.rejected
 
 
+def order_ingest_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every landed line, per file: published, repeated, re-sent or rejected.
+
+    Lines are first counted per row id and file, so only those counts are sorted to find the
+    file that each row id is published from. Rejected lines stay with their file throughout.
+    """
+    rejected = is_blank("order_id")
+    counts = (order_feed(spark, tables_dir)
+              .groupBy("source_file", rejected.alias("rejected"), F.when(~rejected, F.col("row_id")).alias("row_id"))
+              .agg(F.count(F.lit(1)).alias("lines"), F.min(F.struct("landed_at", parse_money("sales").alias("sales"))).alias("earliest")))
+    own = F.when(F.col("rejected"), F.col("source_file"))
+    order = Window.partitionBy("row_id", "rejected", own).orderBy(F.col("earliest.landed_at").asc(), F.col("source_file").asc())
+    placed = counts.withColumn("state", F.when(F.col("rejected"), "rejected").when(F.row_number().over(order) > 1, "resent").otherwise("published"))
+
+    def total(state: str, value) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("state") == state, value)), F.lit(0)).cast("bigint")
+
+    return placed.groupBy("source_file").agg(
+        F.sum("lines").cast("bigint").alias("landed_lines"), total("rejected", F.col("lines")).alias("rejected_lines"),
+        total("resent", F.col("lines")).alias("resent_lines"), total("published", F.col("lines") - 1).alias("repeated_lines"),
+        total("published", F.lit(1)).alias("published_lines"),
+        F.sum(F.when(F.col("state") == "published", F.col("earliest.sales"))).alias("published_sales"))
+
+
+def order_quality_checks(spark: SparkSession, tables_dir: str, rules_file: str | Path = QUALITY_RULES,
+                         out_dir: str | None = None) -> DataFrame:
+    """The outcome of each rule of a YAML file over the typed order lines.
+
+    ``lines/outcome=passed`` and ``lines/outcome=failed`` under ``out_dir`` hold the lines that
+    pass every rule and those that do not, the latter with the rules they fail.
+    """
+    out_dir = out_dir or run_folder(spark, "order-quality")
+    return check_rules(order_lines_typed(spark, tables_dir), load_rules(Path(rules_file)), f"{out_dir}/lines")
+
+
 def order_feed_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed lines exported as headered CSV and read back with the declared schema."""
     out_dir = out_dir or run_folder(spark, "order-feed-csv")
@@ -329,3 +370,27 @@ SELECT a.resend_file, a.original_file, a.original_landed_at, a.resend_landed_at,
        d.resend_lines, d.only_in_original, d.only_in_resend
 FROM a JOIN d USING (original_file)
 """
+
+ORDER_INGEST_RECONCILE_SQL = f"""
+WITH lines AS (SELECT *, COALESCE(trim(order_id), '') = '' AS rejected FROM order_feed),
+ranked AS (
+  SELECT *, first_value(source_file) OVER w AS home, row_number() OVER w AS n FROM lines WHERE NOT rejected
+  WINDOW w AS (PARTITION BY row_id ORDER BY landed_at NULLS FIRST, source_file NULLS FIRST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+every AS (SELECT source_file, home, n, sales, FALSE AS rejected FROM ranked
+          UNION ALL SELECT source_file, NULL, NULL, NULL, TRUE FROM lines WHERE rejected)
+SELECT source_file, COUNT(*) AS landed_lines, COUNT(*) FILTER (WHERE rejected) AS rejected_lines,
+       COUNT(*) FILTER (WHERE NOT rejected AND home IS DISTINCT FROM source_file) AS resent_lines,
+       COUNT(*) FILTER (WHERE NOT rejected AND home IS NOT DISTINCT FROM source_file AND n > 1) AS repeated_lines,
+       COUNT(*) FILTER (WHERE n = 1) AS published_lines,
+       SUM({_money_sql('sales')}) FILTER (WHERE n = 1) AS published_sales
+FROM every GROUP BY source_file
+"""
+
+_RULES = ["ship_date >= order_date", "quantity > 0", "sales IS NOT NULL", "discount BETWEEN 0 AND 1"]
+_NOT_TRUE = [f"CAST(({r}) IS NOT TRUE AS INTEGER)" for r in _RULES]
+ORDER_QUALITY_CHECKS_SQL = f"WITH {_TYPED_CTE} " + " UNION ALL ".join(
+    f"SELECT {i + 1} AS rule_no, '{r}' AS rule, COUNT(*) FILTER (WHERE {r}) AS true_lines, "
+    f"COUNT(*) FILTER (WHERE NOT ({r})) AS false_lines, COUNT(*) FILTER (WHERE ({r}) IS NULL) AS null_lines, "
+    f"COUNT(*) FILTER (WHERE {_NOT_TRUE[i]} = 1 AND {' + '.join(_NOT_TRUE)} = 1) AS sole_failures FROM typed"
+    for i, r in enumerate(_RULES))

@@ -6,10 +6,12 @@ Schema: ``store_id int, location string, count_date string (ISO text), item_coun
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewater.functions.text import clean_text, trim_space
 from tidewater.operators.aggregates import group_total
 from tidewater.operators.projection import load_rules, rule_filter, schema_report, validate_schema
-from tidewater.operators.windows import attach_global_total, first_last, next_value, partition_total, running_total
+from tidewater.operators.windows import attach_global_total, carry_forward, first_last, next_value, partition_total, running_total
 from tidewater.sources.files import as_schema, read_table
 
 STORE_COUNTS_SCHEMA = "store_id int, location string, count_date string, item_count int"
@@ -18,6 +20,9 @@ STORE_COUNTS_SCHEMA = "store_id int, location string, count_date string, item_co
 DEFAULT_TOTAL_RULES = "- item_count IS NOT NULL\n"
 DEFAULT_FILTER_RULES = "- item_count >= 0\n- location != 'Etheth'\n"
 
+# Counts above this are taken for input errors.
+MAX_COUNT = 1_000_000
+
 LOCATION_TOTALS_SCHEMA = "Location string, TotalItemCount bigint"
 
 # Per-store time order: date text ascending then count ascending, NULLs first in both. Rows
@@ -106,6 +111,32 @@ def store_global_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach_global_total(store_counts(spark, tables_dir), "item_count", out="grand_total")
 
 
+def clean_counts(counts: DataFrame, max_count: int = MAX_COUNT) -> DataFrame:
+    """Store counts with one spelling per location, real dates and a flag on unlikely counts.
+
+    Locations are trimmed and lower-cased; dates are read from 'YYYY-MM-DD' or 'YYYY/MM/DD'.
+    ``count_flag`` is 'negative', 'too large' (above ``max_count``) or NULL. Every row stays.
+    """
+    day = trim_space("count_date")
+    return counts.select(
+        "store_id", F.lower(clean_text("location")).alias("location"),
+        F.when(day.rlike(r"^\d{4}(-\d{2}-|/\d{2}/)\d{2}$"), F.try_to_date(F.translate(day, "/", "-"), "yyyy-MM-dd")).alias("count_date"),
+        "item_count",
+        F.when(F.col("item_count") < 0, "negative").when(F.col("item_count") > max_count, "too large").alias("count_flag"))
+
+
+def store_counts_clean(spark: SparkSession, tables_dir: str, max_count: int = MAX_COUNT) -> DataFrame:
+    """Cleaned daily store counts; doubtful ones are flagged, not removed."""
+    return clean_counts(store_counts(spark, tables_dir), max_count)
+
+
+def store_counts_filled(spark: SparkSession, tables_dir: str, max_count: int = MAX_COUNT) -> DataFrame:
+    """Cleaned store counts with the store's first and last good count so far, so that a missing
+    or flagged count can be read as the one before it."""
+    clean = clean_counts(store_counts(spark, tables_dir), max_count).drop("count_flag")
+    return carry_forward(clean, "store_id", "count_date", "item_count", 0, max_count, period_as="day_last_good")
+
+
 # Reference SQL (DuckDB) for the jobs above, over the table registered as ``store_counts``.
 STORE_TOTALS_BY_LOCATION_SQL = """
 SELECT location AS "Location", CAST(SUM(item_count) AS BIGINT) AS "TotalItemCount"
@@ -156,3 +187,25 @@ STORE_GLOBAL_TOTAL_SQL = """
 SELECT s.*, t.grand_total
 FROM store_counts s CROSS JOIN (SELECT CAST(SUM(item_count) AS BIGINT) AS grand_total FROM store_counts) t
 """
+
+STORE_COUNTS_CLEAN_SQL = r"""
+SELECT store_id, NULLIF(lower(trim(location)), '') AS location,
+       CASE WHEN regexp_matches(trim(count_date), '^[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}$')
+            THEN TRY_CAST(replace(trim(count_date), '/', '-') AS DATE) END AS count_date,
+       item_count,
+       CASE WHEN item_count < 0 THEN 'negative' WHEN item_count > 1000000 THEN 'too large' END AS count_flag
+FROM store_counts
+"""
+
+STORE_COUNTS_FILLED_SQL = f"""
+WITH clean AS ({STORE_COUNTS_CLEAN_SQL}),
+good AS (SELECT *, CASE WHEN count_flag IS NULL THEN item_count END AS good FROM clean)
+SELECT store_id, location, count_date, item_count,
+       FIRST_VALUE(good IGNORE NULLS) OVER so_far AS first_good,
+       LAST_VALUE(good IGNORE NULLS) OVER so_far AS last_good,
+       COALESCE(MAX(good) OVER (PARTITION BY store_id, count_date),
+                LAST_VALUE(good IGNORE NULLS) OVER so_far) AS day_last_good
+FROM good
+WINDOW so_far AS (PARTITION BY store_id ORDER BY count_date ASC NULLS FIRST, item_count ASC NULLS FIRST
+                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -110,6 +110,33 @@ def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
     return csv_scan(df.sparkSession, path, df.schema)
 
 
+# Stand-ins for line breaks inside text, and for the backslash that marks them.
+_LINE_BREAKS = {"\\": "\\s", "\n": "\\n", "\r": "\\r"}
+
+
+def _replace_text(df: DataFrame, pairs) -> DataFrame:
+    changed = {}
+    for f in df.schema.fields:
+        if isinstance(f.dataType, StringType):
+            c = F.col(f"`{f.name}`")
+            for old, new in pairs:
+                c = F.replace(c, F.lit(old), F.lit(new))
+            changed[f.name] = c
+    return df.withColumns(changed)
+
+
+def csv_lines_export(df: DataFrame, path: str, **options) -> None:
+    """Write headered CSV with one line per row, whatever the texts hold, so that large files can
+    be read in parts by :func:`csv_lines_scan`. Line breaks inside texts are written as ``\\n``."""
+    csv_export(_replace_text(df, _LINE_BREAKS.items()), path, **options)
+
+
+def csv_lines_scan(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read what :func:`csv_lines_export` wrote, line breaks inside texts restored."""
+    pairs = [(new, old) for old, new in reversed(_LINE_BREAKS.items())]
+    return _replace_text(csv_scan(spark, path, schema, line_breaks=False), pairs)
+
+
 def parquet_scan(spark: SparkSession, path: str, schema=None, recursive: bool = False) -> DataFrame:
     """A folder of Parquet files, however many, read as one table.
 
