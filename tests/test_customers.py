@@ -92,26 +92,22 @@ def test_apply_laws(spark, request, which):
         assert again.exceptAll(out).count() == 0 and out.exceptAll(again).count() == 0
 
 
-def test_history_of_two_customers(spark):
-    dim = spark.createDataFrame([(123, "UK,LA", dt.date(2019, 9, 9), None)],
-                                "customer_id bigint, customer_loc string, customer_effective_date date, "
-                                "customer_expiration_date date")
-    ups = spark.createDataFrame(
-        [(123, "US,Las Vegas", dt.date(2020, 9, 29), None, 1), (124, "US,New York City", dt.date(2020, 9, 17), None, 1),
-         # an unchanged value, a change to NULL and back, a stale update and a replay, made up for the test
-         (124, "US,New York City", dt.date(2020, 10, 1), None, 2), (123, None, dt.date(2020, 11, 1), None, 2),
-         (123, "UK,LA", dt.date(2020, 12, 1), None, 3), (123, "FR,Paris", dt.date(2020, 1, 1), None, 3),
-         (123, "US,Las Vegas", dt.date(2020, 9, 29), None, 4)],
-        "customer_id bigint, customer_loc string, customer_effective_date date, customer_expiration_date date, "
-        "batch_id int")
-    out = scd2_apply(dim, ups, customers.SPEC)
+def test_only_later_and_different_updates_open_a_version(spark):
+    day = lambda month: dt.date(2023, month, 1)
+    columns = "customer_id bigint, customer_loc string, customer_effective_date date, customer_expiration_date date"
+    stored = spark.createDataFrame([(1, "north", day(3), None)], columns)
+    updates = [  # made up for the test: batch, customer, location, month
+        (1, 1, "north", 4),  # unchanged
+        (1, 1, "south", 2),  # older than the stored version
+        (2, 1, "south", 6), (3, 1, "south", 6),  # a move, sent twice
+        (3, 1, None, 8), (4, 1, "south", 9),  # unknown for a month
+        (2, 2, "west", 5), (4, 2, "west", 7),  # a new customer who stays
+    ]
+    rows = [(who, where, day(month), None, batch) for batch, who, where, month in updates]
+    out = scd2_apply(stored, spark.createDataFrame(rows, columns + ", batch_id int"), customers.SPEC)
     assert bag(out.collect()) == bag([
-        (123, "UK,LA", dt.date(2019, 9, 9), dt.date(2020, 9, 29)),
-        (123, "US,Las Vegas", dt.date(2020, 9, 29), dt.date(2020, 11, 1)),
-        (123, None, dt.date(2020, 11, 1), dt.date(2020, 12, 1)),
-        (123, "UK,LA", dt.date(2020, 12, 1), None),
-        (124, "US,New York City", dt.date(2020, 9, 17), None),
-    ])
+        (1, "north", day(3), day(6)), (1, "south", day(6), day(8)), (1, None, day(8), day(9)), (1, "south", day(9), None),
+        (2, "west", day(5), None)])
 
 
 @pytest.mark.parametrize("job", [customers.customer_current_locations, customers.customer_location_as_of])

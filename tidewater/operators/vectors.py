@@ -1,9 +1,9 @@
 """Labelled feature vectors: conversion, column statistics and correlation matrices.
 
 Statistics use MLlib's ``Summarizer`` (one distributed aggregation) and ``Correlation``
-(Pearson by a distributed Gram matrix; Spearman by MLlib's distributed ranking with tied values
-taking their average rank). Only the correlation matrix, sized by the vector width and not by
-the data, is brought to the driver.
+(Pearson by a distributed Gram matrix). Spearman correlation ranks values by how often each
+occurs, so that common values are no load. Only the Pearson matrix, sized by the vector width
+and not by the data, is brought to the driver.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,8 +59,11 @@ def vector_stats(df: DataFrame, column: str = "features") -> DataFrame:
 def correlation_matrix(df: DataFrame, column: str = "features", method: str = "pearson") -> DataFrame:
     """All-pairs correlation as rows ``(i, j, corr)``.
 
-    Undefined cells (a constant dimension) are NULL; the diagonal is always 1.0.
+    ``method`` is 'pearson' or 'spearman'. Undefined cells (a constant dimension) are NULL; the
+    diagonal is always 1.0.
     """
+    if method == "spearman":
+        return rank_correlation(df, column)
     matrix = Correlation.corr(df.select(column), column, method).head()[0].toArray()
     n = matrix.shape[0]
     rows = []
@@ -71,6 +74,56 @@ def correlation_matrix(df: DataFrame, column: str = "features", method: str = "p
     return df.sparkSession.createDataFrame(rows, "i int, j int, corr double")
 
 
+def _value_ranks(counts: DataFrame) -> DataFrame:
+    """``dim, value, times`` with the average ``rank`` that the copies of each value share.
+
+    Running counts are taken within narrow ranges of values (steps of about 1 % in size) and
+    then over the ranges, so that no task sorts all values of a dimension.
+    """
+    v = F.col("value")
+    size = F.floor(F.least(F.log2(F.abs(v)) + 1100, F.lit(2200.0)) * 64)
+    ranged = counts.withColumn("range", F.when(v == 0, 0).when(v < 0, -size).otherwise(size))
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    lower = ranged.groupBy("dim", "range").agg(F.sum("times").alias("total")).select(
+        "dim", "range", F.coalesce(F.sum("total").over(before("dim").orderBy("range")), F.lit(0)).alias("lower"))
+    inside = F.coalesce(F.sum("times").over(before("dim", "range").orderBy("value")), F.lit(0))
+    return ranged.withColumn("inside", inside).join(lower, ["dim", "range"]).select(
+        "dim", "value", "times", (F.col("lower") + F.col("inside") + (F.col("times") + 1) / 2).alias("rank"))
+
+
+def rank_correlation(df: DataFrame, column: str = "features") -> DataFrame:
+    """All-pairs Spearman correlation as rows ``(i, j, corr)``, tied values sharing their average rank.
+
+    Values are ranked by counts per distinct value. Ranks are measured from the rank of zero,
+    which changes no correlation and lets zeros be counted instead of moved.
+    """
+    array = vector_to_array(F.col(column))
+    rows, width = df.agg(F.count(column), F.max(F.size(array))).first()
+    if not rows:
+        return df.sparkSession.createDataFrame([], "i int, j int, corr double")
+    numbered = df.select(F.monotonically_increasing_id().alias("row"), array.alias("a"))
+    entries = numbered.select("row", F.posexplode("a").alias("dim", "value")).filter("value <> 0")
+    counts = entries.groupBy("dim", "value").agg(F.count(F.lit(1)).alias("times"))
+    dims = df.sparkSession.range(width).select(F.col("id").cast("int").alias("dim"))
+    zeros = dims.join(counts.groupBy("dim").agg(F.sum("times").alias("filled")), "dim", "left").select(
+        "dim", F.lit(0.0).alias("value"), (F.lit(rows) - F.coalesce("filled", F.lit(0))).alias("times"))
+    ranks = _value_ranks(counts.union(zeros))
+    ranks = ranks.join(ranks.filter("value = 0").select("dim", F.col("rank").alias("zero")), "dim").select(
+        "dim", "value", "times", (F.col("rank") - F.col("zero")).alias("x"))
+    sums = ranks.groupBy("dim").agg(F.sum(F.col("times") * F.col("x")).alias("s"), F.sum(F.col("times") * F.col("x") * F.col("x")).alias("q"),
+                                    (F.count_if(F.col("times") > 0) > 1).alias("varies"))
+    ranked = entries.join(ranks.select("dim", "value", "x"), ["dim", "value"]).groupBy("row").agg(F.collect_list(F.struct("dim", "x")).alias("a"))
+    products = (ranked.select("a", F.explode("a").alias("l")).select("l", F.explode("a").alias("r")).filter("l.dim < r.dim")
+                .groupBy(F.col("l.dim").alias("low"), F.col("r.dim").alias("high")).agg(F.sum(F.col("l.x") * F.col("r.x")).alias("p")))
+    left, right = (sums.select(*[F.col(c).alias(f"{c}_{side}") for c in sums.columns]) for side in ("i", "j"))
+    spread = lambda k: F.col(f"q_{k}") - F.col(f"s_{k}") * F.col(f"s_{k}") / rows
+    together = F.coalesce("p", F.lit(0.0)) - F.col("s_i") * F.col("s_j") / rows
+    corr = F.when(F.col("dim_i") == F.col("dim_j"), 1.0).when(F.col("varies_i") & F.col("varies_j"), together / F.sqrt(spread("i") * spread("j")))
+    return (left.crossJoin(right)  # one row per dimension on both sides
+            .join(products, (F.least("dim_i", "dim_j") == F.col("low")) & (F.greatest("dim_i", "dim_j") == F.col("high")), "left")
+            .select(F.col("dim_i").alias("i"), F.col("dim_j").alias("j"), corr.alias("corr")))
+
+
 def label_summary(df: DataFrame, label: str = "label") -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of the label, in one row."""
     c = F.col(label)
