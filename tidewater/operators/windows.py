@@ -107,23 +107,17 @@ def running_total(df: DataFrame, keys, order: Sequence[str], value: str, frame:
 
 
 def first_last(df: DataFrame, keys, order: Sequence, value: str, ignore_nulls: bool = False,
-               whole: bool = True, first_as: str = "first_value", last_as: str = "last_value",
+               first_as: str = "first_value", last_as: str = "last_value",
                non_null_as: tuple[str, str] | None = None) -> DataFrame:
     """First and last ``value`` per key in ``order`` (ascending, NULLs first).
 
-    With ``whole`` the frame is the entire key group: the first and last rows are the minimum
+    The frame is the entire key group: the first and last rows are the minimum
     and maximum of the ordering struct, a decomposable aggregate joined back on the key, so a
     hot key is reduced in every task instead of sorted in one. ``non_null_as`` names two more
-    outputs, the first and last non-NULL values, taken in the same aggregate. Without ``whole``
-    the frame is the running frame (a window), where ``last`` is the current row or its last
-    peer. ``ignore_nulls`` skips NULL values.
+    outputs, the first and last non-NULL values, taken in the same aggregate. ``ignore_nulls``
+    skips NULL values. For values up to each row see :func:`carry_forward`.
     """
     keys = _keys(keys)
-    if not whole:
-        w = Window.partitionBy(*keys).orderBy(*_order(order)).rangeBetween(Window.unboundedPreceding,
-                                                                            Window.currentRow)
-        return df.withColumns({first_as: F.first(value, ignorenulls=ignore_nulls).over(w),
-                               last_as: F.last(value, ignorenulls=ignore_nulls).over(w)})
     ordering = F.struct(*[F.col(o) for o in order], F.col(value).alias("__v"))
     non_null = F.when(F.col(value).isNotNull(), ordering)
     main = non_null if ignore_nulls else ordering
