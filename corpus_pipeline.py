@@ -28,8 +28,8 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group of near duplicates, whose shingles overlap by 80 % or more."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.rows import SCHEMA, documents, odd_texts, words
 from tidewater.llm import bpe, exact_duplicates, host_rules, language_model, mixture, near_duplicates, repeated_passages, token_files
 
@@ -68,6 +69,21 @@ def test_near_duplicates_chain_keeps_every_link(spark):
     assert {r.component_id for r in got.values()} == {0}
 
 
+def test_corpus_keeps_one_of_two_documents_that_overlap_by_four_fifths(spark):
+    base = words(12, 204).split()
+    other = [*base[:184], *words(13, 20).split()]
+    a, b = shingles(" ".join(base)), shingles(" ".join(other))
+    assert 0.81 < len(a & b) / len(a | b) < 0.83
+    rows = documents(spark, [(1, " ".join(base)), (2, " ".join(other)), (3, words(14, 200))])
+    assert sorted(r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, rows, "").collect()) == [1, 3]
+    assert near_duplicates.near_duplicates(rows).filter("kept").count() == 3
+
+
+def test_lower_similarities_get_more_bands():
+    for percent in (70, 80, 85, 95):
+        assert (1 - (percent / 100) ** near_duplicates.ROWS) ** near_duplicates.band_count(percent) <= near_duplicates.MISSED
+
+
 def test_exact_duplicates(docs):
     got, same = by_id(exact_duplicates.find_exact_duplicates(docs, hash_all=True)), {}
     for i, t in odd_texts():

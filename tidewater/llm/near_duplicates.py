@@ -28,8 +28,8 @@ from tidewater.llm.tasks import map_batches
 from tidewater.llm.words import Texts, mix, slices, windows
 
 WIDTH = 5
-# 25 bands of 5 samples: of two sets with similarity 0.85, 1 in 2 million pairs shares no band.
-BANDS, ROWS = 25, 5
+# Bands have 5 samples each. There are so many that of pairs just similar enough, 1 in 2 million shares no band.
+ROWS, MISSED = 5, 1 / 2_000_000
 # Odd sketches fold more samples than the bands use, so that they estimate within 0.016.
 SAMPLES, SKETCH_WORDS = 512, 16
 GROUP = 256
@@ -39,6 +39,12 @@ _FACTORS = _draw.integers(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + n
 _SHIFTS = _draw.integers(0, 2**32, SAMPLES, dtype=np.uint32)
 
 
+def band_count(percent: int) -> int:
+    """How many bands a similarity needs: 25 for 85 %, 37 for 80 %. Below 67 % the samples do not suffice and more pairs are missed."""
+    shared = (percent / 100) ** ROWS
+    return min(SAMPLES // ROWS, math.ceil(math.log(MISSED) / math.log(1 - shared))) if shared < 1 else 1
+
+
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of each text's distinct shingles, ascending, in one array, and their bounds.
 
@@ -68,14 +74,14 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return key[new], np.searchsorted(own[new], np.arange(len(counts) + 1))
 
 
-def _signatures(texts: Texts) -> list[np.ndarray]:
+def _signatures(texts: Texts, n_bands: int) -> list[np.ndarray]:
     """For each text: set size, two halves of the set's key, band keys and odd sketch."""
     sets, bounds = shingle_sets(texts)
     sizes = np.diff(bounds)
     full = np.flatnonzero(sizes)
     n, at = len(sizes), bounds[:-1][full]
     keys = np.zeros((n, 2), np.uint64)
-    bands = np.zeros((n, BANDS), np.uint64)
+    bands = np.zeros((n, n_bands), np.uint64)
     sketch = np.zeros((n, SKETCH_WORDS), np.uint64)
     if len(full):
         keys[full, 0] = np.add.reduceat(mix(sets), at)
@@ -84,22 +90,23 @@ def _signatures(texts: Texts) -> list[np.ndarray]:
         for k in range(SAMPLES):
             lowest = np.minimum.reduceat(small * _FACTORS[k] + _SHIFTS[k], at).astype(np.uint64)
             sample = mix(lowest + np.uint64(k << 32))
-            if k < BANDS * ROWS:
+            if k < n_bands * ROWS:
                 bands[full, k // ROWS] = bands[full, k // ROWS] * np.uint64(0xD6E8FEB86659FD93) + sample
             bit = sample % np.uint64(64 * SKETCH_WORDS)
             sketch[full, (bit >> np.uint64(6)).astype(np.int64)] ^= np.uint64(1) << (bit & np.uint64(63))
-        bands[full] = mix(bands[full] + np.arange(BANDS, dtype=np.uint64))
+        bands[full] = mix(bands[full] + np.arange(n_bands, dtype=np.uint64))
     return [sizes, keys[:, 0], keys[:, 1], bands, sketch]
 
 
-def signatures(documents: DataFrame) -> DataFrame:
-    """``doc_id, n, k1, k2, bands, sketch`` of each document."""
+def signatures(documents: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, n, k1, k2, bands, sketch`` of each document, with bands for finding pairs of that similarity."""
+    n_bands = band_count(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fixed = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1]), pa.int32()), pa.array(x.view(np.int64).ravel()))
         for batch in batches:
             for start, stop, texts in slices(batch.column(1), lower=True):
-                n, k1, k2, bands, sketch = _signatures(texts)
+                n, k1, k2, bands, sketch = _signatures(texts, n_bands)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, stop - start), pa.array(n.astype(np.int64)), pa.array(k1.view(np.int64)), pa.array(k2.view(np.int64)), fixed(bands), fixed(sketch)],
                     ["doc_id", "n", "k1", "k2", "bands", "sketch"])
@@ -180,7 +187,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     without words are linked with nothing. Rows with the same id count as one document; a row
     without an id is compared with nothing and kept, without a component.
     """
-    own = stored(signatures(documents), "signatures")
+    own = stored(signatures(documents, percent), "signatures")
     filled = own.filter("n > 0 and doc_id is not null")
     sets = checkpoint(filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("node")))
     nodes = checkpoint(filled.join(sets, ["k1", "k2"]).filter("doc_id = node").select("node", "n", "bands", "sketch"))
