@@ -38,6 +38,19 @@ def test_page_text(spark):
     assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def main_texts(spark, pages: list[str | None]) -> list[str]:
+    rows = spark.createDataFrame([(k, f"https://c.example/{k}", page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in page_text.extract_pages(rows).orderBy("page_id").collect()]
+
+
+def test_template_is_found_whatever_the_first_page_is(spark):
+    plain = [f"<div class=top><p>All rights are ours</p></div><div class=text><p>Story {k}</p></div>" for k in range(12)]
+    other = [f"<section><div><p>Ask us</p></div><h2>Question {k}</h2></section>" for k in range(20)]
+    for first in (None, "", "<div class=to", "<section><h2>Other</h2></section>"):
+        got = main_texts(spark, [first, *plain, *other])
+        assert got[1:] == [*(f"Story {k}" for k in range(12)), *(f"Question {k}" for k in range(20))]
+
+
 def test_tree_matching_keeps_order():
     tree = lambda page: page_text.parse(page)[0]
     a, b = tree("<div><h1>x</h1><p>1</p><ul></ul><p>2</p></div>"), tree("<div><p>1</p><p>2</p><h1>x</h1></div>")

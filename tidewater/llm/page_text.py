@@ -1,10 +1,13 @@
 """The main text of web pages, with a wrapper induced from the pages of each host.
 
-The element tree of every page is aligned with that of one page of the same host by simple tree
-matching: the largest set of node pairs with equal tags that keeps both order and nesting. Aligned
-nodes whose text is the same on most pages of the host are template; nodes whose text
-varies are slots that hold content. Slots in menus, footers, forms, adverts, comments and the like
-are told by their tags and class names and left out.
+Pages of a host are grouped by layout, which is the frame of sections that they have. The element
+tree of every page is aligned with the commonest tree of its layout by simple tree matching: the
+largest set of node pairs with equal tags that keeps both order and nesting. Aligned nodes whose
+text is the same on most pages of the layout are template; nodes whose text varies are slots that
+hold content. Slots in menus, footers, forms, adverts, comments and the like are told by their tags
+and class names and left out.
+
+Layouts with too few pages to learn from are learned together, as one mixed layout of their host.
 """
 
 from __future__ import annotations
@@ -39,6 +42,10 @@ MAIN = frozenset(("article", "main"))
 # What a new element closes if it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = frozenset("ul ol menu dl table article section div body".split())
+# Elements that make up a page's layout; the others hold running text.
+FRAME = frozenset("article body dialog div footer form header html main menu nav section".split())
+DIGITS = re.compile("[0-9]+")
+MIXED = 0
 # A node is template if its text is the same on more than this share of at least so many pages.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 10
 
@@ -172,13 +179,28 @@ def match(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node, Node]
     return size + table[len(xs)][len(ys)], pairs
 
 
+def _fingerprint(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _layout(root: Node) -> int:
+    """A number for which sections lie in which, however often; digits in names and asides do not count."""
+    paths, stack = set(), [(root, 0)]
+    while stack:
+        node, path = stack.pop()
+        paths.add(path)
+        stack.extend((c, _fingerprint(f"{path} {DIGITS.sub('', c.key)}")) for c in node.children if c.tag in FRAME and not c.aside)
+    return _fingerprint(str(sorted(paths)))
+
+
 def _skeleton(node: Node) -> str:
-    """The tree as JSON: the key of each node in page order, with the place of its parent."""
+    """The tree as JSON: the key of each node in page order, with the place of its parent. Sets each node's ``place``."""
     out, stack = [], [(node, -1)]
     while stack:
         own, parent = stack.pop()
+        own.place = len(out)
         out.append((own.key, parent))
-        stack.extend((c, len(out) - 1) for c in reversed(own.children))
+        stack.extend((c, own.place) for c in reversed(own.children))
     return json.dumps(out)
 
 
@@ -192,15 +214,6 @@ def _tree(skeleton: str) -> Node:
     return nodes[0]
 
 
-def _aligned(page: str, reference: Node) -> list[tuple[Node, str]]:
-    """The page's blocks; nodes that match the reference have its ``place``."""
-    root, blocks = parse(page)
-    shape(root)
-    for own, other in match(root, reference)[1]:
-        own.place = other.place
-    return blocks
-
-
 class _References(dict):
     """Reference trees by their skeleton, a few at a time."""
 
@@ -211,71 +224,88 @@ class _References(dict):
         return tree
 
 
-def _slot(node: Node, text: str) -> int:
-    """A fingerprint of a text at a place of the reference."""
-    return int.from_bytes(hashlib.blake2b(f"{node.place} {text}".encode(), digest_size=8).digest(), "little", signed=True)
+def _slots(skeleton: str, owners: list[int], marks: list[int], reference: Node) -> list[int | None]:
+    """For each text, given by its node's place and its fingerprint, a number for that text at the
+    matching place of the reference; None if no place matches."""
+    places = {own.place: other.place for own, other in match(_tree(skeleton), reference)[1]}
+    return [(mark + places[k] * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) if k in places else None for k, mark in zip(owners, marks)]
 
 
-def main_text(blocks: list[tuple[Node, str]], template: frozenset[int] = frozenset()) -> str:
-    """The content blocks joined by line breaks.
+def main_text(texts: list[str], main: list[bool]) -> str:
+    """The texts joined by line breaks; if any are in an article or main element, only these."""
+    return "\n".join([text for text, inner in zip(texts, main) if inner] or texts)
 
-    Blocks in asides and template are left out. If any are in an article or main element,
-    only these count.
-    """
-    kept = [(node, text) for node, text in blocks if not node.aside and _slot(node, text) not in template]
-    inner = [text for node, text in kept if node.main]
-    return "\n".join(inner or [text for _, text in kept])
+
+READ = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("layout", pa.int64()), ("content", pa.int64()), ("skeleton", pa.string()),
+                  ("owners", pa.list_(pa.int32())), ("marks", pa.list_(pa.int64())), ("main", pa.list_(pa.bool_())), ("texts", pa.list_(pa.string()))])
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's layout, tree and texts outside asides; ``content`` is null if there are none."""
+    for batch in batches:
+        rows = []
+        for page_id, url, page, host in zip(*(c.to_pylist() for c in batch.columns)):
+            root, blocks = parse(page or "")
+            blocks = [(node, text) for node, text in blocks if not node.aside]
+            texts, main = [text for _, text in blocks], [node.main for node, _ in blocks]
+            skeleton = _skeleton(root)
+            rows.append((page_id, url, host, _layout(root), _fingerprint(main_text(texts, main)) if texts else None, skeleton,
+                         [node.place for node, _ in blocks], [_fingerprint(text) for text in texts], main, texts))
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(READ)], schema=READ)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    trees = _References()
+    for batch in batches:
+        counts: Counter = Counter()
+        for host, layout, skeleton, owners, marks, reference in zip(*(c.to_pylist() for c in batch.columns)):
+            counts.update((host, layout, slot) for slot in set(_slots(skeleton, owners, marks, trees[reference])) if slot is not None)
+        columns = [*([key[k] for key in counts] for k in range(3)), list(counts.values())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.int64()))], ["host", "layout", "slot", "n"])
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    trees = _References()
+    for batch in batches:
+        found = []
+        for skeleton, owners, marks, main, texts, reference, template in zip(*(c.to_pylist() for c in batch.columns[2:])):
+            if template and texts:
+                constant = set(template)
+                kept = [k for k, slot in enumerate(_slots(skeleton, owners, marks, trees[reference])) if slot not in constant]
+                texts, main = [texts[k] for k in kept], [main[k] for k in kept]
+            found.append(main_text(texts, main))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string()), pa.array([len(x) for x in found], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of each page; null or empty pages have an empty text.
 
-    Pages without a host in their address are taken as one host. Repeated rows are read each for
-    itself.
+    Pages without a host in their address are taken as one host.
+    A host with a single page shows no template; there only tags and class names tell what is left out.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"),
                         F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)).alias("host"))
-
-    def skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(host, page_id, _skeleton(parse(page or "")[0])) for page_id, page, host in zip(*(batch.column(k).to_pylist() for k in (0, 2, 3)))]
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.string()))], ["host", "page_id", "skeleton"])
-
-    # The tables of hosts are written so that their sizes are known: while they are small, Spark sends
-    # them to the pages instead of shuffling the pages. One page stands for its host: the one with the smallest id.
-    first = stored(rows.groupBy("host").agg(F.min("page_id").alias("page_id")), "hosts")
-    chosen = map_batches(rows.join(first, ["host", "page_id"]).select("page_id", "url", "html", "host"), skeletons, "host string, page_id long, skeleton string")
-    references = stored(chosen.groupBy("host").agg(F.min("skeleton").alias("skeleton")), "references")
-
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, counts = _References(), Counter()
-
-        def counted() -> pa.RecordBatch:
-            out = [[h for h, _ in counts], [k for _, k in counts], list(counts.values())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, (pa.string(), pa.int64(), pa.int64()))], ["host", "slot", "n"])
-
-        for batch in batches:
-            for page, host, skeleton in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4))):
-                own = {_slot(node, text) for node, text in _aligned(page or "", trees[skeleton or "[[\"\", -1]]"]) if node.place is not None and not node.aside}
-                counts.update((host, slot) for slot in own)
-            yield counted()
-
-    with_tree = rows.join(references, "host", "left").select("page_id", "url", "html", "host", "skeleton")
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= CONSTANT_PAGES)
-    slots = map_batches(with_tree, texts, "host string, slot long, n long")
-    template = (slots.groupBy("host", "slot").agg(F.sum("n").alias("n")).join(sizes, "host").filter(F.col("n") > CONSTANT_SHARE * F.col("pages"))
-                .groupBy("host").agg(F.collect_set("slot").alias("template")))
-    wrappers = stored(references.join(template, "host", "left"), "wrappers")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = _References()
-        for batch in batches:
-            found = []
-            for page, skeleton, constant in zip(*(batch.column(k).to_pylist() for k in (2, 4, 5))):
-                blocks = _aligned(page or "", trees[skeleton]) if constant else parse(page or "")[1]
-                found.append(main_text(blocks, frozenset(constant or ())))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string()), pa.array([len(x) for x in found], pa.int64())], ["page_id", "url", "text", "n_chars"])
-
-    final = rows.join(wrappers, "host", "left").select("page_id", "url", "html", "host", "skeleton", "template")
-    return map_batches(final, extract, "page_id long, url string, text string, n_chars long")
+    read = map_batches(rows, _read, "page_id long, url string, host string, layout long, content long, skeleton string, "
+                                    "owners array<int>, marks array<long>, main array<boolean>, texts array<string>")
+    seen = read.filter("content is not null").select("host", "layout", "content", "skeleton", "owners", "marks")
+    seen = stored(seen, "pages")
+
+    # The tables of layouts are written so that their sizes are known: while they are small, Spark sends
+    # them to the pages instead of shuffling the pages.
+    layouts = stored(seen.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("alike")), "layouts")
+    grouped = seen.join(layouts, ["host", "layout"]).withColumn("layout", F.when(F.col("alike") >= CONSTANT_PAGES, F.col("layout")).otherwise(MIXED))
+    shapes = grouped.groupBy("host", "layout", "skeleton").agg(F.count(F.lit(1)).alias("n"))
+    references = stored(shapes.groupBy("host", "layout").agg(F.sum("n").alias("pages"), F.max(F.struct("n", "skeleton"))["skeleton"].alias("reference"))
+                        .filter(F.col("pages") >= CONSTANT_PAGES), "references")
+
+    slots = map_batches(grouped.join(references, ["host", "layout"]).select("host", "layout", "skeleton", "owners", "marks", "reference"), _count_slots,
+                        "host string, layout long, slot long, n long")
+    template = (slots.groupBy("host", "layout", "slot").agg(F.sum("n").alias("n")).join(references.select("host", "layout", "pages"), ["host", "layout"])
+                .filter(F.col("n") > CONSTANT_SHARE * F.col("pages")).groupBy("host", "layout").agg(F.collect_set("slot").alias("template")))
+    wrappers = stored(references.join(template, ["host", "layout"], "left").select("host", "layout", "pages", F.struct("reference", "template").alias("wrapper")), "wrappers")
+    # For pages whose layout has no wrapper of its own: that of the mixed layout, or else of the commonest one.
+    others = wrappers.groupBy("host").agg(F.max(F.struct(F.col("layout") == MIXED, "pages", "layout", "wrapper"))["wrapper"].alias("other"))
+
+    final = read.join(wrappers.select("host", "layout", "wrapper"), ["host", "layout"], "left").join(others, "host", "left").withColumn("wrapper", F.coalesce("wrapper", "other"))
+    return map_batches(final.select("page_id", "url", "skeleton", "owners", "marks", "main", "texts", "wrapper.reference", "wrapper.template"), _extract,
+                       "page_id long, url string, text string, n_chars long")
