@@ -51,6 +51,12 @@ def test_template_is_found_whatever_the_first_page_is(spark):
         assert got[1:] == [*(f"Story {k}" for k in range(12)), *(f"Question {k}" for k in range(20))]
 
 
+def test_small_hosts_have_templates_too(spark):
+    page = "<div><p>All rights are ours</p></div><div><p>Story {0}</p></div>"
+    for n in (2, 9):
+        assert main_texts(spark, [page.format(k) for k in range(n)]) == [f"Story {k}" for k in range(n)]
+
+
 def test_tree_matching_keeps_order():
     tree = lambda page: page_text.parse(page)[0]
     a, b = tree("<div><h1>x</h1><p>1</p><ul></ul><p>2</p></div>"), tree("<div><p>1</p><p>2</p><h1>x</h1></div>")

@@ -47,7 +47,7 @@ FRAME = frozenset("article body dialog div footer form header html main menu nav
 DIGITS = re.compile("[0-9]+")
 MIXED = 0
 # A node is template if its text is the same on more than this share of at least so many pages.
-CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 10
+CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 2
 
 
 class Node:
