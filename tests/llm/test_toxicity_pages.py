@@ -51,6 +51,13 @@ def test_template_is_found_whatever_the_first_page_is(spark):
         assert got[1:] == [*(f"Story {k}" for k in range(12)), *(f"Question {k}" for k in range(20))]
 
 
+def test_copies_of_an_article_are_not_template(spark):
+    page = "<div><p>Write to us</p></div><article><h1>{0}</h1><p>Text of {0}</p><p>Printed in town</p></article>"
+    got = main_texts(spark, [page.format("one")] * 15 + [page.format(name) for name in ("two", "three", "four")])
+    assert got == ["one\nText of one"] * 15 + [f"{name}\nText of {name}" for name in ("two", "three", "four")]
+    assert main_texts(spark, [page.format("one")] * 3) == ["one\nText of one\nPrinted in town"] * 3
+
+
 def test_small_hosts_have_templates_too(spark):
     page = "<div><p>All rights are ours</p></div><div><p>Story {0}</p></div>"
     for n in (2, 9):

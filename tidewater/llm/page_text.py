@@ -46,7 +46,7 @@ HOLDERS = frozenset("ul ol menu dl table article section div body".split())
 FRAME = frozenset("article body dialog div footer form header html main menu nav section".split())
 DIGITS = re.compile("[0-9]+")
 MIXED = 0
-# A node is template if its text is the same on more than this share of at least so many pages.
+# A node is template if its text is the same on more than this share of at least so many different pages.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 2
 
 
@@ -280,7 +280,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of each page; null or empty pages have an empty text.
 
-    Pages without a host in their address are taken as one host.
+    Pages without a host in their address are taken as one host. Pages with the same main text count
+    once when the template is learned.
     A host with a single page shows no template; there only tags and class names tell what is left out.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"),
@@ -288,7 +289,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     read = map_batches(rows, _read, "page_id long, url string, host string, layout long, content long, skeleton string, "
                                     "owners array<int>, marks array<long>, main array<boolean>, texts array<string>")
     seen = read.filter("content is not null").select("host", "layout", "content", "skeleton", "owners", "marks")
-    seen = stored(seen, "pages")
+    seen = stored(seen.dropDuplicates(["host", "layout", "content"]), "pages")
 
     # The tables of layouts are written so that their sizes are known: while they are small, Spark sends
     # them to the pages instead of shuffling the pages.
