@@ -168,6 +168,13 @@ def test_repeated_passages(docs):
         assert bytes(got[i].kept) == kept and got[i].n_spans == sum(k - 1 not in covered for k in covered)
 
 
+def test_repeated_passages_among_rows_that_share_or_lack_an_id(spark):
+    a, b, c = (words(k, 60) for k in (21, 22, 23))
+    rows = documents(spark, [(1, a), (1, a), (1, b), (2, b), (3, c), (None, c), (None, a), (4, c + "." + c)]).repartition(3)
+    got = sorted((r.doc_id or 9, r.n_bytes - r.n_removed) for r in repeated_passages.remove_repeats(rows).collect())
+    assert got == sorted([(1, len(a)), (1, 0), (1, len(b)), (2, 0), (3, len(c)), (9, 0), (9, 0), (4, 1)])
+
+
 def test_language_model_beats_the_baseline_on_held_out_texts(spark):
     texts = [(k, " ".join(f"w{(k + j * j) % 11} x{(k + j * j) % 11}" for j in range(30))) for k in range(80)]
     held = [r for r in language_model.score_by_own_model(documents(spark, texts)).collect() if r.held_out]

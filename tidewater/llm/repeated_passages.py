@@ -11,7 +11,8 @@ windows point to equal places, so it is enough to sort the sampled places:
    themselves and mark those that come earlier.
 
 What is found is kept in files of the shared folder, sorted by document, which the tasks that read
-the texts map into memory; the texts themselves are never shuffled.
+the texts map into memory. The texts themselves are shuffled only if ids are missing or repeated:
+then they are sorted once, to give each row a number of its own.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.language_model import BLOBS, _by_part, _pack, _part, _unpack
-from tidewater.llm.storage import checkpoint, map_file, new_file
+from tidewater.llm.storage import checkpoint, map_file, new_file, stored
 from tidewater.llm.tasks import map_batches
 from tidewater.llm.words import Texts, mix, slices
 from tidewater.sources.storage import run_folder
@@ -109,9 +110,9 @@ class SpanFiles:
             data = map_file(path)
             self.files[part] = data[: 8 * size].view(np.uint64), data[8 * size :].view(np.uint32).reshape(2, size)
 
-    def of(self, doc: int | None) -> np.ndarray:
+    def of(self, doc: int) -> np.ndarray:
         """Starts and ends of the document's spans."""
-        if doc is None or doc % (1 << 64) % self.parts not in self.files:
+        if doc % (1 << 64) % self.parts not in self.files:
             return np.zeros((2, 0), np.int64)
         docs, spans = self.files[doc % (1 << 64) % self.parts]
         a, z = np.searchsorted(docs, np.array([doc % (1 << 64)] * 2, np.uint64)[:1], "left")[0], np.searchsorted(docs, np.array([doc % (1 << 64)], np.uint64), "right")[0]
@@ -140,9 +141,26 @@ def _order(docs: np.ndarray) -> np.ndarray:
     return docs.view(np.int64)
 
 
-def find_repeats(documents: DataFrame) -> tuple[tuple, int]:
-    """Files with the spans of each document that repeat an earlier string, and their number of parts."""
-    spark = documents.sparkSession
+def _numbered(documents: DataFrame) -> DataFrame:
+    """``doc_id, text, row``, where ``row`` tells all rows apart and is in their order.
+
+    It is the id where ids do that. Otherwise rows with the same id are ordered by a hash of their
+    texts, and those without an id come last.
+    """
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if not rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 or doc_id is null").head(1):
+        return rows.withColumn("row", F.col("doc_id"))
+    # The last column deals out equal rows, so that many copies are not sorted in one task.
+    ordered = rows.withColumns({"_hash": F.xxhash64("text"), "_copy": F.monotonically_increasing_id()}).orderBy(F.col("doc_id").asc_nulls_last(), "_hash", "_copy")
+    return stored(ordered.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered")
+
+
+def find_repeats(texts: DataFrame) -> tuple[tuple, int]:
+    """Files with the spans of each text that repeat an earlier string, and their number of parts.
+
+    ``texts`` has a number for each row, which tells it apart and gives the order, and its text.
+    """
+    spark = texts.sparkSession
     folder, parts = run_folder(spark, "repeats"), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,11 +202,6 @@ def find_repeats(documents: DataFrame) -> tuple[tuple, int]:
             for batch in _spans(parts, docs[chosen], low[chosen], ends[chosen]):
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([kind], pa.int32())], [*batch.schema.names, "kind"])
 
-    # Ids must tell documents apart.
-    repeated = documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id")
-    texts = documents.filter("doc_id is not null").select("doc_id", "text")
-    if repeated.head(1):  # otherwise the texts need not be shuffled
-        texts = texts.join(repeated, "doc_id", "left_anti").select("doc_id", "text")
     runs = checkpoint(_by_part(map_batches(texts, sample, BLOBS), compare_runs, BLOBS + ", kind int"))
     unsettled = _filed(runs.filter("kind = 1").drop("kind"), folder)
 
@@ -238,14 +251,16 @@ def remove_repeats(documents: DataFrame, with_text: bool = False) -> DataFrame:
 
     Every byte is removed that lies in a string of 100 bytes which also starts earlier: in a document
     with a smaller id, or further up in the same one. Texts count as UTF-8 bytes, null as none.
-    Rows without an id, or with one that other rows have too, take no part and stay whole.
+    Rows that share an id are each a document of their own, in an order that their texts give; rows
+    without an id come after all others.
     """
-    files, parts = find_repeats(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
+    rows = _numbered(documents)
+    files, parts = find_repeats(rows.select("row", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = SpanFiles(files, parts)
         for batch in batches:
-            ids = batch.column(0).to_pylist()
+            ids = batch.column(2).to_pylist()
             for start, stop, texts in slices(batch.column(1)):
                 rows = []
                 for doc, a, z in zip(ids[start:stop], texts.offsets, texts.offsets[1:]):
@@ -257,5 +272,4 @@ def remove_repeats(documents: DataFrame, with_text: bool = False) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), *columns], names[: 5 + with_text])
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return map_batches(rows, run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text)
