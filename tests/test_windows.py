@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests.oracle import bag
-from tidewater.operators.windows import first_last, next_value, running_total
+from tidewater.operators.windows import first_last, first_last_so_far, next_value, running_total
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,17 @@ def test_first_last(spark, counts):
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_first_last_so_far(spark, counts):
+    got = first_last_so_far(counts, "store_id", "count_date", "item_count", first_as="f", last_as="l")
+    got = first_last_so_far(got, "store_id", "count_date", "item_count", ignore_nulls=True, first_as="fn", last_as="ln")
+    want = spark.sql("""
+        SELECT store_id, location, count_date, item_count, (MIN(r) OVER w).item_count f, (MAX(r) OVER w).item_count l,
+               (MIN(filled) OVER w).item_count fn, (MAX(filled) OVER w).item_count ln
+        FROM (SELECT *, STRUCT(count_date, item_count) r, IF(item_count IS NULL, NULL, STRUCT(count_date, item_count)) filled FROM made_up_counts)
+        WINDOW w AS (PARTITION BY store_id ORDER BY count_date NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+    assert bag(got.collect()) == bag(want.collect())
+
+
 @pytest.mark.parametrize("nulls", ["first", "last"])
 def test_next_value(spark, counts, nulls):
     got = next_value(counts, "store_id", ["count_date"], "item_count", nulls=nulls, out="n", tiebreak=["location"])

@@ -115,7 +115,7 @@ def first_last(df: DataFrame, keys, order: Sequence, value: str, ignore_nulls: b
     and maximum of the ordering struct, a decomposable aggregate joined back on the key, so a
     hot key is reduced in every task instead of sorted in one. ``non_null_as`` names two more
     outputs, the first and last non-NULL values, taken in the same aggregate. ``ignore_nulls``
-    skips NULL values. For values up to each row see :func:`carry_forward`.
+    skips NULL values. For values up to each row see :func:`first_last_so_far`.
     """
     keys = _keys(keys)
     ordering = F.struct(*[F.col(o) for o in order], F.col(value).alias("__v"))
@@ -128,6 +128,23 @@ def first_last(df: DataFrame, keys, order: Sequence, value: str, ignore_nulls: b
     return null_safe_join(df, ends, keys, "left")
 
 
+def first_last_so_far(df: DataFrame, keys, period: str, value: str, ignore_nulls: bool = False,
+                      first_as: str = "first_value", last_as: str = "last_value") -> DataFrame:
+    """First and last ``value`` of each key up to every row's ``period`` (ascending, NULLs first).
+
+    Rows of one period see each other and share one result; among them the smallest value comes
+    first, NULL before all. ``ignore_nulls`` skips NULL values. Rows are reduced to one per key and
+    period before anything is sorted.
+    """
+    keys = _keys(keys)
+    lowest = F.min(value) if ignore_nulls else F.min(F.struct(F.col(value).alias("__v")))["__v"]
+    periods = df.groupBy(*keys, period).agg(lowest.alias("__low"), F.max(value).alias("__high"))
+    upto = Window.partitionBy(*keys).orderBy(F.col(period).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = periods.select(*keys, period, F.first("__low", ignorenulls=ignore_nulls).over(upto).alias(first_as),
+                          F.last("__high", ignorenulls=ignore_nulls).over(upto).alias(last_as))
+    return null_safe_join(df, ends, [*keys, period], "left")
+
+
 def carry_forward(df: DataFrame, keys, period: str, value: str, lowest, highest, first_as: str = "first_good",
                   last_as: str = "last_good", period_as: str = "period_last_good") -> DataFrame:
     """First and last usable ``value`` of each key up to every row, in order of ``period`` and then
