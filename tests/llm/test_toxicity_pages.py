@@ -16,6 +16,15 @@ def test_held_out_accuracy(spark):
     assert kept.columns == docs.columns and not any(r.doc_id % 10 == 0 for r in kept.collect())
 
 
+def test_words_rare_in_the_fitted_texts_count(spark):
+    terms = ["zuxone", "yivtwo", "xoqthree", "wurfour", "vozfive"]  # made up for the test
+    docs = spark.createDataFrame([(k, words(k, 20) + (" " + terms[k // 10 % 5] if k % 10 == 0 else "")) for k in range(2000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(2000)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, max_toxic=15, max_unlabelled=300)
+    scores = [r.score for r in toxicity.with_scores(spark.createDataFrame([(t,) for t in ["", *terms]], "text string").coalesce(1), model).collect()]
+    assert sum(score > scores[0] for score in scores[1:]) >= 4
+
+
 def test_without_labels_nothing_is_toxic(spark):
     rows = documents(spark, odd_texts())
     scored = toxicity.score_toxicity(rows, spark.createDataFrame([], "doc_id long, toxic int")).collect()

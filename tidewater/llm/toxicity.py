@@ -55,34 +55,39 @@ def _distinct(texts: Texts, chosen: np.ndarray | None = None) -> tuple[np.ndarra
     return key >> BUCKET_BITS, key & (1 << BUCKET_BITS) - 1
 
 
-def _sample(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
-    """``toxic boolean, text`` of the training texts, and the share of toxic ones among labelled documents."""
+def _training(documents: DataFrame, labels: DataFrame, max_toxic: int, max_unlabelled: int) -> tuple[DataFrame, DataFrame, float]:
+    """``toxic boolean, text`` of all training texts and of those to fit on, and the share of toxic ones among labelled documents."""
     usable = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = usable.agg(F.avg("toxic")).first()[0] or 0.0
     by_hash = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    toxic = by_hash(usable.filter("toxic = 1").select("doc_id"), MAX_TOXIC).withColumn("toxic", F.lit(True))
-    others = by_hash(documents.filter(F.col("doc_id").isNotNull() & ~held_out()).select("doc_id"), MAX_UNLABELLED).withColumn("toxic", F.lit(False))
+    known = stored(usable.filter("toxic = 1").select("doc_id"), "toxic-ids")  # written so that its size is known
+    open_to_all = documents.filter(F.col("doc_id").isNotNull() & ~held_out())
+    every = open_to_all.join(known.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").select(
+        F.col("_id").isNotNull().alias("toxic"), F.col("text").cast("string").alias("text"))
+    toxic = by_hash(known, max_toxic).withColumn("toxic", F.lit(True))
+    others = by_hash(open_to_all.select("doc_id"), max_unlabelled).withColumn("toxic", F.lit(False))
     # Both lists are limited, so they may be sent to every task.
     picked = F.broadcast(toxic.union(others).withColumnRenamed("doc_id", "_id"))
-    return stored(documents.join(picked, F.col("doc_id") == F.col("_id")).select("toxic", F.col("text").cast("string").alias("text")), "toxicity-sample"), float(prior)
+    return every, stored(documents.join(picked, F.col("doc_id") == F.col("_id")).select("toxic", F.col("text").cast("string").alias("text")), "toxicity-sample"), float(prior)
 
 
-def _counts(sample: DataFrame) -> np.ndarray:
-    """For toxic and unlabelled texts: how many hold each bucket; the last entry is their number."""
+def _counts(texts: DataFrame) -> np.ndarray:
+    """For toxic texts and for all: how many hold each bucket; the last entry is their number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, (1 << BUCKET_BITS) + 1), np.int64)
         for batch in batches:
             toxic = batch.column(0).to_numpy(zero_copy_only=False).astype(bool)
-            for start, stop, texts in slices(batch.column(1), lower=True):
-                owner, bucket = _distinct(texts)
-                for side, flag in enumerate((True, False)):
-                    counts[side, :-1] += np.bincount(bucket[toxic[start:stop][owner] == flag], minlength=1 << BUCKET_BITS)
-                    counts[side, -1] += (toxic[start:stop] == flag).sum()
+            for start, stop, some in slices(batch.column(1), lower=True):
+                owner, bucket = _distinct(some)
+                own = toxic[start:stop]
+                for side, held in enumerate((bucket[own[owner]], bucket)):
+                    np.add.at(counts[side], held, 1)
+                counts[:, -1] += own.sum(), len(own)
         at = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[0, at]), pa.array(counts[1, at])], ["bucket", "toxic", "other"])
 
-    tasks = map_batches(sample, run, "bucket long, toxic long, other long").groupBy("bucket").agg(F.sum("toxic"), F.sum("other"))
+    tasks = map_batches(texts, run, "bucket long, toxic long, other long").groupBy("bucket").agg(F.sum("toxic"), F.sum("other"))
     out = np.zeros((2, (1 << BUCKET_BITS) + 1))
     seen = tasks.filter(f"`sum(toxic)` >= 5 or bucket = {1 << BUCKET_BITS}").toPandas().to_numpy()  # as many rows as buckets at most
     if len(seen):
@@ -116,13 +121,14 @@ def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, st
     return w
 
 
-def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+def train(documents: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_unlabelled: int = MAX_UNLABELLED) -> tuple[np.ndarray, float]:
     """A weight for each bucket, mostly zero, and the intercept.
 
-    Without any toxic example all weights are zero and every text scores 0.
+    All training texts decide which words take part. The weights are fitted on ``max_toxic`` toxic and
+    ``max_unlabelled`` other texts at most. Without any toxic example all weights are zero and every text scores 0.
     """
-    sample, prior = _sample(documents, labels)
-    counts = _counts(sample)
+    every, sample, prior = _training(documents, labels, max_toxic, max_unlabelled)
+    counts = _counts(every)
     sizes = counts[:, -1]
     weights = np.zeros(1 << BUCKET_BITS, np.float32)
     if not sizes.all() or not 0 < prior < 1:
