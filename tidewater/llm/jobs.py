@@ -12,9 +12,12 @@ from tidewater.llm.language_model import score_by_own_model
 from tidewater.llm.mixture import mixing_plan
 from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.page_text import extract_pages
+from tidewater.llm.ranked_search import build_index, search
+from tidewater.llm.repeated_lines import drop_repeated_lines
 from tidewater.llm.repeated_passages import remove_repeats
 from tidewater.llm.token_files import documents_through_files
 from tidewater.llm.toxicity import score_toxicity
+from tidewater.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +73,21 @@ def pages_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats earlier passages, and a digest of what is left."""
     return remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_nearest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, to find leaked test passages."""
+    return search(build_index(_table(spark, tables_dir, "documents")), _table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of lines and of those dropped, and a digest of what is left of each document."""
+    return drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def embeddings_whitened(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each vector and component, with the component's share and the result's error."""
+    found = whiten(_table(spark, tables_dir, "embeddings"))
+    each = found.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error",
+                        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "own"))
+    return each.select("vec_id", (F.col("place") + 1).cast("int").alias("component"), "n", "deviation", "own.whitened", "own.explained", "identity_error")
