@@ -26,34 +26,27 @@ def test_customer_jobs_match_sql(spark, mid_dir, job, sql):
 
 def brute_force_apply(dim_rows, update_rows):
     """Sequential reading of the type 2 rules, one update at a time."""
-    versions = [list(r) for r in sorted(set(dim_rows), key=repr)]
-    current = {}
-    open_by_key = defaultdict(list)
-    for v in versions:
-        if v[3] is None:
-            open_by_key[v[0]].append(v)
-    starts = defaultdict(list)
-    for v in versions:
-        starts[v[0]].append(v[2])
-    for k, rows in open_by_key.items():
-        rows.sort(key=lambda v: (v[2], "{}" if v[1] is None else '{"customer_loc":' + repr(v[1])))
-        for older in rows[:-1]:
-            older[3] = min(s for s in starts[k] if s > older[2])
-        current[k] = rows[-1]
+    history = defaultdict(list)
+    for row in sorted(set(dim_rows), key=lambda r: (r[2], r[3] or dt.date.max, r[1] or "")):
+        history[row[0]].append(list(row))
+    for versions in history.values():
+        for v in versions:
+            later = [w[2] for w in versions if w[2] > v[2]]
+            if v[3] is None and later:
+                v[3] = min(later)
     batches = defaultdict(lambda: defaultdict(set))
     for k, loc, eff, _exp, b in update_rows:
         batches[b][(k, eff)].add(loc)
     for b in sorted(batches):
-        ups = sorted((k, eff, next(iter(locs))) for (k, eff), locs in batches[b].items() if len(locs) == 1)
-        for k, eff, loc in ups:
-            cur = current.get(k)
-            if cur is None or (eff > cur[2] and loc != cur[1]):
-                if cur is not None:
-                    cur[3] = eff
-                new = [k, loc, eff, None]
-                versions.append(new)
-                current[k] = new
-    return [tuple(v) for v in versions]
+        for k, eff, loc in sorted((k, eff, next(iter(locs))) for (k, eff), locs in batches[b].items() if len(locs) == 1):
+            versions = history[k]
+            current = next((v for v in versions if v[3] is None), None)
+            if any(eff <= v[2] or (v[3] is not None and eff < v[3]) for v in versions) or (current and current[1] == loc):
+                continue
+            if current:
+                current[3] = eff
+            versions.append([k, loc, eff, None])
+    return [tuple(v) for versions in history.values() for v in versions]
 
 
 def _load(tables_dir):
@@ -81,7 +74,7 @@ def test_apply_laws(spark, request, which):
     for r in rows:
         per_key[r.customer_id].append(r)
     for versions in per_key.values():
-        assert sum(v.customer_expiration_date is None for v in versions) == 1
+        assert sum(v.customer_expiration_date is None for v in versions) <= 1
         spans = sorted((v.customer_effective_date, v.customer_expiration_date or dt.date.max) for v in versions)
         for (s1, e1), (s2, _e2) in zip(spans, spans[1:]):
             assert e1 <= s2
@@ -110,6 +103,19 @@ def test_only_later_and_different_updates_open_a_version(spark):
         (2, "west", day(5), None)])
 
 
+def test_open_version_followed_by_a_closed_one(spark):
+    columns = "customer_id bigint, customer_loc string, customer_effective_date date, customer_expiration_date date"
+    day = lambda year, month=1: dt.date(year, month, 1)
+    stored = [  # made up for the test: customers 1 and 3 were loaded with a version too many
+        (1, "a", day(2020), None), (1, "b", day(2021), day(2022)), (2, "a", day(2020), day(2023)),
+        (3, "a", day(2019), day(2024)), (3, "b", day(2020), day(2021))]
+    updates = [(who, "c", day(2021, 6), None, 1) for who in (1, 2, 3)] + [(who, "c", day(2023), None, 2) for who in (1, 2, 3)]
+    out = scd2_apply(spark.createDataFrame(stored, columns), spark.createDataFrame(updates, columns + ", batch_id int"), customers.SPEC)
+    assert bag(out.collect()) == bag([
+        (1, "a", day(2020), day(2021)), (1, "b", day(2021), day(2022)), (1, "c", day(2023), None),
+        (2, "a", day(2020), day(2023)), (2, "c", day(2023), None), *stored[3:]])
+
+
 @pytest.mark.parametrize("job", [customers.customer_current_locations, customers.customer_location_as_of])
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
 def test_lookups_give_one_row_per_key(spark, request, which, job):

@@ -58,3 +58,18 @@ def test_scans_read_only_needed_columns(spark, small_dir, job, columns):
 def test_fleet_register_is_broadcast(spark, small_dir):
     plan = plan_text(flights.flights_with_aircraft(spark, small_dir))
     assert "BroadcastHashJoin" in plan
+
+
+def test_history_is_shuffled_once_and_folded_once(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(customers.updated_dimension(spark, small_dir)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    scan = next(k for k, line in enumerate(plan) if "FileScan" in line and "customer_expiration_date" in line)
+    depth = lambda line: re.search(r"[^ :+\-|]", line).start()
+    above, shuffles = depth(plan[scan]), 0
+    for line in reversed(plan[:scan]):
+        if depth(line) < above:
+            above, shuffles = depth(line), shuffles + ("Exchange hash" in line)
+    assert shuffles == 1 and sum(line.count("aggregate(") for line in plan) == 1

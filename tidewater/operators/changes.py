@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+BATCH_COLUMNS = ("opened_batch", "closed_batch")
+
+
 @dataclass(frozen=True)
 class Scd2Spec:
     """Column roles of a history dimension and its updates."""
@@ -103,90 +106,76 @@ def clean_updates(updates: DataFrame, spec: Scd2Spec) -> tuple[DataFrame, DataFr
 
 
 def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
-    """Apply update batches to the dimension as type 2 changes.
-
-    Batches apply in batch order and, within a batch, by effective date, each against the
-    version current at that moment: an update is skipped when its date is not later than the
-    current version's effective date or its tracked values equal the current ones (NULL equals
-    NULL); otherwise the current version is closed at the update's date and a new open version
-    starts. A key without a current version gets a new one
-    unless the update is dated before the end of its last closed version. Closed versions are passed
-    through untouched; exact duplicate dimension rows count once; conflicting updates (see
-    :func:`clean_updates`) are not applied. Should a key hold several open rows, the latest is
-    current and each older one is closed where the key's next version starts.
-
-    The per-key sequence is a fold, run inside Spark with ``aggregate`` over the key's sorted
-    updates. After :func:`clean_updates` a key holds at most one update per batch and date, so
-    the array per key is bounded by batches times distinct dates however many rows the feed
-    repeats. Only current versions and updated keys are shuffled.
+    """Apply update batches to the dimension as type 2 changes; one row per resulting version.
+
+    A stored open version that a later version of its key follows is first closed where that one
+    starts. Closed versions never change. Batches apply in batch order and, within a batch, by
+    effective date. An update is skipped when it is dated no later than its key's latest
+    effective date or before any expiration of its key, or when its tracked values equal those of the open
+    version (NULL equals NULL). Otherwise the open version, if there is one, is closed at the update's
+    date and a new open version starts. Conflicting updates (see :func:`clean_updates`) do not apply,
+    and exact duplicate dimension rows count once.
+    """
+    return scd2_trace(dim, updates, spec).select(*spec.dim_columns)
+
+
+def scd2_trace(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Like :func:`scd2_apply`, with ``opened_batch`` and ``closed_batch``, the batches that
+    opened and closed each version, and ``live``.
+
+    If ``dim`` has the two batch columns, they are carried on; they are NULL for what was opened or
+    closed without an update. ``live`` versions are all that further updates of their key depend on:
+    those with its latest effective date or its latest expiration.
+
+    Versions and updates are gathered per key, repeats removed before the shuffle, and the updates are
+    folded over the versions inside Spark. A key has one version per effective date and at most one
+    update per batch and date, so its arrays are bounded however many rows repeat. The
+    dimension is shuffled once.
     """
-    dim = dim.select(*spec.dim_columns).dropDuplicates()
     applicable, _ = clean_updates(updates, spec)
-    vals_type = ", ".join(f"`{c}`: {updates.schema[c].dataType.simpleString()}" for c in spec.tracked)
-    eff_type = updates.schema[spec.effective].dataType.simpleString()
-
-    seq = (applicable
-           .select(spec.key, F.struct(F.col(spec.batch).alias("b"), F.col(spec.effective).alias("e"),
-                                      _value_text(spec.tracked).alias("t"),
-                                      F.struct(*[F.col(c) for c in spec.tracked]).alias("v")).alias("u"))
-           .groupBy(spec.key).agg(F.array_sort(F.collect_list("u")).alias("ups")))
-
-    # Open rows per key, oldest first. The last one is the current version; an older open row
-    # (a load error) is closed where the key's next version starts, so intervals never overlap.
-    open_rows = dim.filter(F.col(spec.expiration).isNull())
-    by_age = Window.partitionBy(spec.key).orderBy(F.col(spec.effective).asc(), _value_text(spec.tracked).asc())
-    open_rows = open_rows.withColumn("__next", F.lead(spec.effective).over(by_age))
-    cur = open_rows.filter(F.col("__next").isNull()).select(
-        spec.key, F.col(spec.effective).alias("__cur_e"), _value_text(spec.tracked).alias("__cur_t"))
-    # Without a current version, history goes on where the last closed version ended.
-    closed = dim.groupBy(spec.key).agg(F.max(spec.expiration).alias("__closed"))
-    keyed = seq.join(cur, spec.key, "left").join(closed, spec.key, "left")
-
-    out_type = f"array<struct<e: {eff_type}, v: struct<{vals_type}>>>"
-    init = F.struct(F.col("__cur_e").alias("e"), F.col("__cur_t").alias("t"),
-                    F.col("__cur_e").isNotNull().alias("has"), F.array().cast(out_type).alias("out"))
-
-    def step(acc, u):
-        free = F.col("__closed").isNull() | (u["e"] >= F.col("__closed"))
-        applies = (~acc["has"] & free) | (acc["has"] & (u["e"] > acc["e"]) & (u["t"] != acc["t"]))
-        taken = F.struct(u["e"].alias("e"), u["t"].alias("t"), F.lit(True).alias("has"),
-                         F.concat(acc["out"], F.array(F.struct(u["e"].alias("e"), u["v"].alias("v")))).alias("out"))
-        return F.when(applies, taken).otherwise(acc)
-
-    folded = keyed.select(spec.key, "__cur_e", F.aggregate("ups", init, step)["out"].alias("out")) \
-                  .filter(F.size("out") > 0)
-
-    new_versions = (folded
-                    .select(spec.key, F.inline(F.transform(
-                        "out", lambda x, i: F.struct(
-                            x["e"].alias("__e"), x["v"].alias("__v"),
-                            F.get(F.col("out"), i + 1)["e"].alias("__x")))))
-                    .select(spec.key, *[F.col(f"__v.{c}").alias(c) for c in spec.tracked],
-                            F.col("__e").alias(spec.effective), F.col("__x").alias(spec.expiration)))
-
-    # The current version of an updated key closes at the key's first applied change; closed
-    # history passes through unchanged.
-    closing = folded.filter(F.col("__cur_e").isNotNull()).select(
-        F.col(spec.key).alias("__k"), "__cur_e", F.get(F.col("out"), 0)["e"].alias("__close_at"))
-    closed_history = dim.filter(F.col(spec.expiration).isNotNull())
-    exp_type = dim.schema[spec.expiration].dataType
-    # An older open row closes where the key's next version of any kind starts. Such rows are
-    # rare, so only they are joined against the dimension's effective dates.
-    older = open_rows.filter(F.col("__next").isNotNull()).select(
-        F.col(spec.key).alias("__ok"), F.col(spec.effective).alias("__oe"))
-    starts = dim.select(F.col(spec.key).alias("__sk"), F.col(spec.effective).alias("__se"))
-    repair = (older.join(starts, (older["__ok"] == starts["__sk"]) & (starts["__se"] > older["__oe"]), "inner")
-                   .groupBy("__ok", "__oe").agg(F.min("__se").alias("__repair_at")))
-    open_after = (open_rows
-                  .join(closing, (open_rows[spec.key] == closing["__k"])
-                        & (open_rows[spec.effective] == closing["__cur_e"]) & open_rows["__next"].isNull(), "left")
-                  .join(repair, (open_rows[spec.key] == repair["__ok"])
-                        & (open_rows[spec.effective] == repair["__oe"]), "left")
-                  .select(*[open_rows[c] for c in spec.dim_columns if c != spec.expiration],
-                          F.coalesce(F.col("__repair_at").cast(exp_type), F.col("__close_at").cast(exp_type))
-                          .alias(spec.expiration))
-                  .select(*spec.dim_columns))
-    return closed_history.unionByName(open_after).unionByName(new_versions.select(*spec.dim_columns))
+    date, batch = dim.schema[spec.effective].dataType, updates.schema[spec.batch].dataType
+    values = F.struct(*[F.col(c).alias(c) for c in spec.tracked]).alias("v")
+    traced = [(F.col(c) if c in dim.columns else F.lit(None)).cast(batch).alias(c) for c in BATCH_COLUMNS]
+    version = F.struct(F.col(spec.effective).alias("e"), _value_text(spec.tracked).alias("t"), F.col(spec.expiration).alias("x"), values, *traced)
+    update = F.struct(F.col(spec.batch).alias("b"), F.col(spec.effective).cast(date).alias("e"), _value_text(spec.tracked).alias("t"), values)
+    stored = dim.groupBy(spec.key).agg(F.array_sort(F.collect_set(version)).alias("_stored"))
+    sequence = applicable.groupBy(spec.key).agg(F.array_sort(F.collect_list(update)).alias("_updates"))
+    keyed = stored.join(sequence, spec.key, "full_outer")
+
+    def version_of(source: Column, expiration: Column, opened: Column, closed: Column) -> Column:
+        end = expiration.cast(dim.schema[spec.expiration].dataType)
+        return F.struct(source["e"].alias("e"), end.alias("x"), source["t"].alias("t"), source["v"].alias("v"),
+                        opened.alias(BATCH_COLUMNS[0]), closed.alias(BATCH_COLUMNS[1]))
+
+    def ended(v: Column, place: Column) -> Column:
+        later = F.get(F.filter("_stored", lambda w: w["e"] > v["e"]), F.lit(0))["e"]
+        not_last = F.when(place < F.size("_stored") - 1, v["e"])  # of versions from the same date, one stays open
+        return version_of(v, F.when(v["x"].isNull(), F.coalesce(later, not_last)).otherwise(v["x"]), v[BATCH_COLUMNS[0]], v[BATCH_COLUMNS[1]])
+
+    mended = keyed.select(spec.key, F.transform("_stored", ended).alias("_stored"), F.coalesce("_updates", F.array()).alias("_updates"))
+    last = F.try_element_at("_stored", F.lit(-1))
+    start = F.struct(last["e"].alias("e"), F.array_max("_stored.x").cast(date).alias("x"), last["t"].alias("t"),
+                     (last["e"].isNotNull() & last["x"].isNull()).alias("open"), F.slice("_updates", 1, 0).alias("taken"))
+
+    def step(state: Column, u: Column) -> Column:
+        late_enough = F.coalesce(u["e"] > state["e"], F.lit(True)) & F.coalesce(u["e"] >= state["x"], F.lit(True))
+        changed = ~F.coalesce(state["open"] & (u["t"] == state["t"]), F.lit(False))
+        after = F.struct(u["e"].alias("e"), u["e"].alias("x"), u["t"].alias("t"), F.lit(True).alias("open"),
+                         F.concat(state["taken"], F.array(u)).alias("taken"))
+        return F.when(late_enough & changed, after).otherwise(state)
+
+    folded = mended.select(spec.key, "_stored", F.aggregate("_updates", start, step)["taken"].alias("_taken"))
+    following = lambda place: F.get("_taken", place)
+    closed = F.transform("_stored", lambda v: F.when(v["x"].isNull(), version_of(
+        v, following(F.lit(0))["e"], v[BATCH_COLUMNS[0]], following(F.lit(0))["b"])).otherwise(v))
+    opened = F.transform("_taken", lambda u, k: version_of(u, following(k + 1)["e"], u["b"], following(k + 1)["b"]))
+    history = folded.select(spec.key, F.concat(F.coalesce(closed, F.slice(opened, 1, 0)), opened).alias("_all"))
+    highest = history.select(spec.key, "_all", F.array_max("_all.e").alias("_latest"), F.array_max("_all.x").alias("_end"))
+    # Every key has a version. The outer form keeps Spark from testing that by computing the fold once more.
+    rows = highest.select(spec.key, "_latest", "_end", F.inline_outer("_all"))
+    live = (F.col("e") == F.col("_latest")) | F.coalesce(F.col("x") == F.col("_end"), F.lit(False))
+    return rows.select(spec.key, *[F.col(f"v.{c}").alias(c) for c in spec.tracked], F.col("e").alias(spec.effective),
+                       F.col("x").alias(spec.expiration), *BATCH_COLUMNS, live.alias("live"))
 
 
 def history_integrity(dim: DataFrame, spec: Scd2Spec) -> DataFrame:
