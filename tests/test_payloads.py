@@ -1,6 +1,11 @@
+import json
+from collections import Counter, defaultdict
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, bag
+from tidewater.operators.nested import field_report
 from tidewater.plans import payloads
 
 CASES = [
@@ -24,3 +29,50 @@ CASES = [
 def test_payload_jobs_match_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_matches_sql(job(spark, tables), tables, sql)
+
+
+def json_kind(value) -> str:
+    return {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}[type(value)]
+
+
+def item_fields(item, prefix=""):
+    for name, value in item.items() if isinstance(item, dict) else ():
+        yield prefix + name, json_kind(value)
+        yield from item_fields(value, prefix + name + ".")
+
+
+def plain_field_report(rows):
+    """The report over ``(list name, item)`` pairs."""
+    items, counts, nulls, kinds = Counter(), Counter(), Counter(), defaultdict(set)
+    for name, item in rows:
+        items[name] += 1
+        found = set(item_fields(item))
+        counts.update({(name, field) for field, _ in found})
+        for field, kind in found:
+            nulls[name, field] += kind == "null"
+            kinds[name, field] |= {kind} - {"null"}
+    return [(*key, items[key[0]], n, nulls[key], ",".join(sorted(kinds[key])) or None) for key, n in counts.items()]
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_field_report_names_every_field(spark, request, which):
+    tables = request.getfixturevalue(which)
+    bodies = {(r.site_name, r.endpoint, r.body) for r in spark.read.parquet(f"{tables}/api_payloads.parquet").collect() if r.status_code == 200 and r.endpoint.startswith("lists/")}
+    rows = []
+    for _, endpoint, body in bodies:
+        try:
+            parsed = json.loads(body or "")
+        except ValueError:
+            continue
+        rows += [(endpoint[len("lists/"):], item) for item in (parsed.get("value") or [] if isinstance(parsed, dict) else [])]
+    out = payloads.list_field_report(spark, tables)
+    assert bag(out.collect()) == bag(plain_field_report(rows))
+
+
+def test_field_report_of_odd_items(spark):
+    # Made-up items: deep objects, a name with a dot, mixed types, other letter case and items that are no objects.
+    deep = {"a": {"b": {"c": {"d": {"e": {"f": {}}}}}}}
+    items = [deep, {"a.b": 1, "a": {"b": None}}, {"A": [1, {"x": 1}], "n": 1.5}, {"n": "1", "t": True}, {"n": 10**30}, 7, None, {}]
+    frame = spark.createDataFrame([("l", json.dumps(i)) for i in items], "list string, text string")
+    report = field_report(frame.select("list", F.parse_json("text").alias("item")), "list")
+    assert bag(report.collect()) == bag(plain_field_report([("l", i) for i in items]))

@@ -94,15 +94,12 @@ def clean_updates(updates: DataFrame, spec: Scd2Spec) -> tuple[DataFrame, DataFr
 
     Exact repeats within a batch collapse to one; a ``(batch, key, effective)`` group holding
     different tracked values is a conflict and none of its rows applies. Returns
-    ``(applicable, conflict_groups)``. Both steps are hash aggregations with partial
-    aggregation (a distinct, then a count per group), so repeated rows collapse in each task.
+    ``(applicable, conflict_groups)``. Each task keeps only a group's distinct values before the shuffle.
     """
     group = [spec.batch, spec.key, spec.effective]
-    distinct = updates.select(*group, *spec.tracked).distinct()
-    counts = distinct.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
-    conflicts = counts.filter(F.col("__n") > 1).select(*group)
-    applicable = distinct.join(conflicts, group, "left_anti")
-    return applicable, conflicts
+    values = updates.groupBy(*group).agg(F.collect_set(F.struct(*spec.tracked)).alias("_values"))
+    applicable = values.filter(F.size("_values") == 1).select(*group, *[F.get("_values", F.lit(0))[c].alias(c) for c in spec.tracked])
+    return applicable, values.filter(F.size("_values") > 1).select(*group)
 
 
 def scd2_apply(dim: DataFrame, updates: DataFrame, spec: Scd2Spec) -> DataFrame:

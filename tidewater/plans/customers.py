@@ -18,10 +18,14 @@ from tidewater.operators.sets import table_diff, union_all
 from tidewater.plans.orders import order_lines_typed
 from tidewater.sources.files import external_table, read_table
 from tidewater.sources.storage import run_folder
+from tidewater.streaming.history import follow_updates
+from tidewater.streaming.ingest import stream_files
 
 SPEC = Scd2Spec(key="customer_id", tracked=("customer_loc",), effective="customer_effective_date",
                 expiration="customer_expiration_date", batch="batch_id")
 DIM_COLUMNS = SPEC.dim_columns
+UPDATE_SCHEMA = ("customer_id bigint, customer_loc string, customer_effective_date date, customer_expiration_date date, "
+                 "batch_id int, received_at timestamp")
 DEFAULT_AS_OF = dt.date(2024, 10, 1)
 
 
@@ -55,6 +59,16 @@ def customer_scd2_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_customer_updates(spark, tables_dir)
 
 
+def customer_history_from_files(spark: SparkSession, dim: DataFrame, landing: str, folder: str) -> DataFrame:
+    """The history of ``dim`` after all update batches that have landed, one file for each batch.
+
+    ``opened_batch`` and ``closed_batch`` tell which batch opened and closed a version. Call it again
+    with the same ``folder`` when more files have landed, or after a failure.
+    """
+    updates = stream_files(spark, landing, UPDATE_SCHEMA, fmt="parquet", recursiveFileLookup="true")
+    return follow_updates(updates, dim.select(*DIM_COLUMNS), SPEC, folder)
+
+
 def updated_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension after all batches, computed where it is needed; nothing is written."""
     return scd2_apply(_dim(spark, tables_dir), _updates(spark, tables_dir), SPEC).select(*DIM_COLUMNS)

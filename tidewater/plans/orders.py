@@ -7,6 +7,7 @@ quantities parsed, unparseable values NULL.
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,8 @@ from tidewater.operators.projection import load_rules
 from tidewater.operators.quality import check_rules, quarantine
 from tidewater.sources.files import csv_roundtrip, external_table, overwrite_table, read_table
 from tidewater.sources.storage import run_folder
+from tidewater.streaming.ingest import stream_files
+from tidewater.streaming.once import publish_once, with_late_repeats
 
 # The 24 business columns of a landed order file, all text, in file order.
 ORDER_TEXT_COLUMNS = [
@@ -66,6 +69,19 @@ def typed_order_lines(feed: DataFrame) -> DataFrame:
     return first.select(*cols, "landed_at")
 
 
+def order_lines_from_files(spark: SparkSession, landing: str, folder: str, repeat_days: int = 14, max_files: int = 50) -> DataFrame:
+    """Order lines of all files that have landed, each once, though files repeat lines or are sent again.
+
+    Lines are remembered for ``repeat_days``; those that come again later are published once more,
+    with ``late_repeat`` set. Lines without an order id are left out. Call it again with the same
+    ``folder`` when more files have landed, or after a failure; at most ``max_files`` are taken at once.
+    """
+    lines = stream_files(spark, landing, ORDER_FEED_SCHEMA, fmt="parquet", max_files=max_files, recursiveFileLookup="true")
+    named = lines.filter(~is_blank("order_id")).select("row_id", "source_file", "landed_at", "order_id", "order_date", "customer_id", "product_id", "sales", "quantity")
+    published = publish_once(named, "row_id", "source_file", "landed_at", folder, dt.timedelta(days=repeat_days))
+    return with_late_repeats(published, "row_id", "source_file", "landed_at")
+
+
 def order_lines_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed order text cast to one typed order-line table."""
     return typed_order_lines(order_feed(spark, tables_dir))
