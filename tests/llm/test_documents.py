@@ -155,6 +155,14 @@ def test_mixture_meets_targets(spark):
     assert mixture.mix_documents(rows).count() == sum(r.copies for r in plan)
 
 
+def test_mixture_counts_repeated_rows_as_one_document(spark):
+    rows = [(k % 200, words(k % 200, 20)) for k in range(260)] + [(1, "another text of this id"), (None, "x y"), (None, "x y")]
+    table = documents(spark, rows, lambda i: "one" if i % 2 else "two")
+    mixed = Counter((r.doc_id, r.text) for r in mixture.mix_documents(table).collect())
+    once = Counter((r.doc_id, r.text) for r in mixture.mix_documents(documents(spark, sorted(set(rows), key=repr), lambda i: "one" if i % 2 else "two")).collect())
+    assert mixed == once and max(mixed.values()) <= 3
+
+
 def test_repeated_passages(docs):
     got, seen = by_id(repeated_passages.remove_repeats(docs, with_text=True)), set()
     for i, text in sorted((x for x in odd_texts() if x[0] is not None)):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import checkpoint
+from tidewater.llm.storage import checkpoint, stored
 
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
@@ -55,14 +55,15 @@ def mixing_plan(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_co
     take part but add nothing.
     """
     sized = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size"))
-    return _copies(sized, weights, max_copies, seed)
+    return _copies(sized, ["doc_id"], weights, max_copies, seed)
 
 
-def _copies(sized: DataFrame, weights: tuple[int, ...], max_copies: int, seed: int) -> DataFrame:
-    # Sort globally, then number the rows: the partition's number is in the upper bits.
+def _copies(sized: DataFrame, keys: list[str], weights: tuple[int, ...], max_copies: int, seed: int) -> DataFrame:
+    """The rows with ``source_size, target, copies``; ``keys`` tell documents apart."""
     others = [c for c in sized.columns if c not in ("source", "size")]
-    spread = sized.withColumn("_spread", F.xxhash64(F.lit(seed), *others))
-    order = [F.col("source").isNull(), F.col("source"), F.col("size"), F.col("_spread"), *map(F.col, others)]
+    # Sort globally, then number the rows: the partition's number is in the upper bits.
+    spread = sized.withColumn("_spread", F.xxhash64(F.lit(seed), *keys))
+    order = [F.col("source").isNull(), F.col("source"), F.col("size"), F.col("_spread"), *map(F.col, keys)]
     line = checkpoint(spread.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()))
     part = F.shiftright("_row", 33)
     parts = line.groupBy("source", part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"), F.sum("size").alias("_size"))
@@ -86,13 +87,19 @@ def mix_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_
 
     Rows that repeat both ``doc_id`` and ``text`` count as one document.
     """
-    columns = documents.columns
-    keys = {"_id": F.col("doc_id"), "_text": F.xxhash64("text")}
-    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_doc"), *[c.alias(n) for n, c in keys.items()],
-                              F.col("source").cast("string").alias("source"), word_count().alias("size"))
-    sized = packed.groupBy("_id", "_text").agg(F.min("source").alias("source"), F.max("size").alias("size"))
-    plan = _copies(sized, weights, max_copies, seed).filter("copies > 0").select(
-        F.col("_id").alias("_i"), F.col("_text").alias("_t"), "copies")
-    single = packed.groupBy("_id", "_text").agg(F.first("_doc").alias("_doc"))
-    taken = single.join(plan, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_text") == F.col("_t")))
-    return taken.select("_doc", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    keyed = documents.select(F.struct(*columns).alias("_doc"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
+    sized = documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"), F.col("source").cast("string").alias("source"), word_count().alias("size"))
+    # Whole documents meet only the plan, which has ids, hashes and numbers; of documents that occur on several rows, one row is chosen.
+    counted = sized.groupBy("_id", "_text").agg(F.min("source").alias("source"), F.max("size").alias("size"), F.count(F.lit(1)).alias("_rows"))
+    plan = stored(_copies(counted, ["_id", "_text"], weights, max_copies, seed).filter("copies > 0").select(
+        F.col("_id").alias("_i"), F.col("_text").alias("_t"), "_rows", "copies"), "mixing-plan")
+
+    def taken(which: str) -> DataFrame:
+        return keyed.join(plan.filter(which), F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_text") == F.col("_t")))
+
+    chosen = taken("_rows = 1").select("_doc", "copies")
+    if plan.filter("_rows > 1").head(1):
+        repeated = taken("_rows > 1").groupBy("_i", "_t").agg(F.first("_doc").alias("_doc"), F.first("copies").alias("copies"))
+        chosen = chosen.unionByName(repeated.select("_doc", "copies"))
+    return chosen.select("_doc", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
