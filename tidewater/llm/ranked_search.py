@@ -31,7 +31,7 @@ from tidewater.sources.storage import run_folder
 
 TOP = 20
 # Queries searched for at once, and terms that a task gathers before it writes them as strata.
-BLOCK, FLUSH = 256, 4_000_000
+BLOCK, FLUSH = 256, 2_000_000
 _LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _TERM_BYTES = np.where(_LETTERS, LOWER, 0x20).astype(np.uint8)
 STRATA = "m long, doc_ids array<long>, terms array<long>, counts array<int>, sizes array<int>, places array<int>"
