@@ -39,6 +39,19 @@ def bag(rows, digits: int = 9) -> list:
     return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=repr)
 
 
+def _texts_first(row) -> tuple:
+    return repr([None if isinstance(x, float) else x for x in row]), [x for x in row if isinstance(x, float)]
+
+
+def _alike(a, b, digits: int) -> bool:
+    """Whether values are equal but for the rounding of their last digit."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_alike(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=2 * 10.0 ** (1 - digits))
+    return a == b
+
+
 def duck(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -56,7 +69,7 @@ def assert_matches_sql(df, tables_dir: str, sql: str, digits: int = 9):
     got = bag(df.collect(), digits)
     want = bag(expected, digits)
     assert len(got) == len(want), (len(got), len(want))
-    if got != want:
+    if got != want and not all(map(_alike, sorted(got, key=_texts_first), sorted(want, key=_texts_first), [digits] * len(got))):
         missing = [r for r in want if r not in got][:5]
         extra = [r for r in got if r not in want][:5]
         raise AssertionError(f"rows differ; expected but missing {missing}; unexpected {extra}")

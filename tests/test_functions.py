@@ -191,8 +191,8 @@ def test_small_operators(spark):
     from tidewater.sources.files import typed_table
     lookup = typed_table(spark, [("N", 0.0), ("E", 90.0)], [("abbr", "string", False), ("deg", "double")])
     assert lookup.schema.simpleString() == "struct<abbr:string,deg:double>" and not lookup.schema["abbr"].nullable
-    inferred = typed_table(spark, [("Mary", 15)], ["name", "age"])
-    assert inferred.schema.simpleString() == "struct<name:string,age:bigint>"
+    inferred = typed_table(spark, [("pier B", 7)], ["stand", "gates"])
+    assert inferred.schema.simpleString() == "struct<stand:string,gates:bigint>"
     widened = add_null_columns(lookup, {"retired": "date", "deg": "double"})
     assert widened.schema["retired"].dataType.simpleString() == "date" and widened.columns == ["abbr", "deg", "retired"]
     stamped = add_context(lookup, "site-a", dt.datetime(2025, 1, 1)).first()

@@ -74,9 +74,9 @@ def normalized_heading(heading) -> Column:
     """``heading - 360 * floor(heading / 360)`` in ``[0, 360]``; NULL for NaN, infinity, NULL."""
     h = _col(heading).cast("double")
     finite = ~F.isnan(h) & (F.abs(h) < F.lit(float("inf")))
-    wrapped = F.when(F.abs(h) < F.lit(1e15), h - F.lit(360.0) * F.floor(h / F.lit(360.0)).cast("double")) \
-               .otherwise(F.pmod(h, F.lit(360.0)))
-    return F.when(finite, wrapped)
+    turns = h / F.lit(360.0)
+    whole = F.when(F.abs(turns) < F.lit(2.0**53), F.floor(turns).cast("double")).otherwise(turns)  # larger ones have no fraction
+    return F.when(finite, h - F.lit(360.0) * whole)
 
 
 def sector_index(heading) -> Column:

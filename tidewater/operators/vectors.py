@@ -1,8 +1,8 @@
 """Labelled feature vectors: conversion, column statistics and correlation matrices.
 
 Statistics use MLlib's ``Summarizer`` (one distributed aggregation) and ``Correlation``
-(Pearson by a distributed Gram matrix). Spearman correlation ranks values by how often each
-occurs, so that common values are no load. Only the Pearson matrix, sized by the vector width
+(a distributed Gram matrix). For Spearman correlation, values are first replaced by ranks, found from how
+often each occurs, so that common values are no load. Only the correlation matrix, sized by the vector width
 and not by the data, is brought to the driver.
 """
 
@@ -15,15 +15,18 @@ from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.sources.storage import stored
+
 
 def sparse_to_dense_array(indices, values, size: int) -> Column:
     """A dense ``array<double>`` of width ``size`` from zero-based ``indices`` and their
     ``values``; absent positions are 0. An index outside the width raises an error."""
     at = F.col(indices) if isinstance(indices, str) else indices
-    m = F.map_from_arrays(at, (F.col(values) if isinstance(values, str) else values).cast("array<double>"))
-    dense = F.array(*[F.coalesce(F.try_element_at(m, F.lit(i)), F.lit(0.0)) for i in range(size)])
     outside = (F.array_max(at) >= size) | (F.array_min(at) < 0)
-    return F.when(outside, F.raise_error(F.concat(F.lit(f"index outside a vector of width {size}: "), at.cast("string")))).otherwise(dense)
+    # Checked where the map is built, which Spark does once for all positions.
+    problem = F.raise_error(F.concat(F.lit(f"index outside a vector of width {size}: "), at.cast("string"))).cast("array<int>")
+    m = F.map_from_arrays(F.when(outside, problem).otherwise(at.cast("array<int>")), (F.col(values) if isinstance(values, str) else values).cast("array<double>"))
+    return F.array(*[F.coalesce(F.try_element_at(m, F.lit(i)), F.lit(0.0)) for i in range(size)])
 
 
 def to_vector(indices, values, size: int) -> Column:
@@ -62,9 +65,10 @@ def correlation_matrix(df: DataFrame, column: str = "features", method: str = "p
     ``method`` is 'pearson' or 'spearman'. Undefined cells (a constant dimension) are NULL; the
     diagonal is always 1.0.
     """
-    if method == "spearman":
-        return rank_correlation(df, column)
-    matrix = Correlation.corr(df.select(column), column, method).head()[0].toArray()
+    vectors = rank_vectors(df, column) if method == "spearman" else df.select(column)
+    if vectors.isEmpty():
+        return df.sparkSession.createDataFrame([], "i int, j int, corr double")
+    matrix = Correlation.corr(vectors, column).head()[0].toArray()
     n = matrix.shape[0]
     rows = []
     for i in range(n):
@@ -91,37 +95,29 @@ def _value_ranks(counts: DataFrame) -> DataFrame:
         "dim", "value", "times", (F.col("lower") + F.col("inside") + (F.col("times") + 1) / 2).alias("rank"))
 
 
-def rank_correlation(df: DataFrame, column: str = "features") -> DataFrame:
-    """All-pairs Spearman correlation as rows ``(i, j, corr)``, tied values sharing their average rank.
+def rank_vectors(df: DataFrame, column: str = "features") -> DataFrame:
+    """The vectors with each value replaced by its rank in its dimension, for rank correlation.
 
-    Values are ranked by counts per distinct value. Ranks are measured from the rank of zero,
-    which changes no correlation and lets zeros be counted instead of moved.
+    Tied values share their average rank. Values are ranked by counts per distinct value. Ranks are measured from
+    the rank of zero, which changes no correlation and lets zeros be counted instead of moved; a dimension
+    whose values are all equal is zero throughout.
     """
     array = vector_to_array(F.col(column))
     rows, width = df.agg(F.count(column), F.max(F.size(array))).first()
-    if not rows:
-        return df.sparkSession.createDataFrame([], "i int, j int, corr double")
     numbered = df.select(F.monotonically_increasing_id().alias("row"), array.alias("a"))
     entries = numbered.select("row", F.posexplode("a").alias("dim", "value")).filter("value <> 0")
     counts = entries.groupBy("dim", "value").agg(F.count(F.lit(1)).alias("times"))
-    dims = df.sparkSession.range(width).select(F.col("id").cast("int").alias("dim"))
+    dims = df.sparkSession.range(width or 0).select(F.col("id").cast("int").alias("dim"))
     zeros = dims.join(counts.groupBy("dim").agg(F.sum("times").alias("filled")), "dim", "left").select(
         "dim", F.lit(0.0).alias("value"), (F.lit(rows) - F.coalesce("filled", F.lit(0))).alias("times"))
     ranks = _value_ranks(counts.union(zeros))
-    ranks = ranks.join(ranks.filter("value = 0").select("dim", F.col("rank").alias("zero")), "dim").select(
-        "dim", "value", "times", (F.col("rank") - F.col("zero")).alias("x"))
-    sums = ranks.groupBy("dim").agg(F.sum(F.col("times") * F.col("x")).alias("s"), F.sum(F.col("times") * F.col("x") * F.col("x")).alias("q"),
-                                    (F.count_if(F.col("times") > 0) > 1).alias("varies"))
-    ranked = entries.join(ranks.select("dim", "value", "x"), ["dim", "value"]).groupBy("row").agg(F.collect_list(F.struct("dim", "x")).alias("a"))
-    products = (ranked.select("a", F.explode("a").alias("l")).select("l", F.explode("a").alias("r")).filter("l.dim < r.dim")
-                .groupBy(F.col("l.dim").alias("low"), F.col("r.dim").alias("high")).agg(F.sum(F.col("l.x") * F.col("r.x")).alias("p")))
-    left, right = (sums.select(*[F.col(c).alias(f"{c}_{side}") for c in sums.columns]) for side in ("i", "j"))
-    spread = lambda k: F.col(f"q_{k}") - F.col(f"s_{k}") * F.col(f"s_{k}") / rows
-    together = F.coalesce("p", F.lit(0.0)) - F.col("s_i") * F.col("s_j") / rows
-    corr = F.when(F.col("dim_i") == F.col("dim_j"), 1.0).when(F.col("varies_i") & F.col("varies_j"), together / F.sqrt(spread("i") * spread("j")))
-    return (left.crossJoin(right)  # one row per dimension on both sides
-            .join(products, (F.least("dim_i", "dim_j") == F.col("low")) & (F.greatest("dim_i", "dim_j") == F.col("high")), "left")
-            .select(F.col("dim_i").alias("i"), F.col("dim_j").alias("j"), corr.alias("corr")))
+    varies = F.count_if(F.col("times") > 0) > 1
+    starts = ranks.groupBy("dim").agg(F.max(F.when(F.col("value") == 0, F.col("rank"))).alias("zero"), varies.alias("varies")).filter("varies")
+    ranks = ranks.join(starts, "dim").select("dim", "value", (F.col("rank") - F.col("zero")).alias("x"))
+    ranked = entries.join(ranks, ["dim", "value"]).groupBy("row").agg(F.collect_list(F.struct("dim", "x")).alias("a"))
+    filled = stored(ranked.select(to_vector(F.col("a.dim"), F.col("a.x"), width or 0).alias(column)), "ranks")
+    blank = df.sparkSession.range(rows - filled.count()).select(array_to_vector(F.array_repeat(F.lit(0.0), width or 0)).alias(column))
+    return filled.union(blank)
 
 
 def label_summary(df: DataFrame, label: str = "label") -> DataFrame:

@@ -176,24 +176,24 @@ def next_value(df: DataFrame, keys, order: Sequence, value: str, nulls: str = "f
     output names to NULL placements, computed in the same pass.
 
     Rows sharing a value form a bucket. Inside a bucket the next row holds the same value, so
-    only the last row of each bucket needs the next distinct value, taken with ``lead`` over the
-    key's distinct values (a small table). The only row-level window is partitioned by
-    (key, value), so a hot key is spread over its values.
+    only its last row, found by an aggregate, needs the next distinct value, taken with ``lead`` over
+    the key's distinct values (a small table). Equal rows are counted before anything is shuffled, and no
+    bucket is sorted, so neither a hot key nor a hot value is a load for one task.
     """
     keys = _keys(keys)
     outs = {out: nulls, **(also or {})}
     v = F.col(value)
     slots = _slots([*keys, value])
-    within = Window.partitionBy(*slots).orderBy(*[F.col(c).desc_nulls_last() if isinstance(c, str) else c
-                                                  for c in [*order, *tiebreak]])
-    ranked = df.withColumns(slots).withColumn("__from_end", F.row_number().over(within))
-    buckets = df.select(*keys, value).distinct().withColumns(slots)
-    following = buckets.select(*slots, *[
-        F.lead(value).over(Window.partitionBy(*keys).orderBy(v.asc_nulls_first() if placement == "first"
-                                                             else v.asc_nulls_last())).alias(f"__next_{i}")
+    place = F.struct(*dict.fromkeys([*order, *tiebreak, *df.columns]))  # equal rows only share a place
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__rows")).withColumns(slots)
+    buckets = counted.groupBy(*slots).agg(F.first(v).alias("__value"), F.max(place).alias("__last"), *[F.first(k).alias(f"__key_{i}") for i, k in enumerate(keys)])
+    by_key = Window.partitionBy(*[f"__key_{i}" for i in range(len(keys))])
+    held = F.col("__value")
+    following = buckets.select(*slots, "__last", *[
+        F.lead(held).over(by_key.orderBy(held.asc_nulls_first() if placement == "first" else held.asc_nulls_last())).alias(f"__next_{i}")
         for i, placement in enumerate(outs.values())])
-    joined = ranked.join(following, list(slots), "left")
-    last_in_bucket = F.col("__from_end") == 1
+    joined = counted.join(following, list(slots), "left").withColumn("__row", F.explode(F.sequence(F.lit(1), "__rows")))
+    last_in_bucket = (F.col("__row") == 1) & place.eqNullSafe(F.col("__last"))
     return joined.select(*df.columns, *[
         F.when(last_in_bucket, F.col(f"__next_{i}")).otherwise(F.col(value)).alias(name)
         for i, name in enumerate(outs)])
