@@ -102,12 +102,14 @@ def rank_vectors(df: DataFrame, column: str = "features") -> DataFrame:
     the rank of zero, which changes no correlation and lets zeros be counted instead of moved; a dimension
     whose values are all equal is zero throughout.
     """
-    array = vector_to_array(F.col(column))
-    rows, width = df.agg(F.count(column), F.max(F.size(array))).first()
-    numbered = df.select(F.monotonically_increasing_id().alias("row"), array.alias("a"))
+    spark = df.sparkSession
+    arrays = df.select(F.monotonically_increasing_id().alias("row"), vector_to_array(F.col(column)).alias("a")).filter("a is not null")
+    # Vectors are read several times below: convert them once, and spread those of a large file over all tasks.
+    numbered = stored(arrays.repartition(spark.sparkContext.defaultParallelism, "row") if arrays.rdd.getNumPartitions() == 1 else arrays, "arrays")
+    rows, width = numbered.agg(F.count("a"), F.max(F.size("a"))).first()
     entries = numbered.select("row", F.posexplode("a").alias("dim", "value")).filter("value <> 0")
     counts = entries.groupBy("dim", "value").agg(F.count(F.lit(1)).alias("times"))
-    dims = df.sparkSession.range(width or 0).select(F.col("id").cast("int").alias("dim"))
+    dims = spark.range(width or 0).select(F.col("id").cast("int").alias("dim"))
     zeros = dims.join(counts.groupBy("dim").agg(F.sum("times").alias("filled")), "dim", "left").select(
         "dim", F.lit(0.0).alias("value"), (F.lit(rows) - F.coalesce("filled", F.lit(0))).alias("times"))
     ranks = _value_ranks(counts.union(zeros))
@@ -116,7 +118,7 @@ def rank_vectors(df: DataFrame, column: str = "features") -> DataFrame:
     ranks = ranks.join(starts, "dim").select("dim", "value", (F.col("rank") - F.col("zero")).alias("x"))
     ranked = entries.join(ranks, ["dim", "value"]).groupBy("row").agg(F.collect_list(F.struct("dim", "x")).alias("a"))
     filled = stored(ranked.select(to_vector(F.col("a.dim"), F.col("a.x"), width or 0).alias(column)), "ranks")
-    blank = df.sparkSession.range(rows - filled.count()).select(array_to_vector(F.array_repeat(F.lit(0.0), width or 0)).alias(column))
+    blank = spark.range(rows - filled.count()).select(array_to_vector(F.array_repeat(F.lit(0.0), width or 0)).alias(column))
     return filled.union(blank)
 
 
