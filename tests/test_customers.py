@@ -166,3 +166,26 @@ def test_lookups_and_diff_match_sequential_rules(spark, request, which):
     diff = [("before", *r) for r, n in (before_bag - after_bag).items() for _ in range(n)]
     diff += [("after", *r) for r, n in (after_bag - before_bag).items() for _ in range(n)]
     assert bag(customers.customer_dim_change_diff(spark, tables).collect()) == bag(diff)
+
+
+def part_of(row) -> str:
+    return str(row[3].year) if row[3] else "current"
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_publishing_rewrites_only_changed_parts(spark, request, tmp_path, which):
+    tables = request.getfixturevalue(which)
+    files = lambda: {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet") if "log" not in p.parts}
+    report = {r.part: tuple(r)[1:] for r in customers.customer_dim_part_publish(spark, tables, str(tmp_path)).collect()}
+    dim, ups = _load(tables)
+    before, after = set(dim), set(brute_force_apply(dim, ups))
+    count = lambda rows, part: sum(part_of(r) == part for r in rows)
+    want = {p: (count(before, p), count(after, p), count(after - before, p), count(before - after, p)) for p in {part_of(r) for r in before | after}}
+    assert report == {p: (*n, n[2] + n[3] > 0) for p, n in want.items()}
+    assert {p for p, r in report.items() if not r[4]} and any(r[4] for r in report.values())
+    # The same once more, by a new reader of the folder: nothing is written.
+    stored, table = files(), customers.history_parts(spark, str(tmp_path), customers._dim(spark, tables).schema)
+    assert bag(table.read().collect()) == bag(after)
+    assert table.publish(table.read()).filter("rewritten").isEmpty() and files() == stored
+    assert table.publish(table.read().filter("customer_expiration_date is not null")).filter("rewritten").first().part == "current"
+    assert table.read().filter("customer_expiration_date is null").isEmpty()

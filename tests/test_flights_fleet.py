@@ -22,6 +22,7 @@ CASES = [
     (fleet.ci_runs_executing_tested, fleet.CI_RUNS_EXECUTING_TESTED_SQL),
     (fleet.ci_runs_safety_labels, fleet.CI_RUNS_SAFETY_LABELS_SQL),
     (fleet.ci_runs_days_open, fleet.CI_RUNS_DAYS_OPEN_SQL),
+    (fleet.ci_runs_open_over_time, fleet.CI_RUNS_OPEN_OVER_TIME_SQL),
 ]
 
 

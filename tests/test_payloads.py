@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, bag
+from tidewater.operators.groups import linked_groups
 from tidewater.operators.nested import field_report
 from tidewater.plans import payloads
 
@@ -76,3 +77,38 @@ def test_field_report_of_odd_items(spark):
     frame = spark.createDataFrame([("l", json.dumps(i)) for i in items], "list string, text string")
     report = field_report(frame.select("list", F.parse_json("text").alias("item")), "list")
     assert bag(report.collect()) == bag(plain_field_report([("l", i) for i in items]))
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_workbook_groups_equal_a_graph_search(spark, request, which):
+    tables = request.getfixturevalue(which)
+    books = {(r.site_name, r.workbook_id) for r in payloads.bi_workbooks_flat(spark, tables).collect()}
+    shared = defaultdict(set)
+    for r in payloads.bi_workbook_tables(spark, tables).collect():
+        for key in (("id", r.upstr_table_id), ("name", (r.upstr_table_name or "").strip().upper().lower() or None)):
+            if key[1] is not None:
+                shared[r.site_name, key].add((r.site_name, r.workbook_id))
+    near = defaultdict(set)
+    for members in shared.values():
+        for m in members:
+            near[m] |= members
+    want, seen = [], set()
+    for start in sorted(books):
+        if start in seen:
+            continue
+        group, todo = {start}, [start]
+        while todo:
+            new = near[todo.pop()] - group
+            group |= new
+            todo += new
+        seen |= group
+        want += [(*m, min(group)[1], len(group)) for m in group]
+    assert bag(payloads.bi_workbook_groups(spark, tables).collect()) == bag(want)
+
+
+def test_long_chains_form_one_group(spark):
+    # Members 0 to 299 in a chain with shuffled names, and one apart.
+    names = [f"{k * 7919 % 1000:03d}" for k in range(300)]
+    ties = [(names[k], k) for k in range(300)] + [(names[k + 1], k) for k in range(299)] + [("alone", -1), ("untied", None)]
+    found = {r.m: r.group for r in linked_groups(spark.createDataFrame(ties, "m string, t int"), "m", "t").collect()}
+    assert found == {n: min(names) for n in names} | {"alone": "alone"}

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.sources.storage import stored
+
 from tidewater.operators.joins import null_safe_join
 
 
@@ -199,6 +201,20 @@ def next_value(df: DataFrame, keys, order: Sequence, value: str, nulls: str = "f
         for i, name in enumerate(outs)])
 
 
+def running_sum_overall(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """Each row with the sum of ``value`` over all rows up to it in ``order``, whose values are distinct.
+
+    Rows are dealt into ranges of about equal size. Each range is summed on its own, and starts from the
+    total of the ranges before it, of which there are as many as tasks; no task sorts all rows.
+    """
+    ranges = stored(df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = ranges.groupBy("_range").agg(F.sum(value).alias("_total")).withColumn("_all", F.lit(0))
+    earlier = Window.partitionBy("_all").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    inside = F.sum(value).over(Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ranges.withColumn("_inside", inside).join(starts, "_range").select(*df.columns, (F.col("_start") + F.col("_inside")).alias(out))
+
+
 def attach_global_total(df: DataFrame, value: str, out: str = "grand_total", result_type: str = "bigint") -> DataFrame:
     """Each row with the table-wide sum of ``value``.
 

@@ -17,7 +17,8 @@ from tidewater.operators.changes import (
 from tidewater.operators.sets import table_diff, union_all
 from tidewater.plans.orders import order_lines_typed
 from tidewater.sources.files import external_table, read_table
-from tidewater.sources.storage import run_folder
+from tidewater.sources.parts import PartedTable
+from tidewater.sources.storage import run_folder, stored
 from tidewater.streaming.history import follow_updates
 from tidewater.streaming.ingest import stream_files
 
@@ -69,6 +70,26 @@ def customer_history_from_files(spark: SparkSession, dim: DataFrame, landing: st
     return follow_updates(updates, dim.select(*DIM_COLUMNS), SPEC, folder)
 
 
+def history_parts(spark: SparkSession, folder: str, schema) -> PartedTable:
+    """The history stored under ``folder``: open versions in one part, others by the year in which they expired."""
+    return PartedTable(spark, folder, schema, F.coalesce(F.year(SPEC.expiration).cast("string"), F.lit("current")))
+
+
+def customer_dim_part_publish(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the updated history in place of the stored one; what changed in each part.
+
+    Parts without a change keep their files. The table is read back and compared with what was to be published.
+    """
+    dim = _dim(spark, tables_dir)
+    table = history_parts(spark, folder or run_folder(spark, "customer-parts"), dim.schema)
+    table.publish(dim.distinct())
+    updated = stored(updated_dimension(spark, tables_dir), "updated-history")
+    report = table.publish(updated)
+    if not table_diff(table.read(), updated, side_col="side").isEmpty():
+        raise RuntimeError("the published history differs from the updated one")
+    return report
+
+
 def updated_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension after all batches, computed where it is needed; nothing is written."""
     return scd2_apply(_dim(spark, tables_dir), _updates(spark, tables_dir), SPEC).select(*DIM_COLUMNS)

@@ -11,6 +11,7 @@ from tidewater.functions.text import parse_int
 from tidewater.functions.time import days_open
 from tidewater.operators.aggregates import group_average
 from tidewater.operators.projection import case_labels, filter_and_drop, select_contract, service_status
+from tidewater.operators.windows import running_sum_overall
 from tidewater.sources.files import read_table
 
 DEFAULT_STATUS_AS_OF = dt.date(2025, 1, 1)
@@ -70,7 +71,28 @@ def ci_runs_days_open(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUNS_A
                        days_open("created_at", "closed_at", as_of).alias("days_open"))
 
 
+def ci_runs_open_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many build runs were open from each moment at which one opened or closed until the next.
+
+    Runs that closed no later than they were created were never open.
+    """
+    runs = read_table(spark, tables_dir, "ci_runs").filter("closed_at is null or closed_at > created_at")
+    change = lambda at, opened, closed: F.struct(F.col(at).alias("moment"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
+    changes = runs.select(F.inline(F.array(change("created_at", 1, 0), change("closed_at", 0, 1)))).filter("moment is not null")
+    moments = changes.groupBy("moment").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")).withColumn("change", F.col("opened") - F.col("closed"))
+    return running_sum_overall(moments, "moment", "change", "open_runs").drop("change")
+
+
 # Reference SQL (DuckDB).
+CI_RUNS_OPEN_OVER_TIME_SQL = """
+WITH runs AS (SELECT * FROM ci_runs WHERE closed_at IS NULL OR closed_at > created_at),
+moments AS (
+  SELECT moment, CAST(SUM(o) AS BIGINT) AS opened, CAST(SUM(c) AS BIGINT) AS closed
+  FROM (SELECT created_at AS moment, 1 AS o, 0 AS c FROM runs UNION ALL SELECT closed_at, 0, 1 FROM runs WHERE closed_at IS NOT NULL)
+  GROUP BY moment)
+SELECT *, CAST(SUM(opened - closed) OVER (ORDER BY moment) AS BIGINT) AS open_runs FROM moments
+"""
+
 AIRCRAFT_CONTRACT_SELECT_SQL = """
 SELECT aircraft_id, aircraft_msn, aircraft_type, operator_code, aircraft_registration AS registration,
        CASE WHEN regexp_matches(trim(number_of_economy_seats), '^[+-]?[0-9]+$')
