@@ -7,6 +7,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -189,6 +190,11 @@ def test_language_model_beats_the_baseline_on_held_out_texts(spark):
     assert held and sum(r.score for r in held) > 0.5 * sum(r.base_score for r in held)
 
 
+def test_a_word_may_be_followed_by_more_tokens_than_32_bits_count():
+    facts = np.array([[3, 2**40 + 7, 1, 2, 4], [0, 5, 0, 0, 2**32 - 1]], np.uint64)
+    assert (language_model._wide(language_model._narrow(facts)) == facts).all()
+
+
 @pytest.mark.parametrize("run", [
     near_duplicates.near_duplicates, exact_duplicates.find_exact_duplicates, exact_duplicates.drop_exact_duplicates, host_rules.judge_documents,
     bpe.round_trips, token_files.documents_through_files, mixture.mixing_plan, mixture.mix_documents, repeated_passages.remove_repeats, language_model.score_by_own_model])

@@ -177,14 +177,26 @@ def _discounts(n: list[int]) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.05, 0.05, 0.05], [0, 1, 2, 3])
 
 
+def _narrow(facts: np.ndarray) -> np.ndarray:
+    """Facts of words as 32-bit numbers. Only how many tokens follow a word can need more; it takes two."""
+    return np.column_stack([facts[:, :2], facts[:, 1] >> np.uint64(32), facts[:, 2:]]).astype(np.uint32)
+
+
+def _wide(narrow: np.ndarray) -> np.ndarray:
+    """What ``_narrow`` was given, as floats."""
+    facts = narrow[:, [0, 1, 3, 4, 5]].astype(np.float64)
+    facts[:, 1] += narrow[:, 2] * 2.0**32
+    return facts
+
+
 class Model:
     """The whole model, mapped from its files."""
 
     def __init__(self, spec: dict):
         self.words = _words(spec["words"], spec["parts"])
-        self.facts = [np.zeros((0, 5), np.uint32)] * spec["parts"]
+        self.facts = [np.zeros((0, 6), np.uint32)] * spec["parts"]
         for part, path, size in spec["facts"]:
-            self.facts[part] = map_file(path).view(np.uint32).reshape(size, 5)
+            self.facts[part] = map_file(path).view(np.uint32).reshape(size, 6)
         self.pairs = []
         for _, path, size, large in spec["pairs"]:
             data = map_file(path)
@@ -203,7 +215,7 @@ class Model:
         bounds = np.searchsorted(ids, self.words.starts)
         for part in np.flatnonzero(np.diff(bounds)):
             a, z = bounds[part], bounds[part + 1]
-            out[a:z] = self.facts[part][ids[a:z] - self.words.starts[part]]
+            out[a:z] = _wide(self.facts[part][ids[a:z] - self.words.starts[part]])
         return out
 
     def pair_counts(self, keys: np.ndarray) -> np.ndarray:
@@ -312,18 +324,18 @@ def train(documents: DataFrame) -> dict:
         bounds = np.searchsorted(rows, _words(words, parts).starts.astype(np.uint64))
         for p in np.flatnonzero(np.diff(bounds)):
             a, z = bounds[p], bounds[p + 1]
-            blob = _pack(np.diff(rows[a:z], prepend=np.uint64(0)).astype(np.uint32), *facts[a:z].T.astype(np.uint32))
+            blob = _pack(np.diff(rows[a:z], prepend=np.uint64(0)).astype(np.uint32), *facts[a:z].T)
             yield pa.RecordBatch.from_pylist([{"word_part": int(p), "size": int(z - a), "blob": blob}], PAIR_SCHEMA)
 
     starts = np.cumsum([0, *np.bincount([f[0] for f in files], [f[2] for f in files], minlength=parts)]).astype(np.int64)
 
     def merge_facts(part: int, held: list) -> Iterator[pa.RecordBatch]:
-        facts = np.zeros((starts[part + 1] - starts[part], 5), np.uint32)
+        facts = np.zeros((starts[part + 1] - starts[part], 5), np.uint64)
         for n, blob in held:
-            ids, *columns = _unpack(blob, n, *["<u4"] * 6)
+            ids, *columns = _unpack(blob, n, "<u4", *["<u8"] * 5)
             facts[np.cumsum(ids, dtype=np.int64) - starts[part]] += np.stack(columns, axis=1)
         with new_file(folder) as (path, out):
-            out.write(facts.tobytes())
+            out.write(_narrow(facts).tobytes())
         yield pa.RecordBatch.from_pylist([_row(part, path, len(facts), 0, facts[:, 0])], FILE_SCHEMA)
 
     merged = checkpoint(_by_part(_counted(texts, pair_keys, place), merge_pairs, FILES + ", word_part int, blob binary"))
