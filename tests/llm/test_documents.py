@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -78,6 +79,8 @@ def test_corpus_keeps_one_of_two_documents_that_overlap_by_four_fifths(spark):
     rows = documents(spark, [(1, " ".join(base)), (2, " ".join(other)), (3, words(14, 200))])
     assert sorted(r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, rows, "").collect()) == [1, 3]
     assert near_duplicates.near_duplicates(rows).filter("kept").count() == 3
+    clashing = near_duplicates.drop_near_duplicates(rows.withColumn("_dropped", F.lit(7)), percent=80)
+    assert sorted((r.doc_id, r._dropped) for r in clashing.collect()) == [(1, 7), (3, 7)]
 
 
 def test_lower_similarities_get_more_bands():

@@ -245,4 +245,4 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     All columns are kept. Rows are left out by their id, so rows that share an id stay or go together.
     """
     dropped = near_duplicates(documents, percent).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return documents.join(dropped, documents["doc_id"] == dropped["_dropped"], "left_anti")
