@@ -16,6 +16,7 @@ CASES = [
     (flights.flights_parking_aliased, flights.FLIGHTS_PARKING_ALIASED_SQL),
     (flights.flights_enrich_chain, flights.FLIGHTS_ENRICH_CHAIN_SQL),
     (flights.flights_aircraft_fanout, flights.FLIGHTS_AIRCRAFT_FANOUT_SQL),
+    (flights.parking_stand_conflicts, flights.PARKING_STAND_CONFLICTS_SQL),
     (fleet.aircraft_contract_select, fleet.AIRCRAFT_CONTRACT_SELECT_SQL),
     (fleet.aircraft_fleet_averages, fleet.AIRCRAFT_FLEET_AVERAGES_SQL),
     (fleet.aircraft_service_status, fleet.AIRCRAFT_SERVICE_STATUS_SQL),

@@ -23,6 +23,8 @@ CASES = [
     (orders.order_resend_check, orders.ORDER_RESEND_CHECK_SQL),
     (orders.order_ingest_reconcile, orders.ORDER_INGEST_RECONCILE_SQL),
     (orders.order_quality_checks, orders.ORDER_QUALITY_CHECKS_SQL),
+    (orders.order_sales_completeness, orders.ORDER_SALES_COMPLETENESS_SQL),
+    (orders.order_products_together, orders.ORDER_PRODUCTS_TOGETHER_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ from tidewater.functions.compass import COMPASS_POINTS, compass_abbr, compass_de
 from tidewater.functions.numeric import ratio
 from tidewater.functions.time import millis_to_timestamp, utc_date
 from tidewater.operators.aggregates import count_by_key
+from tidewater.operators.intervals import next_start, shared_periods
 from tidewater.operators.joins import aliased_join, enrich_chain, inner_join, join_fanout, left_join
 from tidewater.sources.files import read_table
 
@@ -119,6 +120,18 @@ def flights_parking_aliased(spark: SparkSession, tables_dir: str) -> DataFrame:
         how="left", left_alias="f", right_alias="p")
 
 
+def parking_stand_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which two or more flights hold the same stand at once, with a row for each flight involved.
+
+    A stay without an end lasts until the next one starts on its stand. Several stays of a flight count as one flight.
+    """
+    stays = _parking(spark, tables_dir).select("stand", "flight_code", "start_time", "end_time").distinct()
+    following = next_start(stays, "stand", "start_time", "next_time")
+    ended = stays.join(following, ["stand", "start_time"]).withColumn("end_time", F.coalesce("end_time", "next_time"))
+    return shared_periods(ended, "stand", "flight_code", "start_time", "end_time").select(
+        "stand", "from_time", "to_time", "flight_code", F.col("most").cast("int").alias("most_flights"))
+
+
 def flights_enrich_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed flights with idle share, aircraft type and gate stays, in one chain."""
     types = _aircraft(spark, tables_dir).select("aircraft_id", "aircraft_type").distinct()
@@ -248,3 +261,21 @@ WITH l AS (SELECT aircraft_id, COUNT(*) AS left_rows FROM flights GROUP BY aircr
 SELECT l.aircraft_id, l.left_rows, r.right_rows, l.left_rows * r.right_rows AS joined_rows
 FROM l JOIN r ON l.aircraft_id = r.aircraft_id WHERE r.right_rows > 1
 """
+
+PARKING_STAND_CONFLICTS_SQL = """
+WITH stays AS (
+  SELECT DISTINCT stand, flight_code, start_time, COALESCE(end_time,
+         (SELECT MIN(q.start_time) FROM parking q WHERE q.stand = p.stand AND q.start_time > p.start_time), TIMESTAMP '9999-12-31') AS end_time
+  FROM parking p),
+held AS (SELECT * FROM stays WHERE end_time > start_time),
+moments AS (SELECT stand, start_time AS t FROM held UNION SELECT stand, end_time FROM held),
+counted AS (
+  SELECT m.stand, m.t, COUNT(DISTINCT h.flight_code) AS n
+  FROM moments m LEFT JOIN held h ON h.stand = m.stand AND h.start_time <= m.t AND m.t < h.end_time GROUP BY m.stand, m.t),
+marked AS (
+  SELECT *, LEAD(t) OVER (PARTITION BY stand ORDER BY t) AS until, SUM(CAST(n < 2 AS INTEGER)) OVER (PARTITION BY stand ORDER BY t) AS breaks
+  FROM counted),
+periods AS (SELECT stand, MIN(t) AS from_time, MAX(until) AS to_time, MAX(n) AS most FROM marked WHERE n >= 2 GROUP BY stand, breaks)
+SELECT DISTINCT c.stand, from_time, CASE WHEN to_time < TIMESTAMP '9999-12-31' THEN to_time END AS to_time, flight_code, CAST(most AS INTEGER) AS most_flights
+FROM periods c JOIN held h ON h.stand = c.stand AND h.start_time < c.to_time AND h.end_time > c.from_time
+"""

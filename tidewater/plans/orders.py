@@ -17,11 +17,13 @@ from tidewater.functions.text import capitalize_first, clean_text, is_blank, par
 from tidewater.functions.time import utc_date
 from tidewater.operators.aggregates import count_by_key, describe_columns, global_aggregate
 from tidewater.operators.audits import data_dictionary, partition_profile
+from tidewater.operators.profiles import PROFILE, profile_columns, profiles_so_far
 from tidewater.operators.projection import normalize_case
 from tidewater.operators.projection import load_rules
 from tidewater.operators.quality import check_rules, quarantine
 from tidewater.sources.files import csv_roundtrip, external_table, overwrite_table, read_table
-from tidewater.sources.storage import run_folder
+from tidewater.sources.storage import run_folder, stored
+from tidewater.streaming.batches import FinishedBatches, run_available
 from tidewater.streaming.ingest import stream_files
 from tidewater.streaming.once import publish_once, with_late_repeats
 
@@ -82,6 +84,26 @@ def order_lines_from_files(spark: SparkSession, landing: str, folder: str, repea
     return with_late_repeats(published, "row_id", "source_file", "landed_at")
 
 
+def order_profiles_from_files(spark: SparkSession, landing: str, folder: str, max_files: int = 50) -> DataFrame:
+    """A profile of every column over all order files landed up to the end of each month.
+
+    Each file is read once: its profile is stored under ``folder``, and profiles add up. Call it again with
+    the same ``folder`` when more files have landed, or after a failure. ``approx_distinct`` is estimated, with a
+    standard error of 1.6 %.
+    """
+    done = FinishedBatches(spark, f"{folder}/profiles")
+    by = {"file": F.col("source_file"), "landed_month": F.trunc(utc_date("landed_at"), "month")}
+    columns = [*ORDER_TEXT_COLUMNS, "source_file", "landed_at"]
+
+    def apply(batch: DataFrame, number: int) -> None:
+        done.run(number, lambda to: profile_columns(batch.withColumns(by), list(by), columns).write.parquet(to))
+
+    run_available(stream_files(spark, landing, ORDER_FEED_SCHEMA, fmt="parquet", max_files=max_files, recursiveFileLookup="true"), f"{folder}/checkpoint", apply)
+    schema = "file string, landed_month date, " + PROFILE
+    profiles = spark.read.schema(schema).parquet(*done.folders.values()) if done.folders else spark.createDataFrame([], schema)
+    return profiles_so_far(profiles, "landed_month")
+
+
 def order_lines_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed order text cast to one typed order-line table."""
     return typed_order_lines(order_feed(spark, tables_dir))
@@ -127,6 +149,43 @@ def order_daily_market_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def order_sales_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sales of each order month grew from one month of arrival to the next.
+
+    Lines are added up by both months first; the windows run over one row for each pair of months.
+    """
+    lines = order_lines_typed(spark, tables_dir).filter(F.col("order_date").isNotNull())
+    months = lines.groupBy(F.trunc("order_date", "month").alias("order_month"), F.trunc(utc_date("landed_at"), "month").alias("landed_month")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales_added"))
+    arrivals = Window.partitionBy("order_month").orderBy("landed_month")
+    to_date = months.withColumn("sales_to_date", F.sum("sales_added").over(arrivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    final = F.last("sales_to_date").over(arrivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return to_date.withColumn("share_of_final", F.try_divide("sales_to_date", final))
+
+
+def products_together(baskets: DataFrame) -> DataFrame:
+    """Pairs of products in the same order, from ``order_id, product_id``, with how much more often than chance they meet.
+
+    Pairs are formed by joining the baskets with themselves, so a large order is split over tasks, and are
+    counted in each task before they are shuffled.
+    """
+    held = stored(baskets.filter("order_id is not null and product_id is not null").select("order_id", "product_id").distinct(), "baskets")
+    side = lambda name: held.select("order_id", F.col("product_id").alias(name))
+    pairs = side("product_a").join(side("product_b"), "order_id").filter("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    count = lambda name, out: orders.select(F.col("product_id").alias(name), F.col("n").alias(out))
+    everything = held.select("order_id").distinct().agg(F.count(F.lit(1)).cast("double").alias("_all"))  # one row
+    return (pairs.join(count("product_a", "orders_a"), "product_a").join(count("product_b", "orders_b"), "product_b").crossJoin(F.broadcast(everything))
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together") * F.col("_all") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
+def order_products_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought together in one order, repeated and re-sent lines counted once."""
+    return products_together(order_lines_typed(spark, tables_dir))
+
+
 def order_text_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer names lower-cased and order priorities upper-cased, white space untouched."""
     feed = order_feed(spark, tables_dir).select("row_id", "source_file", "customer_name", "order_priority")
@@ -410,3 +469,27 @@ ORDER_QUALITY_CHECKS_SQL = f"WITH {_TYPED_CTE} " + " UNION ALL ".join(
     f"COUNT(*) FILTER (WHERE NOT ({r})) AS false_lines, COUNT(*) FILTER (WHERE ({r}) IS NULL) AS null_lines, "
     f"COUNT(*) FILTER (WHERE {_NOT_TRUE[i]} = 1 AND {' + '.join(_NOT_TRUE)} = 1) AS sole_failures FROM typed"
     for i, r in enumerate(_RULES))
+
+ORDER_SALES_COMPLETENESS_SQL = f"""
+WITH {_TYPED_CTE},
+months AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, CAST(date_trunc('month', landed_at) AS DATE) AS landed_month,
+         COUNT(*) AS line_count, SUM(COALESCE(sales, 0)) AS sales_added
+  FROM typed WHERE order_date IS NOT NULL GROUP BY ALL),
+grown AS (SELECT *, SUM(sales_added) OVER (PARTITION BY order_month ORDER BY landed_month) AS sales_to_date FROM months)
+SELECT *, sales_to_date / NULLIF(LAST_VALUE(sales_to_date) OVER (
+  PARTITION BY order_month ORDER BY landed_month ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) AS share_of_final
+FROM grown
+"""
+
+ORDER_PRODUCTS_TOGETHER_SQL = f"""
+WITH {_TYPED_CTE},
+held AS (SELECT DISTINCT order_id, product_id FROM typed WHERE product_id IS NOT NULL),
+sold AS (SELECT product_id, COUNT(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders_together, x.n AS orders_a, y.n AS orders_b,
+       orders_together * (SELECT COUNT(DISTINCT order_id) FROM held)::DOUBLE / (x.n::DOUBLE * y.n) AS lift
+FROM pairs JOIN sold x ON x.product_id = product_a JOIN sold y ON y.product_id = product_b
+"""
