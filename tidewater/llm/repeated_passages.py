@@ -33,6 +33,8 @@ from tidewater.sources.storage import run_folder
 
 LENGTH = 100
 SAMPLE = 50
+# Memory bounds: how many places or windows a task gathers before it sends them on, and about how many bytes of text share a part.
+HELD, PART_BYTES = 500_000, 32 << 20
 BLOB_SCHEMA = pa.schema([("part", pa.int32()), ("size", pa.int64()), ("blob", pa.binary())])
 SPANS = ("<u8", "<u4", "<u4")
 
@@ -101,6 +103,25 @@ def _joined(docs: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.nda
     return docs[first], low[first], reach[np.append(first[1:], len(docs)) - 1]
 
 
+def _settled(parts: int, docs: np.ndarray, low: np.ndarray, end: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, list[pa.RecordBatch]]:
+    """Which rows are to be sent on, by ascending first key, and the spans of the others.
+
+    Of rows with equal keys, only the earliest can matter to other tasks; all later ones are repeats. So
+    a passage that very many documents share is no load for the task that compares it. The spans
+    travel with the rows, under the part numbers -1, -2 and so on.
+    """
+    order = np.argsort(keys[0])
+    same = keys[0][order][1:] == keys[0][order][:-1]
+    shared = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])] if len(order) else order
+    shared = shared[np.lexsort((low[shared], _order(docs[shared]), *[k[shared] for k in reversed(keys)]))]
+    later = shared[1:][np.all([k[shared][1:] == k[shared][:-1] for k in keys], axis=0)]
+    first = np.ones(len(order), bool)
+    first[later] = False
+    spans = [pa.RecordBatch.from_arrays([pa.array([-1 - batch.column(0)[0].as_py()], pa.int32()), *batch.columns[1:]], schema=BLOB_SCHEMA)
+             for batch in _spans(parts, docs[later], low[later], end[later])]
+    return order[first[order]], spans
+
+
 class SpanFiles:
     """Spans by document, from sorted files."""
 
@@ -161,14 +182,16 @@ def find_repeats(texts: DataFrame) -> tuple[tuple, int]:
     ``texts`` has a number for each row, which tells it apart and gives the order, and its text.
     """
     spark = texts.sparkSession
-    folder, parts = run_folder(spark, "repeats"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    folder, parts = run_folder(spark, "repeats"), max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES + 1)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def rows() -> Iterator[pa.RecordBatch]:
             docs, low, high, marks, around = (np.concatenate([h[k] for h in held]) for k in range(5))
-            order = np.argsort(marks)
+            order, spans = _settled(parts, docs, low, high + LENGTH, marks, around)
+            yield from spans
             yield from _cut(_part(marks[order], parts), marks[order], around[order], docs[order], low[order].astype(np.uint32), (high - low)[order].astype(np.uint8), rising=True)
 
         for batch in batches:
@@ -177,13 +200,16 @@ def find_repeats(texts: DataFrame) -> tuple[tuple, int]:
                 owner, low, high, marks, around = sampled_runs(texts)
                 held.append((ids[start + owner], low - texts.offsets[owner], high - texts.offsets[owner], marks, around))
                 size += len(owner)
-                if size > 2_000_000:
+                if size > HELD:
                     yield from rows()
                     held, size = [], 0
         if held:
             yield from rows()
 
     def compare_runs(part: int, held: list) -> Iterator[pa.RecordBatch]:
+        if part < 0:
+            yield from (pa.RecordBatch.from_pylist([{"part": -1 - part, "size": size, "blob": blob, "kind": 0}], BLOB_SCHEMA.append(pa.field("kind", pa.int32()))) for size, blob in held)
+            return
         pieces = [_unpack(blob, size, "<u8", "<u8", "<u8", "<u4", "u1") for size, blob in held]
         marks = np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in pieces])
         order = np.argsort(marks)
@@ -210,7 +236,8 @@ def find_repeats(texts: DataFrame) -> tuple[tuple, int]:
 
         def rows() -> Iterator[pa.RecordBatch]:
             keys, docs, low = (np.concatenate([h[k] for h in held]) for k in range(3))
-            order = np.argsort(keys)
+            order, spans = _settled(parts, docs, low, low + LENGTH, keys)
+            yield from spans
             yield from _cut(_part(keys[order], parts), keys[order], docs[order], low[order].astype(np.uint32), rising=True)
 
         for batch in batches:
@@ -228,13 +255,16 @@ def find_repeats(texts: DataFrame) -> tuple[tuple, int]:
                 places = at + some.offsets[owner]
                 held.append((some.fingerprints(places, places + LENGTH), np.array(ids[start:stop], np.int64).view(np.uint64)[owner], at))
                 size += len(at)
-                if size > 2_000_000:
+                if size > HELD:
                     yield from rows()
                     held, size = [], 0
         if held:
             yield from rows()
 
     def compare_windows(part: int, held: list) -> Iterator[pa.RecordBatch]:
+        if part < 0:
+            yield from (pa.RecordBatch.from_pylist([{"part": -1 - part, "size": size, "blob": blob}], BLOB_SCHEMA) for size, blob in held)
+            return
         pieces = [_unpack(blob, size, "<u8", "<u8", "<u4") for size, blob in held]
         keys = np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in pieces])
         docs, low = (np.concatenate([p[k] for p in pieces]) for k in (1, 2))
