@@ -139,8 +139,11 @@ def _counted(documents: DataFrame, keys: Callable[[Texts], np.ndarray], part_of:
     return map_batches(documents, run, BLOBS)
 
 
-def _by_part(blobs: DataFrame, merge: Callable, schema: str) -> DataFrame:
-    """Call ``merge(part, [(size, blob), ...])``, which yields Arrow batches, once for each part."""
+def _by_part(blobs: DataFrame, merge: Callable, schema: str, tasks: int | None = None) -> DataFrame:
+    """Call ``merge(part, [(size, blob), ...])``, which yields Arrow batches, once for each part.
+
+    Spark chooses the number of tasks, unless ``tasks`` is given to keep what each of them reads small.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held = None, []
@@ -154,7 +157,7 @@ def _by_part(blobs: DataFrame, merge: Callable, schema: str) -> DataFrame:
         if held:
             yield from merge(part, held)
 
-    return map_batches(blobs.repartition("part").sortWithinPartitions("part"), run, schema)
+    return map_batches((blobs.repartition(tasks, "part") if tasks else blobs.repartition("part")).sortWithinPartitions("part"), run, schema)
 
 
 def _merge_counts(held: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ then they are sorted once, to give each row a number of its own.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -33,8 +34,10 @@ from tidewater.sources.storage import run_folder
 
 LENGTH = 100
 SAMPLE = 50
-# Memory bounds: how many places or windows a task gathers before it sends them on, and about how many bytes of text share a part.
-HELD, PART_BYTES = 500_000, 32 << 20
+# Memory bounds: how many places or windows a task gathers before it sends them on, and of about how many bytes of
+# text the places are compared in one task, or the spans lie in one file.
+HELD, COMPARED_BYTES, FILE_BYTES = 500_000, 8 << 20, 512 << 20
+OPEN_FILES = 512
 BLOB_SCHEMA = pa.schema([("part", pa.int32()), ("size", pa.int64()), ("blob", pa.binary())])
 SPANS = ("<u8", "<u4", "<u4")
 
@@ -123,21 +126,25 @@ def _settled(parts: int, docs: np.ndarray, low: np.ndarray, end: np.ndarray, *ke
 
 
 class SpanFiles:
-    """Spans by document, from sorted files."""
+    """Spans by document, from sorted files that are opened when they are first needed."""
 
     def __init__(self, files: tuple, parts: int):
-        self.parts, self.files = parts, {}
-        for part, path, size in files:
-            data = map_file(path)
-            self.files[part] = data[: 8 * size].view(np.uint64), data[8 * size :].view(np.uint32).reshape(2, size)
+        self.parts, self.files = parts, {part: (path, size) for part, path, size in files}
+        self.open = functools.lru_cache(OPEN_FILES)(self._open)
+
+    def _open(self, part: int) -> tuple[np.ndarray, np.ndarray]:
+        path, size = self.files[part]
+        data = map_file(path)
+        return data[: 8 * size].view(np.uint64), data[8 * size :].view(np.uint32).reshape(2, size)
 
     def of(self, doc: int) -> np.ndarray:
         """Starts and ends of the document's spans."""
-        if doc % (1 << 64) % self.parts not in self.files:
+        own = doc % (1 << 64)
+        if own % self.parts not in self.files:
             return np.zeros((2, 0), np.int64)
-        docs, spans = self.files[doc % (1 << 64) % self.parts]
-        a, z = np.searchsorted(docs, np.array([doc % (1 << 64)] * 2, np.uint64)[:1], "left")[0], np.searchsorted(docs, np.array([doc % (1 << 64)], np.uint64), "right")[0]
-        return spans[:, a:z].astype(np.int64)
+        docs, spans = self.open(own % self.parts)
+        key = np.uint64(own)
+        return spans[:, np.searchsorted(docs, key, "left") : np.searchsorted(docs, key, "right")].astype(np.int64)
 
 
 def _filed(blobs: DataFrame, folder: str) -> tuple:
@@ -183,7 +190,8 @@ def find_repeats(texts: DataFrame) -> tuple[tuple, int]:
     """
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    folder, parts = run_folder(spark, "repeats"), max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES + 1)
+    folder, least = run_folder(spark, "repeats"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges, parts = max(least, size // COMPARED_BYTES), max(least, size // FILE_BYTES)  # of fingerprints, and of documents
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -192,7 +200,7 @@ def find_repeats(texts: DataFrame) -> tuple[tuple, int]:
             docs, low, high, marks, around = (np.concatenate([h[k] for h in held]) for k in range(5))
             order, spans = _settled(parts, docs, low, high + LENGTH, marks, around)
             yield from spans
-            yield from _cut(_part(marks[order], parts), marks[order], around[order], docs[order], low[order].astype(np.uint32), (high - low)[order].astype(np.uint8), rising=True)
+            yield from _cut(_part(marks[order], ranges), marks[order], around[order], docs[order], low[order].astype(np.uint32), (high - low)[order].astype(np.uint8), rising=True)
 
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
@@ -228,7 +236,7 @@ def find_repeats(texts: DataFrame) -> tuple[tuple, int]:
             for batch in _spans(parts, docs[chosen], low[chosen], ends[chosen]):
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([kind], pa.int32())], [*batch.schema.names, "kind"])
 
-    runs = checkpoint(_by_part(map_batches(texts, sample, BLOBS), compare_runs, BLOBS + ", kind int"))
+    runs = checkpoint(_by_part(map_batches(texts, sample, BLOBS), compare_runs, BLOBS + ", kind int", ranges))
     unsettled = _filed(runs.filter("kind = 1").drop("kind"), folder)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +246,7 @@ def find_repeats(texts: DataFrame) -> tuple[tuple, int]:
             keys, docs, low = (np.concatenate([h[k] for h in held]) for k in range(3))
             order, spans = _settled(parts, docs, low, low + LENGTH, keys)
             yield from spans
-            yield from _cut(_part(keys[order], parts), keys[order], docs[order], low[order].astype(np.uint32), rising=True)
+            yield from _cut(_part(keys[order], ranges), keys[order], docs[order], low[order].astype(np.uint32), rising=True)
 
         for batch in batches:
             ids = batch.column(0).to_pylist()
@@ -272,7 +280,7 @@ def find_repeats(texts: DataFrame) -> tuple[tuple, int]:
         again = order[1:][keys[order][1:] == keys[order][:-1]]
         yield from _spans(parts, docs[again], low[again], low[again].astype(np.int64) + LENGTH)
 
-    found = _by_part(map_batches(texts, windows, BLOBS), compare_windows, BLOBS)
+    found = _by_part(map_batches(texts, windows, BLOBS), compare_windows, BLOBS, ranges)
     return _filed(runs.filter("kind = 0").drop("kind").union(found), folder), parts
 
 
