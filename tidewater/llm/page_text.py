@@ -4,7 +4,7 @@ Pages of a host are grouped by layout, which is the frame of sections that they
 tree of every page is aligned with the commonest tree of its layout by simple tree matching: the
 largest set of node pairs with equal tags that keeps both order and nesting. Aligned nodes whose
 text is the same on most pages of the layout are template; nodes whose text varies are slots that
-hold content. Slots in menus, footers, forms, adverts, comments and the like are told by their tags
+hold content. What stands in an article is content even if other articles say the same. Slots in menus, footers, forms, adverts, comments and the like are told by their tags
 and class names and left out.
 
 Layouts with too few pages to learn from are learned together, as one mixed layout of their host.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.storage import stored
 from tidewater.llm.tasks import map_batches
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile("[\\s\xa0]+")
 # Elements that begin and end a block of text.
@@ -37,8 +37,10 @@ RAW = frozenset("script style noscript template textarea title iframe svg select
 # Elements and class names that hold no main text.
 ASIDE = frozenset("nav footer aside form menu dialog".split())
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|footer|menu|nav|navbar|navigation|"
-                         r"newsletter|notice|popup|promo\w*|related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-MAIN = frozenset(("article", "main"))
+                         r"newsletter|notice|popup|promo\w*|related|reply|replies|sidebar|sponsor\w*|subscribe|toolbar)(?:$|[\s_-])", re.I)
+# These hold none either, unless there is an article inside: some pages name the frame of their article so.
+WRAPPER_NAMES = re.compile(r"(?:^|[\s_-])(?:share|sharing|social|widget)(?:$|[\s_-])", re.I)
+MAIN = {"main": 1, "article": 2}
 # What a new element closes if it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = frozenset("ul ol menu dl table article section div body".split())
@@ -51,12 +53,17 @@ CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 2
 
 
 class Node:
-    __slots__ = ("key", "children", "parent", "aside", "main", "place", "shape", "tag")
+    __slots__ = ("key", "children", "parent", "aside", "main", "outside", "place", "shape", "tag", "wrapped")
 
     def __init__(self, tag: str, names: str, parent: Node | None):
         self.tag, self.key, self.parent, self.children = tag, f"{tag} {names}" if names else tag, parent, []
-        self.main = tag in MAIN or (parent is not None and parent.main)
-        self.aside = (parent is not None and parent.aside) or tag in ASIDE or (tag == "header" and not self.main) or bool(names and ASIDE_NAMES.search(names))
+        self.main = max(MAIN.get(tag, 0), parent.main if parent is not None else 0)
+        other = tag in ASIDE or (tag == "header" and not self.main)
+        self.outside = (parent is not None and parent.outside) or other or bool(names and ASIDE_NAMES.search(names))
+        # An article begins anew in a wrapper whose name says little, but not in what is an aside for other reasons.
+        wrapped = parent is not None and parent.wrapped and tag != "article"
+        self.wrapped = wrapped or bool(names and WRAPPER_NAMES.search(names))
+        self.aside = self.outside or self.wrapped
         self.place = self.shape = None
         if parent is not None:
             parent.children.append(self)
@@ -67,7 +74,7 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     root = node = Node("", "", None)
     blocks: list[tuple[Node, str]] = []
     run: list[str] = []
-    at, end = 0, len(page)
+    at, end, last = 0, len(page), page.rfind(">") + 1  # no tag ends after ``last``, however many begin
 
     def close() -> None:
         if run:
@@ -77,7 +84,7 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             run.clear()
 
     while at < end:
-        token = TOKEN.search(page, at)
+        token = TOKEN.search(page, at, last) if at < last else None
         if token is None:
             rest = page[at:]
             cut = re.search(r"<[a-zA-Z/!][^>]*\Z", rest)  # a tag that the page's end cuts off
@@ -88,6 +95,8 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         at = token.end()
         tag = token[2]
         if tag is None:
+            if token[0].startswith("<!--") and not token[0].endswith("-->"):
+                break  # a comment that is never closed
             continue
         tag = tag.lower()
         if tag in RAW:
@@ -231,13 +240,13 @@ def _slots(skeleton: str, owners: list[int], marks: list[int], reference: Node)
     return [(mark + places[k] * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) if k in places else None for k, mark in zip(owners, marks)]
 
 
-def main_text(texts: list[str], main: list[bool]) -> str:
+def main_text(texts: list[str], main: list[int]) -> str:
     """The texts joined by line breaks; if any are in an article or main element, only these."""
     return "\n".join([text for text, inner in zip(texts, main) if inner] or texts)
 
 
 READ = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("layout", pa.int64()), ("content", pa.int64()), ("skeleton", pa.string()),
-                  ("owners", pa.list_(pa.int32())), ("marks", pa.list_(pa.int64())), ("main", pa.list_(pa.bool_())), ("texts", pa.list_(pa.string()))])
+                  ("owners", pa.list_(pa.int32())), ("marks", pa.list_(pa.int64())), ("main", pa.list_(pa.int32())), ("texts", pa.list_(pa.string()))])
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,7 +280,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for skeleton, owners, marks, main, texts, reference, template in zip(*(c.to_pylist() for c in batch.columns[2:])):
             if template and texts:
                 constant = set(template)
-                kept = [k for k, slot in enumerate(_slots(skeleton, owners, marks, trees[reference])) if slot not in constant]
+                kept = [k for k, slot in enumerate(_slots(skeleton, owners, marks, trees[reference])) if main[k] == MAIN["article"] or slot not in constant]
                 texts, main = [texts[k] for k in kept], [main[k] for k in kept]
             found.append(main_text(texts, main))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string()), pa.array([len(x) for x in found], pa.int64())], ["page_id", "url", "text", "n_chars"])
@@ -287,7 +296,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"),
                         F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)).alias("host"))
     read = map_batches(rows, _read, "page_id long, url string, host string, layout long, content long, skeleton string, "
-                                    "owners array<int>, marks array<long>, main array<boolean>, texts array<string>")
+                                    "owners array<int>, marks array<long>, main array<int>, texts array<string>")
     seen = read.filter("content is not null").select("host", "layout", "content", "skeleton", "owners", "marks")
     seen = stored(seen.dropDuplicates(["host", "layout", "content"]), "pages")
 
