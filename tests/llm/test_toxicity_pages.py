@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import corpus_pipeline
 from tests.llm.rows import documents, odd_texts, words
 from tidewater.llm import page_text, toxicity
@@ -25,6 +27,14 @@ def test_words_rare_in_the_fitted_texts_count(spark):
     assert sum(score > scores[0] for score in scores[1:]) >= 4
 
 
+def test_documents_may_have_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(k, words(k, 30) + (" nastyword" if k % 10 == 0 else ""), k, k, k) for k in range(400)], "doc_id long, text string, toxic long, _id long, held long")
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(400)], "doc_id long, toxic int")
+    kept = toxicity.drop_toxic(docs, labels)
+    assert kept.columns == docs.columns and sorted(r.toxic for r in kept.collect()) == [k for k in range(400) if k % 10]
+    assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
+
+
 def test_without_labels_nothing_is_toxic(spark):
     rows = documents(spark, odd_texts())
     scored = toxicity.score_toxicity(rows, spark.createDataFrame([], "doc_id long, toxic int")).collect()
@@ -41,8 +51,8 @@ def test_page_text(spark):
     pages = [(k, f"https://a.example/{k}", PAGE.format(k)) for k in range(12)]
     pages += [(20, None, None), (21, "x", ""), (22, "http://b.example", "just text &lt;b&gt; <br> more"), (23, "http://b.example/cut", "<article><p>Cut <a hre"), (23, "http://b.example/cut", "<article><p>Cut <a hre")]
     got = {r.page_id: r for r in page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    # The last sentence is the same on all pages of the host, so it is part of the template.
-    assert got[3].text == "Title & 3\nFirst bold 3 line next\nSecond 3" and got[3].n_chars == len(got[3].text)
+    # The last sentence is the same on all pages of the host, but it is part of the article.
+    assert got[3].text == "Title & 3\nFirst bold 3 line next\nSecond 3\nPlease recommend us" and got[3].n_chars == len(got[3].text)
     assert (got[20].text, got[21].text, got[22].text, got[23].text) == ("", "", "just text <b> more", "Cut")
     assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
@@ -61,10 +71,32 @@ def test_template_is_found_whatever_the_first_page_is(spark):
 
 
 def test_copies_of_an_article_are_not_template(spark):
-    page = "<div><p>Write to us</p></div><article><h1>{0}</h1><p>Text of {0}</p><p>Printed in town</p></article>"
+    page = "<div><p>Write to us</p></div><div><h1>{0}</h1><p>Text of {0}</p><p>Printed in town</p></div>"
     got = main_texts(spark, [page.format("one")] * 15 + [page.format(name) for name in ("two", "three", "four")])
     assert got == ["one\nText of one"] * 15 + [f"{name}\nText of {name}" for name in ("two", "three", "four")]
-    assert main_texts(spark, [page.format("one")] * 3) == ["one\nText of one\nPrinted in town"] * 3
+    assert main_texts(spark, [page.format("one")] * 3) == ["Write to us\none\nText of one\nPrinted in town"] * 3
+
+
+def test_articles_keep_what_they_share(spark):
+    page = "<div>Our paper</div><article><h1>{1}</h1><h2>Background</h2><p>Text {0}</p></article>"
+    got = main_texts(spark, [page.format(k, "Same title" if k < 4 else k) for k in range(5)])
+    assert got == [f"{'Same title' if k < 4 else k}\nBackground\nText {k}" for k in range(5)]
+
+
+def test_articles_in_oddly_named_frames(spark):
+    frame = "<div class='{0}'><p>Follow us</p><article><h1>News</h1><p>Text</p><div class='social-links'><p>Like it</p></div></article></div><p>More</p>"
+    names = ("widget", "share", "social-news", "sidebar", "reader comments")
+    for name, text in zip(names, ["News\nText"] * 3 + ["More"] * 2):
+        assert main_texts(spark, [frame.format(name)]) == [text]
+    assert main_texts(spark, ["<article><p>Text</p></article><aside><article><p>Other news</p></article></aside>"]) == ["Text"]
+
+
+def test_broken_pages_take_linear_time():
+    for page in ("<a " * 300_000, "<p>Text</p>" + "<a href='" * 100_000, "<p>Text</p> > " + "<a" * 300_000, "<p>Text</p><!-- > " + "<a" * 300_000):
+        began = time.process_time()
+        texts = [text for _, text in page_text.parse(page)[1]]
+        assert time.process_time() - began < 5
+        assert texts[:1] == (["Text"] if page.startswith("<p>") else [])
 
 
 def test_small_hosts_have_templates_too(spark):

@@ -33,7 +33,7 @@ RULES = {
     "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
 }
 # A document that fails one of these is dropped whatever its host is like.
-OWN_RULES = ("too_short", "repetitive", "symbols")
+OWN_RULES = ("too_short", "repetitive")
 
 
 def measure(texts) -> np.ndarray:
@@ -130,14 +130,14 @@ def judge_documents(documents: DataFrame, max_rate: float = 0.5) -> DataFrame:
     """Measures, ``base_failed`` and ``kept`` for each document.
 
     ``base_failed`` marks texts of under 20 words or with over 30 % of their words in repeated
-    windows. ``kept`` is false for these, for texts crowded with symbols, and for every document
+    windows. ``kept`` is false for these and for every document
     of a host whose shrunk failure rate for some rule is over ``max_rate``. Repeated rows are
     judged alike; an empty table gives an empty result.
     """
     measured = document_measures(documents)
     hosts = host_verdicts(measured, max_rate).select(F.col("source").alias("host"), "worst_rate", "host_kept")
-    failed = lambda names: F.expr(" or ".join(f"({RULES[name]})" for name in names))
+    failed = F.expr(" or ".join(f"({RULES[name]})" for name in OWN_RULES))
     return (measured.join(hosts, F.col("source").eqNullSafe(F.col("host")), "left")
-            .withColumn("base_failed", failed(("too_short", "repetitive")))
-            .withColumn("kept", ~failed(OWN_RULES) & F.coalesce("host_kept", F.lit(True)))
+            .withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce("host_kept", F.lit(True)))
             .select("doc_id", *MEASURES, "base_failed", "kept", "source", "worst_rate"))

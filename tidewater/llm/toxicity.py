@@ -57,6 +57,7 @@ def _distinct(texts: Texts, chosen: np.ndarray | None = None) -> tuple[np.ndarra
 
 def _training(documents: DataFrame, labels: DataFrame, max_toxic: int, max_unlabelled: int) -> tuple[DataFrame, DataFrame, float]:
     """``toxic boolean, text`` of all training texts and of those to fit on, and the share of toxic ones among labelled documents."""
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))  # other columns may have any name
     usable = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = usable.agg(F.avg("toxic")).first()[0] or 0.0
     by_hash = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
