@@ -73,7 +73,7 @@ def sampled_runs(texts: Texts) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(own)) - 1
     low, high, own = starts[first], starts[last], own[first]
     around = mix(texts.fingerprints(low, high + LENGTH) + (own - low).astype(np.uint64))
-    return owner[first], low, high, marks[own], around
+    return owner[first], low, high, mix(marks[own]), around  # the smallest fingerprints, spread again over all numbers
 
 
 def _cut(part: np.ndarray, *columns: np.ndarray, rising: bool = False) -> Iterator[pa.RecordBatch]:
