@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.aggregates import count_by_key
-from tidewater.operators.vectors import correlation_matrix, label_summary, to_vector, vector_nonzeros, vector_stats
+from tidewater.operators.models import predict_across_folds, principal_components
+from tidewater.operators.vectors import correlation_matrix, label_summary, sparse_to_dense_array, to_vector, vector_nonzeros, vector_stats
 from tidewater.sources.files import libsvm_scan, parquet_roundtrip, read_table
 from tidewater.sources.storage import run_folder
 
@@ -40,6 +41,18 @@ def feature_spearman_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation_matrix(labelled_vectors(_rows(spark, tables_dir)), "features", "spearman")
 
 
+def feature_label_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's label as predicted from its vector by a model fitted on the other four of five folds."""
+    rows = _rows(spark, tables_dir).select("row_id", "label", sparse_to_dense_array("indices", "values", WIDTH).alias("values"))
+    return predict_across_folds(rows, "values", "label").select("row_id", "label", "fold", "prediction")
+
+
+def embedding_components(spark: SparkSession, tables_dir: str, keep: float = 0.9, out_dir: str | None = None) -> DataFrame:
+    """Principal components of the embeddings; coordinates on those kept are written to ``out_dir/coordinates``."""
+    out_dir = out_dir or run_folder(spark, "embedding-components")
+    return principal_components(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", f"{out_dir}/coordinates", keep)
+
+
 def vectors_from_parquet(vectors: DataFrame, path: str) -> DataFrame:
     """Write labelled vectors to a new Parquet folder and read them back as sparse arrays."""
     back = parquet_roundtrip(vectors, path)
