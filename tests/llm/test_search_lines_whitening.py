@@ -8,10 +8,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import SCHEMA, documents, odd_texts, words
 from tidewater.llm import ranked_search, repeated_lines, whitening
+from tidewater.llm.tasks import map_batches
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -150,3 +152,11 @@ def test_whitening_of_few_or_equal_vectors(spark):
 
 def far_entry() -> int:
     return math.floor(float(np.float32(3e12)) * 64)
+
+
+def test_few_rows_of_the_search_index_are_read_at_once(spark, monkeypatch):
+    monkeypatch.setitem(ranked_search.READING, "spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    texts = spark.createDataFrame([(n, "word " * n) for n in range(1, 40)], "doc_id long, text string").coalesce(1)
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], ["n"]) for b in batches)
+    read = [r.n for r in map_batches(ranked_search.build_index(texts).strata, sizes, "n long").collect()]
+    assert sum(read) > 20 and max(read) <= 2
