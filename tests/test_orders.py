@@ -6,7 +6,7 @@ import pytest
 from tests.oracle import assert_matches_sql, bag
 from tidewater.operators.quality import check_rules
 from tidewater.plans import customers, layout, orders
-from tidewater.sources.files import csv_lines_export, csv_lines_scan
+from tidewater.sources.files import csv_lines_export, csv_lines_scan, parquet_by_value, parquet_scan
 
 CASES = [
     (orders.order_lines_typed, orders.ORDER_LINES_TYPED_SQL),
@@ -82,3 +82,11 @@ def test_csv_lines_restore_line_breaks(spark, tmp_path):
     csv_lines_export(df, f"{tmp_path}/csv")
     assert len(spark.read.text(f"{tmp_path}/csv").collect()) == len(texts) + 1
     assert [r.text for r in csv_lines_scan(spark, f"{tmp_path}/csv", df.schema).sort("id").collect()] == texts
+
+
+def test_one_file_is_written_for_each_value(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id", "concat('f/', id % 8) as file")
+    parquet_by_value(rows, "file", str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*/*.parquet"))) == 8
+    back = parquet_scan(spark, str(tmp_path / "out"), rows.schema, recursive=True)
+    assert bag(back.collect()) == bag(rows.collect())

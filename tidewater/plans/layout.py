@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.audits import DEFAULT_MAX_PARTITION_BYTES, DEFAULT_OPEN_COST, file_layout_audit as audit
-from tidewater.sources.files import csv_lines_export, csv_lines_scan, list_files, parquet_scan, read_table
+from tidewater.sources.files import csv_lines_export, csv_lines_scan, list_files, parquet_by_value, parquet_scan, read_table
 from tidewater.sources.storage import run_folder
 
 
@@ -40,8 +40,7 @@ def read_partition_check(spark: SparkSession, tables_dir: str, out_dir: str | No
     stored_bytes, rows = list_files(spark, f"{tables_dir.rstrip('/')}/order_feed.parquet").agg(F.sum("size")).first()[0], feed.count()
     parts = -(-stored_bytes // (256 << 20))  # as CSV, lines take several times their size in Parquet
     csv_lines_export(feed.coalesce(parts), f"{out_dir}/large_csv", compression="none")
-    (feed.withColumn("landed_file", F.col("source_file")).repartition("landed_file")
-         .write.partitionBy("landed_file").parquet(f"{out_dir}/tiny_parquet"))
+    parquet_by_value(feed, "source_file", f"{out_dir}/tiny_parquet")
     feed.write.option("maxRecordsPerFile", max(1, rows * (1 << 20) // stored_bytes)).parquet(f"{out_dir}/medium_parquet")
 
     layouts = {"large_csv": csv_lines_scan(spark, f"{out_dir}/large_csv", feed.schema),
