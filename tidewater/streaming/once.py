@@ -42,7 +42,7 @@ def publish_once(lines: DataFrame, key: str, file: str, landed: str, folder: str
 
     def apply(batch: DataFrame, number: int) -> None:
         def keep(to: str) -> None:
-            first = batch.agg(F.min(landed)).first()[0]
+            first, last = batch.agg(F.min(landed), F.max(landed)).first()
             others = [c for c in batch.columns if c not in (landed, file, key)]
             arrivals = batch.groupBy(key).agg(F.array_sort(F.collect_set(F.struct(landed, file, *others))).alias("_lines"))
             since = first - remember if first is not None else None
@@ -60,6 +60,7 @@ def publish_once(lines: DataFrame, key: str, file: str, landed: str, folder: str
 
             chosen = arrivals.select(key, F.aggregate("_lines", start, step)["kept"].alias("_kept")).select(key, F.explode("_kept").alias("_line"))
             chosen.select(key, "_line.*").select(*batch.columns).write.parquet(to)
+            reach[to] = last  # that of the lines kept is no later
 
         done.run(number, keep)
 
