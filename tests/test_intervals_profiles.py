@@ -70,3 +70,11 @@ def test_profiles_add_up_as_files_arrive(spark, small_dir, tmp_path):
     for key, (rows, nulls, distinct) in want.items():
         assert got[key][:2] == (rows, nulls)
         assert got[key][2] == pytest.approx(distinct, rel=0.1) and (got[key][2] == 0) == (distinct == 0)
+
+
+def test_many_small_files_are_profiled_together(spark, small_dir, tmp_path):
+    feed = spark.read.parquet(f"{small_dir}/order_feed.parquet")
+    feed.limit(600).repartition(60).write.parquet(f"{tmp_path}/landing")
+    out = orders.order_profiles_from_files(spark, f"{tmp_path}/landing", f"{tmp_path}/profiles")
+    assert out.agg(F.max("row_count")).first()[0] == 600
+    assert spark.read.parquet(f"{tmp_path}/profiles/profiles/log").count() == 1
