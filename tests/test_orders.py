@@ -76,6 +76,14 @@ def test_every_layout_holds_all_lines(spark, request, which):
     assert out["tiny_parquet"].file_count > out["medium_parquet"].file_count >= out["large_csv"].file_count
 
 
+def test_large_csv_files_are_written_side_by_side(spark, tmp_path):
+    lines = spark.range(0, 400_000, 1, 4).selectExpr("sha2(string(id), 512) as row_id", "concat('f', id % 3) as source_file")
+    lines.write.parquet(f"{tmp_path}/order_feed.parquet")  # about 25 MB
+    out = {r.layout: r for r in layout.read_partition_check(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert out["large_csv"].file_count == 2 and out["tiny_parquet"].file_count == 3
+    assert {r.row_count for r in out.values()} == {400_000}
+
+
 def test_csv_lines_restore_line_breaks(spark, tmp_path):
     texts = ["two\nlines", "back\\slash", "\\n", "\r\n", "", None, 'quo"te, comma', "\\"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").coalesce(1)
@@ -90,3 +98,10 @@ def test_one_file_is_written_for_each_value(spark, tmp_path):
     assert len(list((tmp_path / "out").glob("*/*.parquet"))) == 8
     back = parquet_scan(spark, str(tmp_path / "out"), rows.schema, recursive=True)
     assert bag(back.collect()) == bag(rows.collect())
+
+
+def test_files_of_values_are_grouped_in_folders(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id", "concat('f/', id % 8) as file")
+    parquet_by_value(rows, "file", str(tmp_path / "out"), groups=2)
+    assert len(list((tmp_path / "out").glob("*/*/*.parquet"))) == 8 and len(list((tmp_path / "out").glob("landed_group=*"))) <= 2
+    assert bag(parquet_scan(spark, str(tmp_path / "out"), rows.schema, recursive=True).collect()) == bag(rows.collect())

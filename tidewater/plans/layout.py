@@ -38,16 +38,17 @@ def read_partition_check(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or run_folder(spark, "read-partitions")
     feed = read_table(spark, tables_dir, "order_feed")
     stored_bytes, rows = list_files(spark, f"{tables_dir.rstrip('/')}/order_feed.parquet").agg(F.sum("size")).first()[0], feed.count()
-    parts = -(-stored_bytes // (256 << 20))  # as CSV, lines take several times their size in Parquet
+    cores = int(spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+                or spark.sparkContext.defaultParallelism)
+    # As CSV, lines take about ten times their size in Parquet. Each core writes one file at most.
+    parts = min(cores, -(-stored_bytes // (16 << 20)))
     csv_lines_export(feed.coalesce(parts), f"{out_dir}/large_csv", compression="none")
-    parquet_by_value(feed, "source_file", f"{out_dir}/tiny_parquet")
+    parquet_by_value(feed, "source_file", f"{out_dir}/tiny_parquet", groups=64)
     feed.write.option("maxRecordsPerFile", max(1, rows * (1 << 20) // stored_bytes)).parquet(f"{out_dir}/medium_parquet")
 
     layouts = {"large_csv": csv_lines_scan(spark, f"{out_dir}/large_csv", feed.schema),
                "tiny_parquet": parquet_scan(spark, f"{out_dir}/tiny_parquet", feed.schema, recursive=True),
                "medium_parquet": parquet_scan(spark, f"{out_dir}/medium_parquet", feed.schema)}
-    cores = int(spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
-                or spark.sparkContext.defaultParallelism)
     checks = []
     for name, lines in layouts.items():
         files = list_files(spark, f"{out_dir}/{name}").withColumn("dataset", F.lit(name))
