@@ -71,6 +71,17 @@ def test_near_duplicates_chain_keeps_every_link(spark):
     assert {r.component_id for r in got.values()} == {0}
 
 
+def test_texts_are_picked_without_shuffling_them(spark):
+    rows = documents(spark, [(k - 500, f"text {k}") for k in range(5000)] + [(7, "again"), (None, "x")])
+    nodes = spark.createDataFrame([(k,) for k in range(-500, 4500, 7)] + [(7,), (7,)], "node long")
+    picked = near_duplicates._texts_of(nodes, rows)
+    got = [tuple(r) for r in picked.collect()]
+    want = [(r.doc_id, r.text) for r in rows.collect() if r.doc_id is not None and ((r.doc_id + 500) % 7 == 0 or r.doc_id == 7)]
+    assert set(want) <= set(got) and len(want) <= len(got) <= len(want) + 5
+    with_text = [line for line in picked._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(with_text) == 1 and "broadcast" in with_text[0]
+
+
 def test_corpus_keeps_one_of_two_documents_that_overlap_by_four_fifths(spark):
     base = words(12, 204).split()
     other = [*base[:184], *words(13, 20).split()]

@@ -33,6 +33,8 @@ ROWS, MISSED = 5, 1 / 2_000_000
 # Odd sketches fold more samples than the bands use, so that they estimate within 0.016.
 SAMPLES, SKETCH_WORDS = 512, 16
 GROUP = 256
+# Bits of the map that tells which texts to keep: 4 MB at most, however many documents there are.
+MAP_BITS = 1 << 25
 
 _draw = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _draw.integers(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -125,6 +127,19 @@ def _alike(a: str, b: str, percent: int) -> Column:
     return fits & (differing <= math.ceil(most))
 
 
+def _texts_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``doc_id, text`` of all the nodes, and of a few other documents by chance.
+
+    Every task looks ids up in one small map of bits, so the other texts are left where they are
+    instead of being shuffled.
+    """
+    place = "pmod(xxhash64({}), {})".format
+    own, other = place("node", MAP_BITS), place("doc_id", MAP_BITS)
+    marks = nodes.groupBy(F.expr(f"{own} div 64").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, int({own} % 64)))").alias("bits"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.join(F.broadcast(marks), F.expr(f"{other} div 64 = word AND bit_get(bits, int({other} % 64)) = 1"), "left_semi")
+
+
 def _own_shingles(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``node, own``: how many shingles of each node ``node, n`` no other of the nodes has."""
 
@@ -204,8 +219,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     votes = shared.select("band", "node").join(centres, "band").filter("node <> first").groupBy("node", "first").agg(F.count(F.lit(1)).alias("votes"), F.max("weight").alias("weight"))
     nearest = votes.groupBy("node").agg(F.max(F.struct("weight", "votes", (-F.col("first")).alias("minus"))).alias("best")).select(
         (-F.col("best.minus")).alias("a"), F.col("node").alias("b"))
-    texts = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                   .join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
+    texts = stored(_texts_of(shared, documents), "texts")
 
     def likely(pairs: DataFrame) -> DataFrame:
         a, b = (sketches.select(F.struct("n", "sketch").alias(x), F.col("node").alias(f"_{x}")) for x in ("x", "y"))
