@@ -8,13 +8,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.rows import SCHEMA, documents, odd_texts, words
-from tidewater.llm import bpe, exact_duplicates, host_rules, language_model, mixture, near_duplicates, repeated_passages, token_files
+from tidewater.llm import bpe, exact_duplicates, host_rules, language_model, mixture, near_duplicates, pieces, repeated_passages, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -153,6 +154,15 @@ def test_token_files(docs, tokenizer, tmp_path):
         assert list(first[k]) == [*tokenizer.encode(texts[i] or "", add_special_tokens=False).ids, 0]
 
 
+def test_words_are_encoded_once_whatever_follows_them(tokenizer):
+    encoder = pieces.PieceEncoder(bpe.tokenizer_file())
+    texts = ["x Zorbling. Zorbling, Zorbling's Zorbling", None, "a Zorbling\n\n  b", "Zorbling <|endoftext|>  Zorbling ", "x Zorblingю. é\u0301 Zorbling2"]
+    ids, counts = encoder(pa.array(texts), 7)
+    want = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 7] for t in texts]
+    assert np.frombuffer(ids, encoder.dtype).tolist() == sum(want, []) and counts.tolist() == [len(w) for w in want]
+    assert sorted(encoder.known.to_pylist()) == sorted(["Zorbling", "Zorblingю.", "é\u0301", "b"])
+
+
 def test_mixture_meets_targets(spark):
     rows = documents(spark, [(k, words(k, 5 + k % 40)) for k in range(900)], lambda i: None if i % 9 == 0 else "big" if i % 3 else "small")
     plan = mixture.mixing_plan(rows).collect()

@@ -1,21 +1,32 @@
 """Encoding texts with the tokenizers library, each distinct piece once.
 
 A space followed by a visible character always begins a new pre-token, so the ids of a text are
-the ids of its pieces in a row, and most pieces of a corpus are words seen before.
+the ids of its pieces in a row, and most pieces of a corpus are words seen before. Letters and
+the sign after them are never in one pre-token either, so a word is encoded once whatever
+punctuation follows it.
 """
 
 from __future__ import annotations
 
 import functools
 import re
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-IRREGULAR = re.compile(r" (?:\s|\Z)")
+# Spaces that may not begin a pre-token: before other white space or at the end.
+IRREGULAR = r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)"
 CUT = re.compile(r" (?=\S)")
-MAX_PIECES = 1_000_000  # a memory bound for each worker; what is forgotten is encoded again
+# Letters, in every version of Unicode, up to an ASCII character that is none.
+WORD = r"^(?P<word>[A-Za-zÀ-ÖØ-öø-ɏ]+)(?P<tail>[\x00-@\[-`{-\x7f](?s:.*))\z"
+MAX_WORDS = 1_000_000  # a memory bound for each worker; what is forgotten is encoded again
+
+
+def _places(later: pa.BooleanArray) -> np.ndarray:
+    """Where each item is once those marked have been moved behind the others."""
+    return np.argsort(np.argsort(later.to_numpy(zero_copy_only=False), kind="stable"))
 
 
 class PieceEncoder:
@@ -29,34 +40,74 @@ class PieceEncoder:
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
         self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.known: dict[str, bytes] = {}  # by what follows the space
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian integers of the smallest width that holds them."""
-        plain = [not any(s in text for s in self.special) for text in texts]
-        parts = [(CUT.split(text) if IRREGULAR.search(text) else text.split(" ")) if ok else [""] for text, ok in zip(texts, plain, strict=True)]
-        firsts = self._whole([p[0] if ok else text for p, ok, text in zip(parts, plain, texts, strict=True)])
-        rest = [p[1:] for p in parts]
-        if len(self.known) > MAX_PIECES:
-            self.known.clear()
-        self._learn(set(chain.from_iterable(rest)) - self.known.keys())
-        find = self.known.__getitem__
-        return [first + b"".join(map(find, pieces)) for first, pieces in zip(firsts, rest, strict=True)]
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode pieces in one text; each begins at a token that starts with a space."""
-        simple = [p for p in pieces if " " not in p]
-        for start in range(0, len(simple), 4096):
-            some = simple[start : start + 4096]
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
-            at = np.flatnonzero(self.spaced[ids]) * self.dtype.itemsize
-            data = ids.tobytes()
-            self.known.update(zip(some, map(data.__getitem__, map(slice, at.tolist(), [*at[1:].tolist(), len(data)])), strict=True))
-        others = [p for p in pieces if " " in p]
-        self.known.update(zip(others, self._whole([" " + p for p in others]), strict=True))
+        self.known, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())  # words without the space before them
+
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[pa.Buffer, np.ndarray]:
+        """Ids of all texts in a row, each text followed by the end id, and the number of ids of each.
+
+        Ids are little-endian integers of the smallest width that holds them; null counts as empty.
+        """
+        pieces = self._cut(texts.fill_null(""))
+        counts = pieces.value_lengths().to_numpy()
+        ends, flat = np.cumsum(counts), pieces.flatten()
+        first = np.zeros(len(flat), bool)
+        first[ends - counts] = True
+        later = flat.filter(pa.array(~first)).dictionary_encode()
+        end = pa.array([np.array([end_id], self.dtype).tobytes()], pa.large_binary())
+        ids = [self._after_space(later.dictionary.cast(pa.string())), self._whole(flat.filter(pa.array(first)).to_pylist()), end]
+        codes = np.empty(len(flat), np.int64)
+        codes[~first] = later.indices.to_numpy()
+        codes[first] = len(ids[0]) + np.arange(len(texts))
+        joined = pa.concat_arrays(ids).take(pa.array(np.insert(codes, ends, len(ids[0]) + len(texts))))
+        _, offsets, data = joined.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])]
+        return data.slice(0, int(bounds[-1])), np.diff(bounds) // self.dtype.itemsize
+
+    def _cut(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's pieces without the space before them; a text with a special token is left whole."""
+        whole = functools.reduce(pc.or_, (pc.match_substring(texts, s) for s in self.special), pa.array(np.zeros(len(texts), bool)))
+        odd = pc.or_(whole, pc.match_substring_regex(texts, IRREGULAR))
+        plain = pc.split_pattern(texts.filter(pc.invert(odd)), " ")
+        if not pc.any(odd).as_py():
+            return plain
+        others = [[text] if special else CUT.split(text) for text, special in zip(texts.filter(odd).to_pylist(), whole.filter(odd).to_pylist(), strict=True)]
+        return pa.concat_arrays([plain, pa.array(others, plain.type)]).take(pa.array(_places(odd)))
+
+    def _whole(self, texts: list[str]) -> pa.LargeBinaryArray:
+        return pa.array([np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], pa.large_binary())
+
+    def _after_space(self, pieces: pa.StringArray) -> pa.LargeBinaryArray:
+        """Ids of each piece with a space before it."""
+        cut = pc.extract_regex(pieces, WORD)
+        words = pc.coalesce(pc.struct_field(cut, "word"), pieces).dictionary_encode()
+        tails = pc.fill_null(pc.struct_field(cut, "tail"), "").dictionary_encode()
+        ids = self._words(words.dictionary).take(words.indices), self._whole(tails.dictionary.to_pylist()).take(tails.indices)
+        return pc.binary_join_element_wise(*ids, pa.scalar(b"", pa.large_binary()))
+
+    def _words(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """Ids of each distinct word with a space before it, remembered for the next texts."""
+        places = pc.fill_null(pc.index_in(words, self.known), -1).to_numpy().copy()
+        new = words.filter(pa.array(places < 0))
+        inner = pc.match_substring(new, " ")
+        simple, others = new.filter(pc.invert(inner)), new.filter(inner)
+        places[places < 0] = len(self.known) + _places(inner)
+        self.known = pa.concat_arrays([self.known, simple, others])
+        self.ids = pa.concat_arrays([self.ids, self._joined(simple), self._whole([" " + p for p in others.to_pylist()])])
+        found = self.ids.take(pa.array(places))
+        if len(self.known) > MAX_WORDS:
+            self.known, self.ids = words, found
+        return found
+
+    def _joined(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """Encode words in a few texts; each begins at a token that starts with a space."""
+        bounds = pa.array([*range(0, len(words), 4096), len(words)], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ").to_pylist()
+        encoded = (self.tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids for text in texts)
+        ids = np.concatenate([np.zeros(0, self.dtype), *(np.array(ids, self.dtype) for ids in encoded)])
+        at = np.append(np.flatnonzero(self.spaced[ids]), len(ids))
+        if len(at) != len(words) + 1:
+            raise ValueError("the tokenizer does not begin a new token at each space")
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(at * self.dtype.itemsize), pa.py_buffer(ids)])
 
 
 @functools.lru_cache(maxsize=2)

@@ -32,6 +32,7 @@ from tidewater.sources.storage import run_folder
 
 FOOTER = "<8sBqqq"  # mark, bytes of an id, bytes of all ids, of the ends, documents without doc_id
 MARK = b"TOKENS01"
+SLICE_BYTES = 1 << 23  # many words of a longer stretch of text are the same
 FILES = "part int, path string, n_docs long, n_tokens long"
 
 
@@ -45,20 +46,19 @@ def write_token_files(documents: DataFrame, folder: str, path: str | None = None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer_file(path))
-        end = np.array([end_id], encoder.dtype).tobytes()
         lengths, names, unnamed, out, name = [], [], 0, None, f"{folder}/{uuid.uuid4().hex}.tokens"
         for batch in batches:
-            for start, stop, _ in slices(batch.column(1)):
+            for start, stop, _ in slices(batch.column(1), limit=SLICE_BYTES):
                 out = out or open_for_writing(name)
-                encoded = [ids + end for ids in encoder(batch.column(1).slice(start, stop - start).fill_null("").to_pylist())]
-                out.write(b"".join(encoded))
-                lengths.append(np.array([len(ids) for ids in encoded], np.int64))
+                encoded, counts = encoder(batch.column(1).slice(start, stop - start), end_id)
+                out.write(encoded)
+                lengths.append(counts)
                 ids = batch.column(0).slice(start, stop - start)
                 unnamed += ids.null_count
                 names.append(ids.drop_null().to_numpy(zero_copy_only=False).astype(np.int64))
         if out is None:
             return
-        ends = np.cumsum(np.concatenate(lengths)) // encoder.dtype.itemsize
+        ends = np.cumsum(np.concatenate(lengths))
         packed = elias_fano.pack(ends)
         out.write(packed)
         out.write(elias_fano.pack(np.concatenate(names)))
