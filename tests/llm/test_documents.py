@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 import re
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.rows import SCHEMA, documents, odd_texts, words
-from tidewater.llm import bpe, exact_duplicates, host_rules, language_model, mixture, near_duplicates, pieces, repeated_passages, token_files
+from tidewater.llm import bpe, exact_duplicates, host_rules, language_model, mixture, near_duplicates, pieces, repeated_passages, tasks, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -144,6 +145,25 @@ def test_bpe_equals_the_library(docs, tokenizer):
         assert got[i].decoded_sha256 == hashlib.sha256(tokenizer.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_bpe_leaves_no_vocabulary_in_workers(docs):
+    def held(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "BytePairs" for x in gc.get_objects())]})
+
+    assert len(bpe.round_trips(docs).collect()) == len(odd_texts())
+    assert {r.n for r in tasks.map_batches(docs.sparkSession.range(0, 64, 1, 16), held, "n long").collect()} == {0}
+
+
+def test_batches_are_limited_by_bytes(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    rows = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    got = tasks.map_batches(rows, sizes, "rows long, bytes long").collect()
+    assert sum(r.rows for r in got) == 40 and max(r.bytes for r in got) < 10 << 20
+
+
 def test_token_files(docs, tokenizer, tmp_path):
     files = token_files.write_token_files(docs, str(tmp_path))
     rows = token_files.read_token_files(files).orderBy("start").collect()

@@ -32,7 +32,7 @@ PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{
 # Beyond these characters, what counts as a letter depends on the version of Unicode.
 NEWER = regex.compile(r"[^\u0000-ɏ]")
 NEVER = 1 << 40
-# Memory bounds for each worker; what is forgotten is worked out again.
+# Memory bounds for each task; what is forgotten is worked out again.
 MAX_WORDS, MAX_PAIRS = 1_000_000, 500_000
 
 
@@ -219,8 +219,10 @@ def round_trips(documents: DataFrame, path: str | None = None, with_ids: bool =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _vocabulary(tokenizer_file(path))
+        # Belongs to the task: workers are used again, and would hold the vocabulary and all words met during other work.
+        pairs = None
         for batch in batches:
+            pairs = pairs or BytePairs(tokenizer_file(path))
             for start, stop, _ in slices(batch.column(1)):
                 encoded = [pairs.encode(text or "") for text in batch.column(1).slice(start, stop - start).to_pylist()]
                 counts = np.array([len(ids) // 4 for ids in encoded])
